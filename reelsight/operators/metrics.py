@@ -245,3 +245,19 @@ FROM behavior_log GROUP BY user_id, video_category"""
 
 USER_HOURLY_TREND_SQL = """SELECT user_id, CAST(hour(behavior_time) AS INTEGER) AS hour,
        count(*) AS count FROM behavior_log GROUP BY 1, 2"""
+
+_HOURLY_LIST_SQL = "[" + ", ".join(
+    f"count(*) FILTER (WHERE hour(behavior_time) = {h})" for h in range(24)) + "]"
+
+USER_DASHBOARD_SQL = f"""WITH t AS (
+  SELECT user_id, count(*) AS total_behaviors, count(DISTINCT video_category) AS total_categories,
+         coalesce(sum(viewing_time), 0.0) AS total_view_time,
+         count(*) FILTER (WHERE like_type = 1) AS total_likes,
+         {_HOURLY_LIST_SQL} AS hourly
+  FROM behavior_log GROUP BY user_id),
+c AS (SELECT user_id, list({{'name': name, 'value': value}} ORDER BY value DESC, name ASC NULLS LAST)
+        AS categories
+      FROM (SELECT user_id, video_category AS name, count(*) AS value FROM behavior_log
+            GROUP BY 1, 2) GROUP BY user_id)
+SELECT t.user_id, total_behaviors, total_categories, total_view_time, total_likes, categories,
+       hourly FROM t JOIN c ON t.user_id = c.user_id"""

@@ -151,3 +151,50 @@ c AS (SELECT user_id, hour(behavior_time) AS hour, count(*) AS n FROM behavior_l
       WHERE behavior_time IS NOT NULL GROUP BY 1, 2)
 SELECT u.user_id, CAST(h.hour AS INTEGER) AS hour, coalesce(c.n, 0) AS count
 FROM u CROSS JOIN range(24) h(hour) LEFT JOIN c ON c.user_id = u.user_id AND c.hour = h.hour"""
+
+
+def _video_dimension_sql() -> str:
+    from reelsight.operators.cleaning import VIDEO_DIMENSION_SQL
+    return VIDEO_DIMENSION_SQL
+
+
+HOT_VIDEOS_BY_VIEWS_SQL = f"""WITH d AS ({_video_dimension_sql()})
+SELECT * FROM (SELECT CAST(row_number() OVER (ORDER BY view_count DESC, id,
+                 category ASC NULLS FIRST) AS INTEGER) AS rank, id, category, tags, view_count
+               FROM d) WHERE rank <= 20"""
+
+DISTRIBUTION_SHARE_SQL = """SELECT category AS name, count(*) AS value,
+       100.0 * count(*) / sum(count(*)) OVER () AS percent
+FROM video_catalog GROUP BY category"""
+
+
+def _profile_sql() -> str:
+    from reelsight.operators.metrics import USER_PROFILE_SQL
+    return USER_PROFILE_SQL
+
+
+ACTIVITY_SHARE_SQL = f"""WITH p AS ({_profile_sql()})
+SELECT active_level AS level, count(*) AS count,
+       100.0 * count(*) / sum(count(*)) OVER () AS percent FROM p GROUP BY active_level"""
+
+USER_CATEGORY_SHARE_SQL = """SELECT user_id, video_category AS name, count(*) AS value,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY user_id) AS percent
+FROM behavior_log GROUP BY user_id, video_category"""
+
+_REPORT_COLUMNS = """category,
+       floor(avg_view_time / 60.0 * 10 + 0.5) / 10 AS avg_minutes,
+       floor(like_rate * 100.0 * 10 + 0.5) / 10 AS like_pct,
+       floor(relay_rate * 100.0 * 10 + 0.5) / 10 AS relay_pct"""
+
+ENGAGEMENT_REPORT_SQL = f"""WITH s AS (SELECT video_category AS category,
+    avg(viewing_time) AS avg_view_time, avg(like_type) AS like_rate, avg(relay_type) AS relay_rate
+  FROM behavior_log GROUP BY video_category)
+SELECT CAST(row_number() OVER (ORDER BY avg_view_time ASC NULLS LAST, category ASC NULLS LAST)
+         AS INTEGER) AS rank, {_REPORT_COLUMNS} FROM s"""
+
+USER_ENGAGEMENT_REPORT_SQL = f"""WITH s AS (SELECT user_id, video_category AS category,
+    avg(viewing_time) AS avg_view_time, avg(like_type) AS like_rate, avg(relay_type) AS relay_rate
+  FROM behavior_log GROUP BY user_id, video_category)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id
+         ORDER BY avg_view_time ASC NULLS LAST, category ASC NULLS LAST) AS INTEGER) AS rank,
+       {_REPORT_COLUMNS} FROM s"""

@@ -230,3 +230,15 @@ def personalized_feed(users: DataFrame, lists: DataFrame, videos: DataFrame,
                 .crossJoin(F.broadcast(hot))
                 .select("user_id", "rank", *VIDEO_COLUMNS).withColumn("source", F.lit("hot")))
     return model.unionByName(fallback)
+
+
+def _clean_pairs_cte() -> str:
+    from reelsight.operators.metrics import CLEAN_PAIRS_CTE
+    return CLEAN_PAIRS_CTE
+
+
+# Reference SQL (DuckDB, over views named like the tables).
+INTERACTION_RATINGS_SQL = f"""WITH {_clean_pairs_cte()}
+SELECT user_id, video_id, 2.0 * like_type + 1.0 * relay_type + 0.5 * (viewing_time / 3000.0) AS rating
+FROM clean WHERE video_id IS NOT NULL
+  AND 2.0 * like_type + 1.0 * relay_type + 0.5 * (viewing_time / 3000.0) > 0"""
