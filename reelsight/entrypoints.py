@@ -200,3 +200,236 @@ def als_top_n(spark: SparkSession, folder: str) -> DataFrame:
 
 def als_training_error(spark: SparkSession, folder: str) -> DataFrame:
     return recommend.training_error(_trained(spark, folder))
+
+
+# Sources, sinks and warehouse jobs ----------------------------------------
+
+DEFAULT_DAY = "2024-04-15"
+DEFAULT_NOW = "2024-05-01 00:00:00"
+
+
+def _now():
+    import datetime as dt
+    return dt.datetime.fromisoformat(DEFAULT_NOW)
+
+
+def _warehouse(spark: SparkSession, name: str):
+    from reelsight.session import new_workspace
+    from reelsight.sources.warehouse import Warehouse
+    return Warehouse.open(spark, new_workspace(spark, name))
+
+
+def _serving(spark: SparkSession, name: str):
+    from reelsight.plans.serving import ServingDatabase
+    from reelsight.session import new_workspace
+    return ServingDatabase.open(spark, new_workspace(spark, name))
+
+
+def _external_fact_table(spark: SparkSession, folder: str):
+    """The given fact table registered read-only in the catalog (no copy)."""
+    import uuid
+    from reelsight.sources.relational import RelationalTable
+    name = f"behavior_log_{uuid.uuid4().hex[:10]}"
+    spark.catalog.createTable(name, path=tables.table_path(folder, "behavior_log"), source="parquet")
+    return RelationalTable(spark, name)
+
+
+def ods_partition_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the raw files per day, attach them (twice, harmlessly), read the raw layer."""
+    from reelsight.plans.warehouse import load_raw_layer
+    wh = _warehouse(spark, "ods_partition_load")
+    load_raw_layer(wh, tables.watch_log(spark, folder))
+    wh.attach_all()
+    return wh.raw()
+
+
+def daily_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """One day of the fact table landed as comma-delimited text, read back."""
+    from reelsight.session import new_workspace
+    from reelsight.sources.text import daily_extract as extract
+    path = new_workspace(spark, "daily_extract") + f"/dt={DEFAULT_DAY}"
+    return extract(tables.behavior_log(spark, folder), DEFAULT_DAY, path)
+
+
+def dwd_partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean layer from the raw files, then one day replaced from the fact table."""
+    from reelsight.plans.warehouse import build_clean_layer, load_raw_layer, replace_day_from_facts
+    wh = _warehouse(spark, "dwd_partition_overwrite")
+    load_raw_layer(wh, tables.watch_log(spark, folder))
+    build_clean_layer(wh)
+    return replace_day_from_facts(wh, tables.behavior_log(spark, folder), DEFAULT_DAY)
+
+
+def delimited_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean layer built from the raw files, exported as headerless text."""
+    from reelsight.plans.warehouse import build_clean_layer, load_raw_layer
+    from reelsight.sources.text import delimited_export as export
+    wh = _warehouse(spark, "delimited_export")
+    load_raw_layer(wh, tables.watch_log(spark, folder))
+    return export(build_clean_layer(wh), f"{wh.root}/export")
+
+
+def table_restore(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact table emptied and reloaded from the clean-layer export."""
+    from reelsight.plans.warehouse import build_clean_layer, load_raw_layer
+    from reelsight.sources.relational import restore_table
+    from reelsight.sources.text import delimited_export as export
+    from reelsight.sources.text import read_export
+    wh = _warehouse(spark, "table_restore")
+    load_raw_layer(wh, tables.watch_log(spark, folder))
+    export(build_clean_layer(wh), f"{wh.root}/export")
+    db = _serving(spark, "table_restore_target")
+    db.behavior.replace(tables.behavior_log(spark, folder))
+    return restore_table(db.behavior, read_export(spark, f"{wh.root}/export"))
+
+
+def table_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """The user dimension published over an existing users table."""
+    from reelsight.sources.relational import publish
+    db = _serving(spark, "table_publish")
+    db.users.replace(tables.viewer_accounts(spark, folder))
+    return publish(db.users, user_dimension(spark, folder))
+
+
+def fact_table_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole fact table read in parallel id ranges."""
+    from pyspark.sql import functions as F
+    fact = _external_fact_table(spark, folder)
+    lo, hi = fact.read().agg(F.min("id"), F.max("id")).first()
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
+    return fact.read_id_ranges("id", lo or 0, hi or 0, partitions)
+
+
+def behavior_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted bodies appended to a copy of the fact table; the appended rows."""
+    from reelsight.plans.ingest import append_posts
+    from reelsight.schemas import BEHAVIOR_FIELDS
+    db = _serving(spark, "behavior_append")
+    db.behavior.replace(tables.behavior_log(spark, folder))
+    return append_posts(tables.event_messages(spark, folder), db.behavior).select(*BEHAVIOR_FIELDS)
+
+
+def behavior_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Posted bodies appended and published; the fact table after the run."""
+    from reelsight.plans.ingest import ingest_posts
+    db = _serving(spark, "behavior_ingest")
+    db.behavior.replace(tables.behavior_log(spark, folder))
+    return ingest_posts(tables.event_messages(spark, folder), db.behavior, f"{db.root}/topic")
+
+
+def event_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact row published as a JSON message (to files here)."""
+    from reelsight.session import new_workspace
+    from reelsight.streaming.ingest import publish_events
+    return publish_events(tables.behavior_log(spark, folder), new_workspace(spark, "topic"))
+
+
+def warehouse_init(spark: SparkSession, folder: str) -> DataFrame:
+    """Full load and recovery from the raw files; the restored fact table."""
+    from reelsight.plans.warehouse import warehouse_init as init
+    from reelsight.sources.warehouse import RAW_COLUMNS
+    wh = _warehouse(spark, "warehouse_init")
+    db = _serving(spark, "warehouse_init_target")
+    return init(wh, tables.watch_log(spark, folder).select(*RAW_COLUMNS), db.behavior,
+                f"{wh.root}/export")
+
+
+def warehouse_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """One event day archived into its clean partition."""
+    from reelsight.plans.warehouse import warehouse_daily as daily
+    return daily(_warehouse(spark, "warehouse_daily"), tables.behavior_log(spark, folder), DEFAULT_DAY)
+
+
+def warehouse_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event day archived, one clean partition per day."""
+    from reelsight.plans.warehouse import warehouse_backfill as backfill
+    return backfill(_warehouse(spark, "warehouse_backfill"), tables.behavior_log(spark, folder))
+
+
+def model_refresh_first_run(spark: SparkSession, folder: str) -> DataFrame:
+    """First model run from the raw files; the published lists."""
+    from reelsight.plans.model_refresh import first_run
+    return first_run(_serving(spark, "model_first_run"), _raw_events(spark, folder), _now())
+
+
+def model_refresh_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Later model run over the whole fact table; the published lists."""
+    from reelsight.plans.model_refresh import rerun
+    return rerun(_serving(spark, "model_rerun"), tables.behavior_log(spark, folder), _now())
+
+
+# Live counters -------------------------------------------------------------
+
+def _counters(spark: SparkSession, folder: str, which):
+    from reelsight.session import new_workspace
+    from reelsight.streaming.counters import LiveCounters
+    from reelsight.streaming.ingest import read_topic_stream
+    live = LiveCounters(spark, new_workspace(spark, "live_counters"))
+    live.run_until_caught_up(read_topic_stream(spark, tables.table_path(folder, "event_messages")),
+                             which)
+    return live
+
+
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted topic messages, written by a checkpointed stream and read back."""
+    from reelsight.session import new_workspace
+    from reelsight.streaming.ingest import accepted_messages, read_topic_stream
+    root = new_workspace(spark, "stream_ingest")
+    stream = accepted_messages(read_topic_stream(spark, tables.table_path(folder, "event_messages")))
+    (stream.writeStream.format("parquet").option("path", f"{root}/accepted")
+     .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True)
+     .start().awaitTermination())
+    return spark.read.schema(stream.schema).parquet(f"{root}/accepted")
+
+
+def stream_user_categories(spark: SparkSession, folder: str) -> DataFrame:
+    from reelsight.streaming.counters import with_category_baseline
+    live = _counters(spark, folder, ["user_categories"]).live_user_categories()
+    return with_category_baseline(live, user_category_counts(spark, folder))
+
+
+def stream_user_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from reelsight.streaming.counters import with_stats_baseline
+    live = _counters(spark, folder, ["user_stats"]).live_user_stats()
+    return with_stats_baseline(live, user_profile(spark, folder))
+
+
+def stream_total(spark: SparkSession, folder: str) -> DataFrame:
+    return _counters(spark, folder, ["total"]).total()
+
+
+def stream_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    from reelsight.streaming.counters import top_categories
+    return top_categories(_counters(spark, folder, ["categories"]).live_categories())
+
+
+def stream_recent_actions(spark: SparkSession, folder: str) -> DataFrame:
+    return _counters(spark, folder, ["recent"]).recent()
+
+
+def action_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from reelsight.streaming.counters import action_feed as feed
+    return feed(_counters(spark, folder, ["recent"]).recent())
+
+
+def realtime_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    from reelsight.streaming.counters import realtime_snapshot as snapshot
+    from reelsight.streaming.counters import top_categories
+    live = _counters(spark, folder, ["total", "categories", "recent"])
+    return snapshot(live.total(), top_categories(live.live_categories()), live.recent())
+
+
+def live_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """All counters run to the end of the topic; returns per-user live stats."""
+    from reelsight.streaming.counters import with_stats_baseline
+    live = _counters(spark, folder, ["user_categories", "user_stats", "categories", "total", "recent"])
+    return with_stats_baseline(live.live_user_stats(), user_profile(spark, folder))
+
+
+def user_interests(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.user_interests(stream_user_categories(spark, folder),
+                                  user_category_distribution(spark, folder))
+
+
+def interest_weights(spark: SparkSession, folder: str) -> DataFrame:
+    return ranking.interest_weights(user_interests(spark, folder), 20)

@@ -5,6 +5,7 @@ from reelsight.functions.columns import (
     half_up,
     hour_counts_array,
     keep_greatest,
+    ntz_literal,
     parse_clock_text,
     ranked,
     top_rows,
@@ -17,6 +18,7 @@ __all__ = [
     "half_up",
     "hour_counts_array",
     "keep_greatest",
+    "ntz_literal",
     "parse_clock_text",
     "ranked",
     "top_rows",

@@ -95,3 +95,12 @@ def dense_hourly_counts(df: DataFrame, keys: Sequence[str], ts: str = "behavior_
     agg = df.groupBy(*keys).agg(hour_counts_array(ts).alias("_hours"))
     return agg.select(*keys, F.posexplode("_hours").alias("hour", "count")).select(
         *keys, F.col("hour").cast("int").alias("hour"), F.col("count").cast("long").alias("count"))
+
+
+def ntz_literal(value) -> Column:
+    """A wall-clock literal as TIMESTAMP_NTZ, free of any time-zone conversion.
+
+    ``value`` is a naive ``datetime`` or text 'yyyy-MM-dd HH:mm:ss[.ffffff]'.
+    """
+    text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return F.lit(text).cast("timestamp_ntz")
