@@ -246,3 +246,67 @@ def realtime_snapshot(total: DataFrame, top: DataFrame, recent: DataFrame) -> Da
         .alias("recent_actions"))
     # Three one-row aggregates of bounded size.
     return t.crossJoin(c).crossJoin(r)
+
+
+# Reference SQL (DuckDB, over views named like the tables).
+def _accepted_sql() -> str:
+    from reelsight.streaming.ingest import ACCEPTED_MESSAGES_SQL
+    return ACCEPTED_MESSAGES_SQL
+
+
+def _clean_pairs_cte() -> str:
+    from reelsight.operators.metrics import CLEAN_PAIRS_CTE
+    return CLEAN_PAIRS_CTE
+
+
+STREAM_USER_CATEGORIES_SQL = f"""WITH {_clean_pairs_cte()},
+base AS (SELECT user_id, coalesce(video_category, 'unknown') AS video_category, count(*) AS n
+         FROM clean GROUP BY 1, 2),
+live AS (SELECT user_id, video_category, count(*) AS n FROM ({_accepted_sql()}) GROUP BY 1, 2)
+SELECT coalesce(base.user_id, live.user_id) AS user_id,
+       coalesce(base.video_category, live.video_category) AS video_category,
+       coalesce(base.n, 0) + coalesce(live.n, 0) AS cnt
+FROM base FULL OUTER JOIN live
+  ON base.user_id = live.user_id AND base.video_category = live.video_category"""
+
+STREAM_USER_STATS_SQL = f"""WITH {_clean_pairs_cte()},
+base AS (SELECT user_id, count(*) AS n FROM clean GROUP BY 1),
+live AS (SELECT user_id, count(*) AS n, count(*) FILTER (WHERE like_type = 1) AS likes,
+                sum(viewing_time) AS vt FROM ({_accepted_sql()}) GROUP BY 1)
+SELECT coalesce(base.user_id, live.user_id) AS user_id,
+       coalesce(base.n, 0) + coalesce(live.n, 0) AS total_watch,
+       coalesce(live.likes, 0) AS total_like, coalesce(live.vt, 0.0) AS total_view_time
+FROM base FULL OUTER JOIN live ON base.user_id = live.user_id"""
+
+STREAM_TOTAL_SQL = f"""SELECT count(*) AS total_behaviors FROM ({_accepted_sql()})"""
+
+STREAM_TOP_CATEGORIES_SQL = f"""SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, video_category DESC) AS INTEGER) AS rank,
+         video_category AS name, count(*) AS value
+  FROM ({_accepted_sql()}) GROUP BY video_category) WHERE rank <= 5"""
+
+_RECENT_SQL = f"""SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY broker_time DESC, topic_partition DESC,
+           topic_offset DESC) AS INTEGER) AS rank, user_id, video_category AS category,
+         CASE WHEN like_type = 1 THEN 'like' ELSE 'view' END AS action
+  FROM ({_accepted_sql()})) WHERE rank <= 50"""
+
+ACTION_FEED_SQL = f"""WITH r AS ({_RECENT_SQL})
+SELECT CAST(NULL AS BIGINT) AS feed_user, rank, user_id, category, action FROM r WHERE rank <= 20
+UNION ALL
+SELECT * FROM (SELECT user_id AS feed_user,
+                      CAST(row_number() OVER (PARTITION BY user_id ORDER BY rank) AS INTEGER) AS rank,
+                      user_id, category, action FROM r) WHERE rank <= 20"""
+
+USER_INTERESTS_SQL = f"""WITH live AS ({STREAM_USER_CATEGORIES_SQL}),
+hist AS (SELECT user_id, video_category AS name, count(*) AS count FROM behavior_log
+         WHERE user_id NOT IN (SELECT user_id FROM live) GROUP BY 1, 2),
+both_ AS (SELECT user_id, video_category AS name, cnt AS count FROM live UNION ALL SELECT * FROM hist)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY count DESC,
+         name ASC NULLS LAST) AS INTEGER) AS rank, name, count FROM both_"""
+
+INTEREST_WEIGHTS_SQL = f"""WITH i AS ({USER_INTERESTS_SQL}),
+t AS (SELECT *, max(CASE WHEN rank = 1 THEN count END) OVER (PARTITION BY user_id) AS top
+      FROM i WHERE rank <= 20)
+SELECT user_id, rank, name, count,
+       CASE WHEN top > 1 THEN greatest(0.2, ln(count) / ln(top)) ELSE 0.5 END AS weight FROM t"""

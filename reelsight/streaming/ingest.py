@@ -112,3 +112,37 @@ def publish_events(behavior: DataFrame, path: str | None = None, kafka_servers:
         return messages
     messages.write.mode("overwrite").json(path)
     return behavior.sparkSession.read.schema("id bigint, value string").json(path)
+
+
+# Reference SQL (DuckDB, over views named like the tables).
+_BODY_SQL = """SELECT m.*, json_extract_string(j, '$.userId') AS uid_t,
+       json_extract_string(j, '$.videoId') AS vid_t,
+       json_extract_string(j, '$.videoCategory') AS cat_t,
+       json_extract_string(j, '$.likeType') AS like_t,
+       json_extract_string(j, '$.relayType') AS relay_t,
+       json_extract_string(j, '$.viewingTime') AS view_t
+FROM (SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
+                     THEN payload END AS j FROM event_messages) m"""
+
+
+def _whole_sql(col: str, type_name: str = "BIGINT") -> str:
+    return f"CASE WHEN regexp_full_match({col}, '-?[0-9]+') THEN TRY_CAST({col} AS {type_name}) END"
+
+
+def _decimal_sql(col: str) -> str:
+    return (f"CASE WHEN regexp_full_match({col}, '-?[0-9]+(\\.[0-9]+)?([eE][-+]?[0-9]+)?') "
+            f"THEN TRY_CAST({col} AS DOUBLE) END")
+
+
+ACCEPTED_MESSAGES_SQL = f"""SELECT topic_partition, topic_offset, broker_time,
+       {_whole_sql('uid_t')} AS user_id,
+       coalesce(cat_t, 'unknown') AS video_category,
+       coalesce({_whole_sql('like_t', 'INTEGER')}, 0) AS like_type,
+       coalesce({_decimal_sql('view_t')}, 0.0) AS viewing_time
+FROM ({_BODY_SQL}) WHERE {_whole_sql('uid_t')} IS NOT NULL"""
+
+POSTED_BEHAVIORS_SQL = f"""SELECT {_whole_sql('uid_t')} AS user_id, {_whole_sql('vid_t')} AS video_id,
+       cat_t AS video_category, {_whole_sql('like_t', 'INTEGER')} AS like_type,
+       {_whole_sql('relay_t', 'INTEGER')} AS relay_type, {_decimal_sql('view_t')} AS viewing_time,
+       broker_time AS behavior_time
+FROM ({_BODY_SQL}) WHERE {_whole_sql('uid_t')} IS NOT NULL AND {_whole_sql('vid_t')} IS NOT NULL"""
