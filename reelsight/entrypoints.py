@@ -205,6 +205,8 @@ def als_training_error(spark: SparkSession, folder: str) -> DataFrame:
 # Sources, sinks and warehouse jobs ----------------------------------------
 
 DEFAULT_DAY = "2024-04-15"
+# Parallel range readers of the fact table, as for a database's connection pool.
+RANGE_READERS = 16
 DEFAULT_NOW = "2024-05-01 00:00:00"
 
 
@@ -296,8 +298,7 @@ def fact_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import functions as F
     fact = _external_fact_table(spark, folder)
     lo, hi = fact.read().agg(F.min("id"), F.max("id")).first()
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
-    return fact.read_id_ranges("id", lo or 0, hi or 0, partitions)
+    return fact.read_id_ranges("id", lo or 0, hi or 0, RANGE_READERS)
 
 
 def behavior_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsight.functions import hour_counts_array, ranked
+from reelsight.functions import ranked
 
 ACTIVITY_LEVELS = [(100, 5), (50, 4), (20, 3), (5, 2)]  # minimum events -> level; else 1
 
@@ -158,24 +158,33 @@ def user_hourly_trend(behavior: DataFrame) -> DataFrame:
 def user_dashboard(behavior: DataFrame) -> DataFrame:
     """One row per user: summary numbers, ranked category counts, 24 hourly counts.
 
-    The summary and the hourly array come from a single aggregation; the
-    category list from a second one keyed by the same user id, so the join
-    between them reuses the shuffle partitioning.
+    One scan and two aggregation levels: first per (user, category), with
+    the hourly counts as 24 conditional counts, then per user, which sums
+    those partials and collects the (small) category list.  The second level
+    shuffles one row per user and category, not per event.
     """
-    totals = behavior.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("total_behaviors"),
-        F.count_distinct("video_category").alias("total_categories"),
-        F.coalesce(F.sum("viewing_time"), F.lit(0.0)).alias("total_view_time"),
-        F.count_if(F.col("like_type") == 1).alias("total_likes"),
-        hour_counts_array("behavior_time").alias("hourly"))
-    cats = (user_category_distribution(behavior)
-            .groupBy("user_id")
-            .agg(F.array_sort(F.collect_list(F.struct("rank", "name", "value"))).alias("_c"))
-            .select("user_id", F.transform("_c", lambda x: F.struct(
-                x["name"].alias("name"), x["value"].alias("value"))).alias("categories")))
-    return totals.join(cats, "user_id", "left").select(
-        "user_id", "total_behaviors", "total_categories", "total_view_time", "total_likes",
-        "categories", F.col("hourly").cast("array<bigint>").alias("hourly"))
+    hour = F.hour("behavior_time")
+    per_cat = behavior.groupBy("user_id", "video_category").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("viewing_time").alias("_vt"),
+        F.count_if(F.col("like_type") == 1).alias("_likes"),
+        *[F.count_if(hour == h).alias(f"_h{h}") for h in range(24)])
+    # Sort key for (value desc, name asc with null last).
+    entry = F.struct((-F.col("_n")).alias("k"), F.col("video_category").isNull().alias("null_last"),
+                     F.col("video_category").alias("name"), F.col("_n").alias("value"))
+    per_user = per_cat.groupBy("user_id").agg(
+        F.sum("_n").alias("total_behaviors"),
+        F.count("video_category").alias("total_categories"),
+        F.coalesce(F.sum("_vt"), F.lit(0.0)).alias("total_view_time"),
+        F.sum("_likes").alias("total_likes"),
+        F.array_sort(F.collect_list(entry)).alias("_cats"),
+        *[F.sum(f"_h{h}").alias(f"_h{h}") for h in range(24)])
+    return per_user.select(
+        "user_id", F.col("total_behaviors").cast("long").alias("total_behaviors"),
+        F.col("total_categories").cast("long").alias("total_categories"), "total_view_time",
+        F.col("total_likes").cast("long").alias("total_likes"),
+        F.transform("_cats", lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value")))
+        .alias("categories"),
+        F.array(*[F.col(f"_h{h}") for h in range(24)]).cast("array<bigint>").alias("hourly"))
 
 
 # Reference SQL (DuckDB, over views named like the tables).

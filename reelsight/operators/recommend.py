@@ -88,12 +88,15 @@ class TrainedModel:
 
 def train_als(ratings: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_MAX_ITER,
               reg: float = ALS_REG, seed: int = DEFAULT_SEED,
-              buckets: int | None = None) -> TrainedModel:
+              buckets: int | None = None, blocks: int | None = None) -> TrainedModel:
     """Fit explicit-feedback ALS on all ratings (no hold-out).
 
     The indexed ratings are checkpointed to the shared checkpoint folder
     first: ALS iterates over them many times, and a fixed, lineage-free input
-    keeps training deterministic if executors are lost.
+    keeps training deterministic if executors are lost.  User and item block
+    counts default to the cluster's default parallelism, so each block (one
+    task per iteration) stays a bounded slice of the ratings as the cluster
+    and the data grow.
     """
     from reelsight.session import checkpoint_root
 
@@ -107,9 +110,10 @@ def train_als(ratings: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_MAX_
                      "video_id")
                .select("user_id", "video_id", "rating", "user_idx", "video_idx")
                .checkpoint(eager=True))
+    blocks = blocks or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_idx", itemCol="video_idx",
               ratingCol="rating", implicitPrefs=False, nonnegative=False, seed=seed,
-              coldStartStrategy="drop")
+              coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(indexed)
     user_index = indexed.select(F.col("user_id").alias("raw_id"), F.col("user_idx").alias("idx")).distinct()
     video_index = indexed.select(F.col("video_id").alias("raw_id"), F.col("video_idx").alias("idx")).distinct()

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelsight.functions import ntz_literal
 from reelsight.operators import cleaning, metrics
+from reelsight.schemas import BEHAVIOR_FIELDS
 
 TTL_SECONDS = 300
 TABLES = ["global_summary", "category_distribution", "activity_distribution", "behavior_stats",
@@ -69,7 +70,8 @@ def dashboard_refresh(behavior: DataFrame, videos: DataFrame, users: DataFrame,
     stale = [name for name in TABLES
              if name not in current or (now - current[name]).total_seconds() >= ttl_seconds]
     if stale:
-        shared = behavior.persist(StorageLevel.MEMORY_AND_DISK)
+        # Only the seven behaviour fields are cached (ids and audit times are not read).
+        shared = behavior.select(*BEHAVIOR_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
         builders = dashboard_builders(shared, videos, users, lists)
         written = []
         for name in stale:

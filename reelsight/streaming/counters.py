@@ -13,7 +13,11 @@ provider for large state; per-user state grows with users x categories and
 no watermark can bound all-time totals).  Each micro-batch writes only the
 keys it updated into ``<table>/batch_id=<id>/`` with overwrite, so a batch
 that is replayed after a failure rewrites the same folder with the same rows.
-Readers take, per key, the value of the highest batch id.  The recent-actions
+Readers take, per key, the value of the highest batch id.  Every
+``compact_every`` batches the per-key state is also written as a snapshot
+(``upto=<batch id>``), and readers start from the newest snapshot, pruning
+the batch folders it covers, so reads do not grow with the stream's age.
+The recent-actions
 table is a full 50-row snapshot per batch, built from the snapshot of the
 latest *earlier* batch id, so a replay never duplicates rows.
 
@@ -33,6 +37,16 @@ from pyspark.sql.streaming import StreamingQuery
 from reelsight.streaming.ingest import ARRIVAL_ORDER, accepted_messages
 
 COUNTERS = ("user_categories", "user_stats", "categories", "total", "recent")
+COMPACT_EVERY = 50
+
+# Versioned counter tables: keys, values and their schema.
+VERSIONED = {
+    "user_categories": (["user_id", "video_category"], ["cnt"],
+                        "user_id bigint, video_category string, cnt bigint"),
+    "user_stats": (["user_id"], ["total_watch", "total_like", "total_view_time"],
+                   "user_id bigint, total_watch bigint, total_like bigint, total_view_time double"),
+    "categories": (["name"], ["value"], "name string, value bigint"),
+}
 RECENT_SIZE = 50
 TOP_CATEGORIES = 5
 TRIGGER_SECONDS = 10
@@ -44,12 +58,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str], values: list[str],
-                   schema: str) -> DataFrame:
-    """Per key, the values written by the highest batch id."""
-    df = spark.read.schema(f"{schema}, batch_id bigint").parquet(path)
+def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Per key, the values of the highest ``batch_id``."""
     best = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
 @dataclass
@@ -58,10 +70,53 @@ class LiveCounters:
 
     spark: SparkSession
     root: str
+    compact_every: int = COMPACT_EVERY
 
     def table(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
+    def compacted(self, name: str) -> str:
+        return f"{self.root}/compacted/{name}"
+
+    def _versions(self, name: str, below: int | None = None) -> DataFrame | None:
+        """Latest compacted snapshot (if any) plus the batch folders after it.
+
+        Snapshots are written as ``upto=<batch id>``; the batch folders at or
+        below that id are pruned by the partition filter instead of read.
+        ``below`` restricts to snapshots strictly before that batch id.
+        """
+        keys, values, schema = VERSIONED[name]
+        try:
+            batches = self.spark.read.schema(f"{schema}, batch_id bigint").parquet(self.table(name))
+        except AnalysisException:
+            return None
+        try:
+            snaps = self.spark.read.schema(f"{schema}, upto bigint").parquet(self.compacted(name))
+            if below is not None:
+                snaps = snaps.filter(F.col("upto") < below)
+            last = snaps.agg(F.max("upto")).first()[0]
+        except AnalysisException:
+            last = None
+        if last is None:
+            return batches
+        base = snaps.filter(F.col("upto") == last).withColumnRenamed("upto", "batch_id")
+        return batches.filter(F.col("batch_id") > last).unionByName(base)
+
+    def compact(self, name: str, upto: int) -> None:
+        """Write the per-key state as of batch ``upto`` as a snapshot; idempotent."""
+        keys, values, _ = VERSIONED[name]
+        rows = self._versions(name, below=upto).filter(F.col("batch_id") <= upto)
+        (latest_per_key(rows, keys, values).write.mode("overwrite")
+         .parquet(f"{self.compacted(name)}/upto={upto}"))
+
+    def latest(self, name: str) -> DataFrame:
+        """Current value per key of a versioned counter table."""
+        keys, values, schema = VERSIONED[name]
+        rows = self._versions(name)
+        if rows is None:
+            return self.spark.createDataFrame([], schema)
+        return latest_per_key(rows, keys, values)
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
@@ -108,7 +163,13 @@ class LiveCounters:
 
         def versioned(name):
             path = self.table(name)
-            return lambda df, batch_id: _write_batch(df, path, batch_id)
+
+            def handle(df: DataFrame, batch_id: int) -> None:
+                _write_batch(df, path, batch_id)
+                if name in VERSIONED and batch_id > 0 and batch_id % self.compact_every == 0:
+                    self.compact(name, batch_id)
+
+            return handle
 
         if "user_categories" in counters:
             agg = acc.groupBy("user_id", "video_category").agg(F.count(F.lit(1)).alias("cnt"))
@@ -145,23 +206,13 @@ class LiveCounters:
             return False
 
     def live_user_categories(self) -> DataFrame:
-        if not self._exists("user_categories"):
-            return self.spark.createDataFrame([], "user_id bigint, video_category string, cnt bigint")
-        return latest_per_key(self.spark, self.table("user_categories"), ["user_id", "video_category"],
-                              ["cnt"], "user_id bigint, video_category string, cnt bigint")
+        return self.latest("user_categories")
 
     def live_user_stats(self) -> DataFrame:
-        schema = "user_id bigint, total_watch bigint, total_like bigint, total_view_time double"
-        if not self._exists("user_stats"):
-            return self.spark.createDataFrame([], schema)
-        return latest_per_key(self.spark, self.table("user_stats"), ["user_id"],
-                              ["total_watch", "total_like", "total_view_time"], schema)
+        return self.latest("user_stats")
 
     def live_categories(self) -> DataFrame:
-        if not self._exists("categories"):
-            return self.spark.createDataFrame([], "name string, value bigint")
-        return latest_per_key(self.spark, self.table("categories"), ["name"], ["value"],
-                              "name string, value bigint")
+        return self.latest("categories")
 
     def total(self) -> DataFrame:
         """One row: accepted messages so far (0 before any)."""

@@ -112,11 +112,12 @@ def test_stream_equals_batch_across_files_restarts_and_replays(spark, topic):
     messages, root = topic
     first = messages.filter(F.col("arrival_id") < 300)
     folder = _topic_folder(spark, first, 3, root)
-    live = counters.LiveCounters(spark, f"{root}/state")
+    live = counters.LiveCounters(spark, f"{root}/state", compact_every=2)
     source = lambda: ingest.read_topic_stream(spark, folder, max_files_per_trigger=1)
     live.run_until_caught_up(source())
     assert _close(live.live_user_stats(), _batch_stats(first))
     assert live.total().first()[0] == ingest.accepted_messages(first).count()
+    assert os.path.isdir(f"{root}/state/compacted/user_stats/upto=2")
 
     # Restart with more data: only the new file is consumed.
     rest = messages.filter(F.col("arrival_id") >= 300)
