@@ -150,3 +150,21 @@ def test_packing_joins_ids_in_rank_order(spark):
                                    "user_id bigint, rank int, video_id bigint")
     got = {r["user_id"]: r["video_ids"] for r in recommend.pack_recommendations(ranked).collect()}
     assert got == {1: "10,20,30", 2: "5"}
+
+
+def test_no_unlisted_video_outscores_the_last_listed(trained):
+    factors = recommend.model_factors(trained).collect()
+    users = {r["id"]: r["factor"] for r in factors if r["kind"] == "user"}
+    vids = {r["id"]: r["factor"] for r in factors if r["kind"] == "video"}
+    top = recommend.als_top_n(trained, 50)
+    chosen = sorted(users)[:: max(1, len(users) // 15)]
+    rows = top.filter(F.col("user_id").isin(chosen)).collect()
+    lists = {}
+    for r in rows:
+        lists.setdefault(r["user_id"], {})[r["video_id"]] = r["score"]
+    for u in chosen:
+        listed = lists[u]
+        worst = min(listed.values())
+        for v, f in vids.items():
+            if v not in listed:
+                assert sum(a * b for a, b in zip(users[u], f)) <= worst + 1e-4
