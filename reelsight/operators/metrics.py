@@ -108,6 +108,11 @@ def recommend_coverage(users: DataFrame, lists: DataFrame) -> DataFrame:
         .cast("long").alias("uncovered"))
 
 
+def for_user(behavior: DataFrame, user_id: int | None) -> DataFrame:
+    """Narrow to one user; the equality filter reaches the Parquet scan."""
+    return behavior if user_id is None else behavior.filter(F.col("user_id") == F.lit(user_id))
+
+
 def _user_totals(behavior: DataFrame) -> DataFrame:
     return behavior.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_behaviors"),
@@ -116,12 +121,16 @@ def _user_totals(behavior: DataFrame) -> DataFrame:
         F.count_if(F.col("like_type") == 1).alias("total_likes"))
 
 
-def user_summary(behavior: DataFrame, users: DataFrame | None = None) -> DataFrame:
+def user_summary(behavior: DataFrame, users: DataFrame | None = None,
+                 user_id: int | None = None) -> DataFrame:
     """Per user: events, distinct categories, viewing time, minutes, likes.
 
     Users listed in ``users`` without any behaviour get a row of zeros.
+    With ``user_id`` only that user is reported, as zeros if unknown.
     """
-    totals = _user_totals(behavior)
+    totals = _user_totals(for_user(behavior, user_id))
+    if user_id is not None:
+        users = behavior.sparkSession.range(1).select(F.lit(user_id).cast("bigint").alias("id"))
     if users is not None:
         ids = users.select(F.col("id").alias("user_id")).distinct()
         totals = ids.join(totals, "user_id", "full_outer")
@@ -134,28 +143,28 @@ def user_summary(behavior: DataFrame, users: DataFrame | None = None) -> DataFra
         F.coalesce("total_likes", F.lit(0)).cast("long").alias("total_likes"))
 
 
-def user_category_distribution(behavior: DataFrame) -> DataFrame:
+def user_category_distribution(behavior: DataFrame, user_id: int | None = None) -> DataFrame:
     """Each user's events per category, largest first (null name last on ties)."""
-    agg = (behavior.groupBy("user_id", F.col("video_category").alias("name"))
+    agg = (for_user(behavior, user_id).groupBy("user_id", F.col("video_category").alias("name"))
            .agg(F.count(F.lit(1)).alias("value")))
     return _rank_by_count(agg, ["user_id"], "value", "name").select("user_id", "rank", "name", "value")
 
 
-def user_behavior_stats(behavior: DataFrame) -> DataFrame:
+def user_behavior_stats(behavior: DataFrame, user_id: int | None = None) -> DataFrame:
     """``behavior_stats`` within each user."""
-    agg = _stats(behavior.withColumnRenamed("video_category", "category"), ["user_id", "category"])
+    agg = _stats(for_user(behavior, user_id).withColumnRenamed("video_category", "category"), ["user_id", "category"])
     out = _rank_by_count(agg, ["user_id"], "behavior_count", "category")
     return out.select("user_id", "rank", "category", "avg_view_time", "like_rate", "relay_rate",
                       "behavior_count")
 
 
-def user_hourly_trend(behavior: DataFrame) -> DataFrame:
+def user_hourly_trend(behavior: DataFrame, user_id: int | None = None) -> DataFrame:
     """Each user's events per hour of day; null times form a null hour."""
-    return (behavior.groupBy("user_id", F.hour("behavior_time").cast("int").alias("hour"))
+    return (for_user(behavior, user_id).groupBy("user_id", F.hour("behavior_time").cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("count")))
 
 
-def user_dashboard(behavior: DataFrame) -> DataFrame:
+def user_dashboard(behavior: DataFrame, user_id: int | None = None) -> DataFrame:
     """One row per user: summary numbers, ranked category counts, 24 hourly counts.
 
     One scan and two aggregation levels: first per (user, category), with
@@ -164,7 +173,7 @@ def user_dashboard(behavior: DataFrame) -> DataFrame:
     shuffles one row per user and category, not per event.
     """
     hour = F.hour("behavior_time")
-    per_cat = behavior.groupBy("user_id", "video_category").agg(
+    per_cat = for_user(behavior, user_id).groupBy("user_id", "video_category").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("viewing_time").alias("_vt"),
         F.count_if(F.col("like_type") == 1).alias("_likes"),
         *[F.count_if(hour == h).alias(f"_h{h}") for h in range(24)])

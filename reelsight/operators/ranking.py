@@ -96,13 +96,17 @@ def engagement_report(stats: DataFrame, keys: list[str] | None = None) -> DataFr
         half_up(F.col("relay_rate") * 100.0, 1).alias("relay_pct"))
 
 
-def user_interests(live_counts: DataFrame, history: DataFrame) -> DataFrame:
+def user_interests(live_counts: DataFrame, history: DataFrame,
+                   user_id: int | None = None) -> DataFrame:
     """Live category counts for users that have any, else historical counts.
 
     ``live_counts``: (user_id, video_category, cnt); ``history``: the
     user category distribution (user_id, name, value).  The two sources are
-    never added; the choice is per user.
+    never added; the choice is per user.  ``user_id`` narrows to one user.
     """
+    if user_id is not None:
+        live_counts = live_counts.filter(F.col("user_id") == F.lit(user_id))
+        history = history.filter(F.col("user_id") == F.lit(user_id))
     live = live_counts.select("user_id", F.col("video_category").alias("name"),
                               F.col("cnt").alias("count"))
     past = (history.select("user_id", "name", F.col("value").alias("count"))

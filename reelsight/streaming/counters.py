@@ -269,11 +269,18 @@ def with_stats_baseline(live: DataFrame, profiles: DataFrame) -> DataFrame:
         F.coalesce("total_view_time", F.lit(0.0)).alias("total_view_time"))
 
 
-def action_feed(recent: DataFrame, n: int = 20) -> DataFrame:
+def action_feed(recent: DataFrame, n: int = 20, user_id: int | None = None) -> DataFrame:
     """The first ``n`` of the recent actions overall (feed_user null) and per user.
 
-    The per-user filter applies after the global cut to 50.
+    The per-user filter applies after the global cut to 50.  With
+    ``user_id`` only that user's feed is returned.
     """
+    if user_id is not None:
+        mine = recent.filter(F.col("user_id") == F.lit(user_id))
+        w = Window.orderBy("rank")  # at most 50 rows
+        return mine.select(F.lit(user_id).cast("bigint").alias("feed_user"),
+                           F.row_number().over(w).cast("int").alias("rank"),
+                           "user_id", "category", "action").filter(F.col("rank") <= n)
     overall = recent.filter(F.col("rank") <= n).select(
         F.lit(None).cast("bigint").alias("feed_user"), "rank", "user_id", "category", "action")
     per_user = (recent.withColumn("_r", F.row_number().over(

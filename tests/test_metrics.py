@@ -62,3 +62,22 @@ def test_user_dashboard_hourly_profile_skips_null_times(spark):
     row = metrics.user_dashboard(behavior(spark, rows)).first()
     assert row["total_behaviors"] == 3 and sum(row["hourly"]) == 2 and row["hourly"][10] == 2
     assert [(c["name"], c["value"]) for c in row["categories"]] == [("food", 2), (None, 1)]
+
+
+def test_single_user_views_match_the_all_user_results(spark, sf001):
+    from pyspark.sql import functions as F
+    from reelsight import tables
+    b = tables.behavior_log(spark, sf001)
+    u = tables.viewer_accounts(spark, sf001)
+    uid = b.groupBy("user_id").count().orderBy(F.desc("count")).first()["user_id"]
+    for fn in (metrics.user_category_distribution, metrics.user_behavior_stats,
+               metrics.user_hourly_trend, metrics.user_dashboard):
+        one = fn(b, user_id=uid)
+        every = fn(b).filter(F.col("user_id") == uid)
+        assert one.exceptAll(every).count() == 0 and every.exceptAll(one).count() == 0
+    one = metrics.user_summary(b, u, user_id=uid).collect()
+    assert one == metrics.user_summary(b, u).filter(F.col("user_id") == uid).collect()
+    missing = metrics.user_summary(b, u, user_id=-5).collect()
+    assert [tuple(r) for r in missing] == [(-5, 0, 0, 0.0, 0.0, 0)]
+    plan = metrics.user_hourly_trend(b, user_id=uid)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(user_id" in plan
