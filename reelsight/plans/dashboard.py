@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -22,6 +23,7 @@ from reelsight.operators import cleaning, metrics
 from reelsight.schemas import BEHAVIOR_FIELDS
 
 TTL_SECONDS = 300
+PARALLEL_WRITES = 4
 TABLES = ["global_summary", "category_distribution", "activity_distribution", "behavior_stats",
           "hourly_trend", "recommend_coverage", "user_summary", "user_category_distribution",
           "user_behavior_stats", "user_hourly_trend"]
@@ -73,11 +75,16 @@ def dashboard_refresh(behavior: DataFrame, videos: DataFrame, users: DataFrame,
         # Only the seven behaviour fields are cached (ids and audit times are not read).
         shared = behavior.select(*BEHAVIOR_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
         builders = dashboard_builders(shared, videos, users, lists)
-        written = []
-        for name in stale:
+
+        def write(name: str) -> tuple[str, int]:
             path = f"{target}/{name}"
             builders[name]().write.mode("overwrite").parquet(path)
-            written.append((name, spark.read.parquet(path).count()))
+            return name, spark.read.parquet(path).count()
+
+        # The tables are independent jobs over one cached input; submitting
+        # them together lets the scheduler keep every executor busy.
+        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(stale))) as pool:
+            written = list(pool.map(write, stale))
         shared.unpersist()
         entries = spark.createDataFrame(written, "name string, rows bigint").withColumn(
             "refreshed_at", ntz_literal(now))
