@@ -46,14 +46,22 @@ def user_category_counts(cleaned: DataFrame) -> DataFrame:
 
 
 def global_summary(videos: DataFrame, users: DataFrame, behavior: DataFrame) -> DataFrame:
-    """Row counts of the three tables and distinct categories of the catalogue."""
-    v = videos.agg(F.count(F.lit(1)).alias("total_videos"),
-                   F.count_distinct("category").alias("total_categories"))
-    u = users.agg(F.count(F.lit(1)).alias("total_users"))
-    b = behavior.agg(F.count(F.lit(1)).alias("total_behaviors"))
-    # Each side is one aggregated row, so the cross join is of fixed size.
-    return (v.crossJoin(u).crossJoin(b)
-            .select("total_videos", "total_users", "total_behaviors", "total_categories"))
+    """Row counts of the three tables and distinct categories of the catalogue.
+
+    The three scans are unioned into one narrow stream of flags and reduced
+    by a single aggregate, so no join is needed and each count is 0 on an
+    empty table.
+    """
+    zero, one = F.lit(0), F.lit(1)
+    none = F.lit(None).cast("string")
+    rows = (videos.select(one.alias("v"), zero.alias("u"), zero.alias("b"), F.col("category").alias("c"))
+            .unionByName(users.select(zero.alias("v"), one.alias("u"), zero.alias("b"), none.alias("c")))
+            .unionByName(behavior.select(zero.alias("v"), zero.alias("u"), one.alias("b"), none.alias("c"))))
+    return rows.agg(
+        F.coalesce(F.sum("v"), zero).cast("long").alias("total_videos"),
+        F.coalesce(F.sum("u"), zero).cast("long").alias("total_users"),
+        F.coalesce(F.sum("b"), zero).cast("long").alias("total_behaviors"),
+        F.count_distinct("c").alias("total_categories"))
 
 
 def _rank_by_count(df: DataFrame, partition, count_col: str, name_col: str) -> DataFrame:
@@ -96,10 +104,14 @@ def hourly_trend(behavior: DataFrame) -> DataFrame:
 
 
 def recommend_coverage(users: DataFrame, lists: DataFrame) -> DataFrame:
-    """Stored lists per user account; 0 without users, not clamped."""
-    u = users.agg(F.count(F.lit(1)).alias("total_users"))
-    r = lists.agg(F.count_distinct("user_id").alias("total_recommends"))
-    both = u.crossJoin(r)
+    """Stored lists per user account; 0 without users, not clamped.
+
+    Accounts and list owners are unioned and reduced by one aggregate.
+    """
+    rows = (users.select(F.lit(1).alias("account"), F.lit(None).cast("bigint").alias("owner"))
+            .unionByName(lists.select(F.lit(0).alias("account"), F.col("user_id").alias("owner"))))
+    both = rows.agg(F.coalesce(F.sum("account"), F.lit(0)).cast("long").alias("total_users"),
+                    F.count_distinct("owner").alias("total_recommends"))
     return both.select(
         "total_users", "total_recommends",
         F.coalesce(F.try_divide(F.col("total_recommends").cast("double"), F.col("total_users")),

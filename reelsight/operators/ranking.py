@@ -72,16 +72,13 @@ def user_hourly_dense(behavior: DataFrame) -> DataFrame:
 def with_share(dist: DataFrame, value: str, keys: list[str] | None = None) -> DataFrame:
     """Add ``percent = 100 * value / total`` per ``keys`` (or overall).
 
-    The overall total is one aggregated row, joined by broadcast; per-key
-    totals are a window over the already aggregated distribution.
+    ``dist`` is an already aggregated distribution (one row per category,
+    level or user and category), so the total is a window over that small
+    result rather than over events.
     """
-    if keys:
-        from pyspark.sql import Window
-        total = F.sum(value).over(Window.partitionBy(*keys))
-        return dist.withColumn("percent", 100.0 * F.col(value) / total)
-    total = dist.agg(F.sum(value).alias("_total"))
-    return (dist.crossJoin(F.broadcast(total))
-            .withColumn("percent", 100.0 * F.col(value) / F.col("_total")).drop("_total"))
+    from pyspark.sql import Window
+    total = F.sum(value).over(Window.partitionBy(*(keys or [])))
+    return dist.withColumn("percent", 100.0 * F.col(value) / total)
 
 
 def engagement_report(stats: DataFrame, keys: list[str] | None = None) -> DataFrame:

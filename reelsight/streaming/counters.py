@@ -292,18 +292,32 @@ def action_feed(recent: DataFrame, n: int = 20, user_id: int | None = None) -> D
 
 
 def realtime_snapshot(total: DataFrame, top: DataFrame, recent: DataFrame) -> DataFrame:
-    """One row: live total, top-five categories and the last 50 actions, in rank order."""
-    t = total.agg(F.coalesce(F.max("total_behaviors"), F.lit(0)).cast("bigint").alias("total_behaviors"))
-    c = top.agg(F.array_sort(F.collect_list(F.struct("rank", "name", "value"))).alias("_c")).select(
+    """One row: live total, top-five categories and the last 50 actions, in rank order.
+
+    The three small inputs are unioned and reduced by one global aggregate,
+    which yields exactly one row even when all of them are empty.
+    """
+    top_t = "struct<rank:int,name:string,value:bigint>"
+    rec_t = "struct<rank:int,user_id:bigint,category:string,action:string,time:timestamp_ntz>"
+    rows = (total.select(F.col("total_behaviors").cast("bigint").alias("t"),
+                         F.lit(None).cast(top_t).alias("c"), F.lit(None).cast(rec_t).alias("r"))
+            .unionByName(top.select(F.lit(None).cast("bigint").alias("t"),
+                                    F.struct("rank", "name", "value").cast(top_t).alias("c"),
+                                    F.lit(None).cast(rec_t).alias("r")))
+            .unionByName(recent.select(F.lit(None).cast("bigint").alias("t"),
+                                       F.lit(None).cast(top_t).alias("c"),
+                                       F.struct("rank", "user_id", "category", "action", "time")
+                                       .cast(rec_t).alias("r"))))
+    agg = rows.agg(F.coalesce(F.max("t"), F.lit(0)).cast("bigint").alias("total_behaviors"),
+                   F.array_sort(F.collect_list("c")).alias("_c"),
+                   F.array_sort(F.collect_list("r")).alias("_r"))
+    return agg.select(
+        "total_behaviors",
         F.transform("_c", lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value")))
-        .alias("category_top5"))
-    r = recent.agg(F.array_sort(F.collect_list(
-        F.struct("rank", "user_id", "category", "action", "time"))).alias("_r")).select(
+        .alias("category_top5"),
         F.transform("_r", lambda x: F.struct(x["user_id"].alias("user_id"), x["category"].alias("category"),
                                              x["action"].alias("action"), x["time"].alias("time")))
         .alias("recent_actions"))
-    # Three one-row aggregates of bounded size.
-    return t.crossJoin(c).crossJoin(r)
 
 
 # Reference SQL (DuckDB, over views named like the tables).
