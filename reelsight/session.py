@@ -37,17 +37,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, set up if unset.
 
     On a cluster this setting must point at shared storage; it is read, never
-    overridden.  When it is missing we create a private folder and register it
-    as the checkpoint directory so that ``DataFrame.checkpoint`` works too.
+    overridden, and a cluster session without it is refused.  Only a local
+    session without it gets a private folder, registered as the checkpoint
+    directory so that ``DataFrame.checkpoint`` works too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         current = spark.sparkContext.getCheckpointDir()
         if current:
             return current
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage: jobs write "
+                               "intermediate tables and stream state there")
+        # A single-machine session: a private local folder is safe here.
         root = tempfile.mkdtemp(prefix="reelsight-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
+    elif not spark.sparkContext.getCheckpointDir():
+        # Named only in the SQL conf: register the same folder for checkpoint().
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
