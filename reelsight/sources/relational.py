@@ -1,7 +1,7 @@
 """Relational tables of the serving side: facts, users, videos, lists, profiles.
 
 A ``RelationalTable`` is either a JDBC table of a serving database or, where
-none is configured, a catalog table with the same contract.  In both cases a
+none is configured, a catalog table that behaves the same way.  In both cases a
 table is *replaced* by truncating and reloading by column list, never by
 dropping and recreating it, so its definition (keys, indexes, defaulted
 columns such as ``created_at``) survives; JDBC uses ``truncate = true`` with
