@@ -33,9 +33,13 @@ def parse_raw_events(raw: DataFrame, time_col: str = "behavior_time") -> DataFra
     changes type.
     """
     return raw.select(
-        F.col("user_id").cast("bigint"), F.col("video_id").cast("bigint"),
-        F.col("video_category"), F.col("like_type").cast("int"), F.col("relay_type").cast("int"),
-        parse_clock_text(time_col).alias("time"), F.col("viewing_time").cast("double"))
+        F.col("user_id").try_cast("bigint").alias("user_id"),
+        F.col("video_id").try_cast("bigint").alias("video_id"),
+        F.col("video_category").cast("string").alias("video_category"),
+        F.col("like_type").try_cast("int").alias("like_type"),
+        F.col("relay_type").try_cast("int").alias("relay_type"),
+        parse_clock_text(F.col(time_col).cast("string")).alias("time"),
+        F.col("viewing_time").try_cast("double").alias("viewing_time"))
 
 
 def clean_events(raw_events: DataFrame) -> DataFrame:
@@ -90,7 +94,7 @@ def user_dimension(cleaned: DataFrame) -> DataFrame:
     return users.select("id", F.concat(F.lit("user_"), F.col("id").cast("string")).alias("username"))
 
 
-def video_dimension(cleaned: DataFrame, count_views: bool = True) -> DataFrame:
+def video_dimension(cleaned: DataFrame, count_views: bool = False) -> DataFrame:
     """One row per (video, category) seen; ``tags`` repeats the category.
 
     With ``count_views`` the view counter is the number of cleaned rows of

@@ -217,15 +217,20 @@ def diversify_by_category(candidates: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def personalized_feed(users: DataFrame, lists: DataFrame, videos: DataFrame,
-                      limit: int = 20) -> DataFrame:
+                      limit: int = 20, clock=None) -> DataFrame:
     """Every user's feed: diversified model list, else the hot videos.
 
     ``users`` holds ``user_id``.  A user whose list has a usable token gets
     the diversified rows (source 'model'), possibly none if no id is in the
     catalogue.  Everyone else gets the ``limit`` hot videos (source 'hot'):
-    a fixed-size table, so it is broadcast to every user.
+    a fixed-size table, so it is broadcast to every user.  When ``lists``
+    carries ``expires_at`` (a serving snapshot) and a ``clock`` is given,
+    lists expired at that clock count as missing.
     """
     ids = users.select("user_id").distinct()
+    if clock is not None and "expires_at" in lists.columns:
+        from reelsight.functions import ntz_literal
+        lists = lists.filter(F.col("expires_at") > ntz_literal(clock))
     usable = lists.filter(F.size(list_tokens("video_ids")) > 0).join(ids, "user_id", "left_semi")
     model = (diversify_by_category(candidate_lookup(usable, videos, limit), limit)
              .select("user_id", "rank", *VIDEO_COLUMNS).withColumn("source", F.lit("model")))

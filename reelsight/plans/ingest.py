@@ -10,7 +10,7 @@ from reelsight.sources.relational import RelationalTable
 from reelsight.streaming.ingest import posted_behaviors, publish_events
 
 
-def append_posts(messages: DataFrame, fact: RelationalTable) -> DataFrame:
+def append_posts(messages: DataFrame, fact: RelationalTable, now=None) -> DataFrame:
     """Append accepted posted bodies to ``fact``; returns the appended rows read back.
 
     New rows get ids above the table's current maximum (unique, increasing
@@ -18,17 +18,17 @@ def append_posts(messages: DataFrame, fact: RelationalTable) -> DataFrame:
     a body posted twice is stored twice.  Existing rows are untouched.
     """
     top = fact.read().agg(F.max("id")).first()[0] or 0
-    rows = (posted_behaviors(messages)
+    rows = (posted_behaviors(messages, now)
             .select((F.lit(top) + 1 + F.monotonically_increasing_id()).alias("id"), *BEHAVIOR_FIELDS))
     fact.append(rows)
     return fact.read().filter(F.col("id") > top)
 
 
-def ingest_posts(messages: DataFrame, fact: RelationalTable, topic_path: str) -> DataFrame:
+def ingest_posts(messages: DataFrame, fact: RelationalTable, topic_path: str, now=None) -> DataFrame:
     """Append accepted bodies and publish each appended row as a topic message.
 
     Returns the fact table after the run.
     """
-    appended = append_posts(messages, fact)
+    appended = append_posts(messages, fact, now)
     publish_events(appended, topic_path)
     return fact.read()

@@ -13,12 +13,22 @@ from reelsight import schemas
 from reelsight.operators.cleaning import parse_raw_events
 
 
-def read_raw_file(spark: SparkSession, path: str) -> DataFrame:
-    """Raw events as (user_id, video_id, video_category, like_type, relay_type, time, viewing_time)."""
-    text = (spark.read.schema(schemas.RAW_FILE_TEXT)
+def read_raw_file(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
+    """Raw events as (user_id, video_id, video_category, like_type, relay_type, time, viewing_time).
+
+    The declared schema is the default.  ``infer=True`` samples the file for
+    types instead (an extra pass over the data); the result is cast to the
+    same declared types either way.
+    """
+    reader = spark.read if infer else spark.read.schema(schemas.RAW_FILE_TEXT)
+    if infer:
+        reader = reader.option("inferSchema", "true")
+    text = (reader
             .option("header", "true").option("mode", "PERMISSIVE")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
+    if infer:
+        text = text.withColumn("time", text["time"].cast("string"))
     return parse_raw_events(text, time_col="time")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsight import schemas
-from reelsight.functions import decode_payload
+from reelsight.functions import decode_payload, ntz_literal
 
 ARRIVAL_ORDER = ["broker_time", "topic_partition", "topic_offset"]
 
@@ -68,12 +68,13 @@ def accepted_messages(messages: DataFrame) -> DataFrame:
         F.coalesce(F.col("b.viewing_time"), F.lit(0.0)).alias("viewing_time"))
 
 
-def posted_behaviors(messages: DataFrame) -> DataFrame:
+def posted_behaviors(messages: DataFrame, now=None) -> DataFrame:
     """Posted bodies accepted for the fact table, stamped with their ingestion time.
 
     Accepted when userId and videoId are both 64-bit whole numbers.  Fields
     are kept as sent (null when missing or not numeric); the sent timestamp
-    is replaced by ``broker_time``.
+    is replaced by the ingestion time: ``now`` when given (one clock for the
+    whole batch), else each message's ``broker_time``.
     """
     body = messages.select("arrival_id", "broker_time", decode_payload("payload").alias("b"))
     return body.filter(F.col("b.user_id").isNotNull() & F.col("b.video_id").isNotNull()).select(
@@ -82,7 +83,7 @@ def posted_behaviors(messages: DataFrame) -> DataFrame:
         F.col("b.video_category").alias("video_category"),
         F.col("b.like_type").alias("like_type"), F.col("b.relay_type").alias("relay_type"),
         F.col("b.viewing_time").alias("viewing_time"),
-        F.col("broker_time").alias("behavior_time"))
+        (F.col("broker_time") if now is None else ntz_literal(now)).alias("behavior_time"))
 
 
 def event_messages_json(behavior: DataFrame) -> DataFrame:

@@ -80,10 +80,10 @@ def test_cleaning_is_idempotent_and_independent_of_partitioning(spark, sf001):
 def test_video_dimension_keeps_two_categories_of_one_video(spark):
     rows = [(1, 7, "food", 0, 0, 60.0, T0), (2, 7, "pets", 0, 0, 60.0, T0),
             (3, 7, "food", 0, 0, 60.0, T0)]
-    dim = cleaning.video_dimension(behavior(spark, rows)).orderBy("category").collect()
+    dim = cleaning.video_dimension(behavior(spark, rows), count_views=True).orderBy("category").collect()
     assert [(r["id"], r["category"], r["tags"], r["view_count"]) for r in dim] == [
         (7, "food", "food", 2), (7, "pets", "pets", 1)]
-    zero = cleaning.video_dimension(behavior(spark, rows), count_views=False)
+    zero = cleaning.video_dimension(behavior(spark, rows))
     assert {r["view_count"] for r in zero.collect()} == {0}
 
 

@@ -99,6 +99,13 @@ def test_feed_falls_back_to_hot_videos_and_unknown_ids_give_nothing(spark):
     for u in (1, 2, 3):
         assert sorted(by_user[u]) == [(1, 8, "hot"), (2, 7, "hot")]
     assert 4 not in by_user
+    import datetime as dt
+    snap = spark.createDataFrame([(1, "7", dt.datetime(2024, 5, 2))],
+                                 "user_id bigint, video_ids string, expires_at timestamp_ntz")
+    fresh = recommend.personalized_feed(users, snap, v, 20, clock=dt.datetime(2024, 5, 1))
+    stale = recommend.personalized_feed(users, snap, v, 20, clock=dt.datetime(2024, 5, 3))
+    assert {r["source"] for r in fresh.filter("user_id = 1").collect()} == {"model"}
+    assert {r["source"] for r in stale.filter("user_id = 1").collect()} == {"hot"}
 
 
 @pytest.fixture(scope="module")

@@ -119,3 +119,6 @@ def test_raw_file_scan_declares_its_schema(spark):
     assert sorted((r["user_id"], r["video_category"], r["time"]) for r in got.collect()) == [
         (1, "food", T0), (2, " pets", None)]
     assert cleaning.clean_events(got).count() == 2
+    inferred = read_raw_file(spark, path, infer=True)
+    assert inferred.dtypes == got.dtypes
+    assert sorted(inferred.collect()) == sorted(got.collect())

@@ -38,6 +38,9 @@ def test_posted_bodies_need_user_and_video(spark):
     r = out[0]
     assert (r["user_id"], r["video_id"], r["video_category"], r["like_type"], r["relay_type"],
             r["viewing_time"], r["behavior_time"]) == (1, 2, None, 1, None, None, B0)
+    clock = dt.datetime(2024, 6, 1, 8, 30)
+    stamped = ingest.posted_behaviors(_messages(spark, payloads), now=clock).collect()
+    assert [s["behavior_time"] for s in stamped] == [clock]
 
 
 def test_published_messages_parse_back_to_the_rows(spark, sf0001):
