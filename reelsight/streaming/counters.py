@@ -149,16 +149,27 @@ class LiveCounters:
         return handle
 
     def start(self, messages: DataFrame, counters=COUNTERS, trigger: dict | None = None,
-              rocksdb: bool = False) -> list[StreamingQuery]:
+              rocksdb: bool = False, since=None) -> list[StreamingQuery]:
         """Start the chosen counters over a streaming DataFrame of topic messages.
 
         ``trigger`` defaults to 10-second micro-batches; pass
         ``{"availableNow": True}`` to consume what is there and stop.
+
+        ``since`` ties the per-user counters to a batch baseline: they count
+        only messages taken by the broker after that wall-clock time, because
+        the baseline (facts up to the same time, posted rows being stamped
+        with their broker time) already holds the earlier ones.  Start a new
+        baseline's per-user counters under a new root; the global counters
+        never have a baseline and keep running.
         """
         trigger = trigger or {"processingTime": f"{TRIGGER_SECONDS} seconds"}
         if rocksdb:
             self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
         acc = accepted_messages(messages)
+        per_user = acc
+        if since is not None:
+            from reelsight.functions import ntz_literal
+            per_user = acc.filter(F.col("broker_time") > ntz_literal(since))
         started = []
 
         def versioned(name):
@@ -172,11 +183,11 @@ class LiveCounters:
             return handle
 
         if "user_categories" in counters:
-            agg = acc.groupBy("user_id", "video_category").agg(F.count(F.lit(1)).alias("cnt"))
+            agg = per_user.groupBy("user_id", "video_category").agg(F.count(F.lit(1)).alias("cnt"))
             started.append(self._start("user_categories", agg, "update", versioned("user_categories"),
                                        trigger))
         if "user_stats" in counters:
-            agg = acc.groupBy("user_id").agg(
+            agg = per_user.groupBy("user_id").agg(
                 F.count(F.lit(1)).alias("total_watch"),
                 F.count_if(F.col("like_type") == 1).alias("total_like"),
                 F.sum("viewing_time").alias("total_view_time"))
@@ -191,9 +202,9 @@ class LiveCounters:
             started.append(self._start("recent", acc, "append", self._recent_handler(), trigger))
         return started
 
-    def run_until_caught_up(self, messages: DataFrame, counters=COUNTERS) -> None:
+    def run_until_caught_up(self, messages: DataFrame, counters=COUNTERS, since=None) -> None:
         """Consume every available message, then stop (catch-up and tests)."""
-        for query in self.start(messages, counters, trigger={"availableNow": True}):
+        for query in self.start(messages, counters, trigger={"availableNow": True}, since=since):
             query.awaitTermination()
 
     # Reading -----------------------------------------------------------------

@@ -160,3 +160,19 @@ def test_action_feed_cuts_globally_before_filtering_users(spark):
     assert not [r for r in feed if r["feed_user"] == 1]
     assert len([r for r in feed if r["feed_user"] is None]) == 20
     assert len([r for r in feed if r["feed_user"] == 2]) == 20
+
+
+def test_rebased_per_user_counters_do_not_count_baseline_events_twice(spark, topic):
+    messages, root = topic
+    folder = _topic_folder(spark, messages, 2, root)
+    times = sorted(r[0] for r in messages.select("broker_time").collect())
+    cutoff = times[len(times) // 2]
+    # The new baseline holds every accepted message up to the cutoff.
+    before = _batch_stats(messages.filter(F.col("broker_time") <= cutoff)).select(
+        "user_id", F.col("total_watch").alias("total_watch_count"))
+    live = counters.LiveCounters(spark, f"{root}/rebased")
+    live.run_until_caught_up(ingest.read_topic_stream(spark, folder), ["user_stats", "total"], since=cutoff)
+    merged = counters.with_stats_baseline(live.live_user_stats(), before).select("user_id", "total_watch")
+    everything = _batch_stats(messages).select("user_id", "total_watch")
+    assert sorted(merged.collect()) == sorted(everything.collect())
+    assert live.total().first()[0] == ingest.accepted_messages(messages).count()
