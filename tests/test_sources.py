@@ -122,3 +122,21 @@ def test_raw_file_scan_declares_its_schema(spark):
     inferred = read_raw_file(spark, path, infer=True)
     assert inferred.dtypes == got.dtypes
     assert sorted(inferred.collect()) == sorted(got.collect())
+
+
+def test_full_load_and_backfill_give_the_same_tables_when_rerun(spark, sf0001):
+    from reelsight.plans.serving import ServingDatabase
+    from reelsight.sources.warehouse import RAW_COLUMNS
+    wh = Warehouse.open(spark, new_workspace(spark, "wh-rerun"))
+    db = ServingDatabase.open(spark, new_workspace(spark, "db-rerun"))
+    raw = tables.watch_log(spark, sf0001).select(*RAW_COLUMNS)
+    first = jobs.warehouse_init(wh, raw, db.behavior, f"{wh.root}/export").collect()
+    again = jobs.warehouse_init(wh, raw, db.behavior, f"{wh.root}/export").collect()
+    assert sorted(first, key=str) == sorted(again, key=str) and len(first) > 0
+    b = tables.behavior_log(spark, sf0001)
+    wh2 = Warehouse.open(spark, new_workspace(spark, "wh-backfill"))
+    once = jobs.warehouse_backfill(wh2, b).collect()
+    twice = jobs.warehouse_backfill(wh2, b).collect()
+    assert sorted(once, key=str) == sorted(twice, key=str)
+    days = {r["dt"] for r in once}
+    assert all(r["behavior_time"].strftime("%Y-%m-%d") == r["dt"] for r in once) and len(days) > 1
