@@ -434,3 +434,9 @@ def user_interests(spark: SparkSession, folder: str) -> DataFrame:
 
 def interest_weights(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.interest_weights(user_interests(spark, folder), 20)
+
+
+def user_live_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per viewer: batch mean viewing time, like rate and level, with live totals."""
+    from reelsight.streaming.counters import live_profile
+    return live_profile(user_profile(spark, folder), stream_user_stats(spark, folder))

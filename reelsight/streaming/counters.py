@@ -393,3 +393,31 @@ t AS (SELECT *, max(CASE WHEN rank = 1 THEN count END) OVER (PARTITION BY user_i
       FROM i WHERE rank <= 20)
 SELECT user_id, rank, name, count,
        CASE WHEN top > 1 THEN greatest(0.2, ln(count) / ln(top)) ELSE 0.5 END AS weight FROM t"""
+
+
+def live_profile(profiles: DataFrame, live_stats: DataFrame) -> DataFrame:
+    """The per-viewer stats a service reads: batch rates and level with live totals.
+
+    ``profiles``: user_profile rows (the batch baseline); ``live_stats``: the
+    live per-user totals with that baseline already added.  Rates and levels
+    stay as of the last batch; event, like and viewing-time totals are live.
+    Both inputs are keyed by user, so the outer join shares one partitioning.
+    """
+    prof = profiles.select("user_id", "avg_viewing_time", "like_rate", "active_level")
+    return prof.join(live_stats, "user_id", "full_outer").select(
+        "user_id", "avg_viewing_time", "like_rate", "active_level",
+        F.coalesce("total_watch", F.lit(0)).cast("bigint").alias("total_watch"),
+        F.coalesce("total_like", F.lit(0)).cast("bigint").alias("total_like"),
+        F.coalesce("total_view_time", F.lit(0.0)).alias("total_view_time"))
+
+
+def _profile_sql() -> str:
+    from reelsight.operators.metrics import USER_PROFILE_SQL
+    return USER_PROFILE_SQL
+
+
+USER_LIVE_PROFILE_SQL = f"""WITH p AS ({_profile_sql()}), s AS ({STREAM_USER_STATS_SQL})
+SELECT coalesce(p.user_id, s.user_id) AS user_id, p.avg_viewing_time, p.like_rate, p.active_level,
+       coalesce(s.total_watch, 0) AS total_watch, coalesce(s.total_like, 0) AS total_like,
+       coalesce(s.total_view_time, 0.0) AS total_view_time
+FROM p FULL OUTER JOIN s ON p.user_id = s.user_id"""
