@@ -440,3 +440,18 @@ def user_live_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per viewer: batch mean viewing time, like rate and level, with live totals."""
     from reelsight.streaming.counters import live_profile
     return live_profile(user_profile(spark, folder), stream_user_stats(spark, folder))
+
+
+def model_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every viewer's feed built from freshly trained lists (the real serving path).
+
+    Retrains on the whole fact table, publishes the top-50 lists, and turns
+    them into category-diverse feeds against the catalogue, with the hot
+    videos for viewers the model does not cover.
+    """
+    from pyspark.sql import functions as F
+    from reelsight.plans.model_refresh import rerun
+    lists = rerun(_serving(spark, "model_feed"), tables.behavior_log(spark, folder), _now())
+    users = (tables.viewer_accounts(spark, folder).select(F.col("id").alias("user_id"))
+             .unionByName(tables.behavior_log(spark, folder).select("user_id")))
+    return recommend.personalized_feed(users, lists, tables.video_catalog(spark, folder), 20)

@@ -175,3 +175,25 @@ def test_no_unlisted_video_outscores_the_last_listed(trained):
         for v, f in vids.items():
             if v not in listed:
                 assert sum(a * b for a, b in zip(users[u], f)) <= worst + 1e-4
+
+
+def test_model_feed_laws(spark, data_root):
+    from reelsight import entrypoints
+    folder = f"{data_root}/sf0.01"
+    feed = entrypoints.model_feed(spark, folder)
+    rows = feed.collect()
+    per_user = {}
+    for r in rows:
+        per_user.setdefault(r["user_id"], []).append(r)
+    catalog = {r["id"] for r in tables.video_catalog(spark, folder).select("id").collect()}
+    users = {r[0] for r in tables.viewer_accounts(spark, folder).select("id").collect()} | {
+        r[0] for r in tables.behavior_log(spark, folder).select("user_id").distinct().collect()}
+    assert set(per_user) <= users
+    for u, items in per_user.items():
+        ranks = sorted(r["rank"] for r in items)
+        assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 20
+        assert len({r["source"] for r in items}) == 1
+        assert all(r["id"] in catalog for r in items)
+        if items[0]["source"] == "hot":
+            assert len(items) == min(20, len(catalog))
+    assert {r["source"] for r in rows} == {"model", "hot"}
