@@ -15,11 +15,11 @@ keys it updated into ``<table>/batch_id=<id>/`` with overwrite, so a batch
 that is replayed after a failure rewrites the same folder with the same rows.
 Readers take, per key, the value of the highest batch id.  Every
 ``compact_every`` batches the per-key state is also written as a snapshot
-(``upto=<batch id>``), and readers start from the newest snapshot, pruning
-the batch folders it covers, so reads do not grow with the stream's age.
-The recent-actions
+(``upto=<batch id>``) that closes a generation of batch folders; readers
+start from the newest snapshot and read only the generations after it, so
+reads do not grow with the stream's age.  The recent-actions
 table is a full 50-row snapshot per batch, built from the snapshot of the
-latest *earlier* batch id, so a replay never duplicates rows.
+previous batch id, so a replay never duplicates rows.
 
 Live values start from zero; batch baselines (cleaned per-user category
 counts and profile event counts) are added when reading.
@@ -29,7 +29,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,6 +57,25 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _file_system(spark, path)
+    return fs.exists(jpath)
+
+
+def _numbered_children(spark: SparkSession, path: str, key: str) -> list[int]:
+    """Sorted ``n`` of the ``<key>=<n>`` folders directly under ``path`` (one listing)."""
+    fs, jpath = _file_system(spark, path)
+    if not fs.exists(jpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{key}="))
+
+
 def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the values of the highest ``batch_id``."""
     best = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
@@ -66,7 +84,15 @@ def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataF
 
 @dataclass
 class LiveCounters:
-    """The five counters of one topic, with state and tables under ``root``."""
+    """The five counters of one topic, with state and tables under ``root``.
+
+    Batch folders are grouped in generations of ``compact_every`` batches
+    (``<table>/gen=<g>/batch_id=<id>``), and a snapshot ``upto=<g + k>``
+    closes each generation.  Readers list only snapshot and generation
+    names and then read explicit folders, so a read touches at most one
+    snapshot and the batches since it, however long the stream has run.
+    Keep ``compact_every`` fixed for a given root.
+    """
 
     spark: SparkSession
     root: str
@@ -78,28 +104,40 @@ class LiveCounters:
     def compacted(self, name: str) -> str:
         return f"{self.root}/compacted/{name}"
 
+    def checkpoint(self, name: str) -> str:
+        return f"{self.root}/checkpoints/{name}"
+
+    def generation(self, batch_id: int) -> int:
+        """Generation of a batch: batches g+1 .. g+k (and batch 0) share folder ``gen=g``."""
+        return max(0, (batch_id - 1) // self.compact_every * self.compact_every)
+
+    def _batch_path(self, name: str, batch_id: int) -> str:
+        return f"{self.table(name)}/gen={self.generation(batch_id)}/batch_id={batch_id}"
+
+    def _read_generations(self, name: str, schema: str, first: int) -> DataFrame | None:
+        gens = [g for g in _numbered_children(self.spark, self.table(name), "gen") if g >= first]
+        if not gens:
+            return None
+        paths = [f"{self.table(name)}/gen={g}" for g in gens]
+        return (self.spark.read.schema(f"{schema}, gen bigint, batch_id bigint")
+                .option("basePath", self.table(name)).parquet(*paths).drop("gen"))
+
     def _versions(self, name: str, below: int | None = None) -> DataFrame | None:
-        """Latest compacted snapshot (if any) plus the batch folders after it.
+        """Latest snapshot (if any) plus the batches after it, as (keys, values, batch_id).
 
-        Snapshots are written as ``upto=<batch id>``; the batch folders at or
-        below that id are pruned by the partition filter instead of read.
         ``below`` restricts to snapshots strictly before that batch id.
         """
         keys, values, schema = VERSIONED[name]
-        try:
-            batches = self.spark.read.schema(f"{schema}, batch_id bigint").parquet(self.table(name))
-        except AnalysisException:
-            return None
-        try:
-            snaps = self.spark.read.schema(f"{schema}, upto bigint").parquet(self.compacted(name))
-            if below is not None:
-                snaps = snaps.filter(F.col("upto") < below)
-            last = snaps.agg(F.max("upto")).first()[0]
-        except AnalysisException:
-            last = None
+        snaps = [u for u in _numbered_children(self.spark, self.compacted(name), "upto")
+                 if below is None or u < below]
+        last = snaps[-1] if snaps else None
+        batches = self._read_generations(name, schema, last or 0)
         if last is None:
             return batches
-        base = snaps.filter(F.col("upto") == last).withColumnRenamed("upto", "batch_id")
+        base = (self.spark.read.schema(schema).parquet(f"{self.compacted(name)}/upto={last}")
+                .withColumn("batch_id", F.lit(last).cast("bigint")))
+        if batches is None:
+            return base
         return batches.filter(F.col("batch_id") > last).unionByName(base)
 
     def compact(self, name: str, upto: int) -> None:
@@ -117,8 +155,9 @@ class LiveCounters:
             return self.spark.createDataFrame([], schema)
         return latest_per_key(rows, keys, values)
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/checkpoints/{name}"
+    def _newest_generation(self, name: str, schema: str) -> DataFrame | None:
+        gens = _numbered_children(self.spark, self.table(name), "gen")
+        return self._read_generations(name, schema, gens[-1]) if gens else None
 
     # Writing -----------------------------------------------------------------
 
@@ -128,23 +167,20 @@ class LiveCounters:
         return writer.trigger(**trigger).start()
 
     def _recent_handler(self):
-        path = self.table("recent")
         spark = self.spark
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             fresh = batch.select(*ARRIVAL_ORDER, "user_id", F.col("video_category").alias("category"),
                                  F.when(F.col("like_type") == 1, F.lit("like")).otherwise(F.lit("view"))
                                  .alias("action"), F.localtimestamp().alias("time"))
-            try:
-                earlier = (spark.read.parquet(path).filter(F.col("batch_id") < batch_id))
-                last = earlier.agg(F.max("batch_id")).first()[0]
-            except AnalysisException:
-                last = None
-            if last is not None:
-                prev = spark.read.parquet(f"{path}/batch_id={last}").select(*fresh.columns)
-                fresh = prev.unionByName(fresh)
+            # Every executed batch writes its snapshot, so the one before this
+            # batch sits at a known path; a replay reads the same one again.
+            previous = self._batch_path("recent", batch_id - 1) if batch_id > 0 else None
+            if previous and _exists(spark, previous):
+                fresh = spark.read.schema(fresh.schema).parquet(previous).unionByName(fresh)
             order = [F.col(c).desc() for c in ARRIVAL_ORDER]
-            _write_batch(fresh.orderBy(*order).limit(RECENT_SIZE), path, batch_id)
+            _write_batch(fresh.orderBy(*order).limit(RECENT_SIZE),
+                         f"{self.table('recent')}/gen={self.generation(batch_id)}", batch_id)
 
         return handle
 
@@ -173,10 +209,8 @@ class LiveCounters:
         started = []
 
         def versioned(name):
-            path = self.table(name)
-
             def handle(df: DataFrame, batch_id: int) -> None:
-                _write_batch(df, path, batch_id)
+                _write_batch(df, f"{self.table(name)}/gen={self.generation(batch_id)}", batch_id)
                 if name in VERSIONED and batch_id > 0 and batch_id % self.compact_every == 0:
                     self.compact(name, batch_id)
 
@@ -209,13 +243,6 @@ class LiveCounters:
 
     # Reading -----------------------------------------------------------------
 
-    def _exists(self, name: str) -> bool:
-        try:
-            self.spark.read.parquet(self.table(name)).limit(1).count()
-            return True
-        except AnalysisException:
-            return False
-
     def live_user_categories(self) -> DataFrame:
         return self.latest("user_categories")
 
@@ -227,22 +254,24 @@ class LiveCounters:
 
     def total(self) -> DataFrame:
         """One row: accepted messages so far (0 before any)."""
-        if self._exists("total"):
-            df = self.spark.read.schema("total_behaviors bigint, batch_id bigint").parquet(
-                self.table("total"))
-            latest = df.agg(F.max_by("total_behaviors", "batch_id").alias("t"))
-        else:
-            latest = self.spark.range(1).select(F.lit(None).cast("bigint").alias("t"))
+        rows = self._newest_generation("total", "total_behaviors bigint")
+        if rows is None:
+            rows = self.spark.createDataFrame([], "total_behaviors bigint, batch_id bigint")
+        latest = rows.agg(F.max_by("total_behaviors", "batch_id").alias("t"))
         return latest.select(F.coalesce("t", F.lit(0)).cast("bigint").alias("total_behaviors"))
 
     def recent(self) -> DataFrame:
         """The last 50 accepted messages, rank 1 the newest."""
         cols = "rank int, user_id bigint, category string, action string, time timestamp_ntz"
-        if not self._exists("recent"):
+        schema = ", ".join(f"{c} {t}" for c, t in (
+            ("broker_time", "timestamp_ntz"), ("topic_partition", "int"), ("topic_offset", "bigint"),
+            ("user_id", "bigint"), ("category", "string"), ("action", "string"),
+            ("time", "timestamp_ntz")))
+        rows = self._newest_generation("recent", schema)
+        if rows is None:
             return self.spark.createDataFrame([], cols)
-        df = self.spark.read.parquet(self.table("recent"))
-        newest = df.agg(F.max("batch_id").alias("_b"))
-        snap = df.join(F.broadcast(newest), F.col("batch_id") == F.col("_b"))
+        newest = rows.agg(F.max("batch_id").alias("_b"))
+        snap = rows.join(F.broadcast(newest), F.col("batch_id") == F.col("_b"))
         # At most 50 rows: the unpartitioned window is bounded by the snapshot size.
         order = [F.col(c).desc() for c in ARRIVAL_ORDER]
         ranked = snap.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
