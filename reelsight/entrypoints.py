@@ -68,121 +68,162 @@ def hot_videos_by_views(spark: SparkSession, folder: str) -> DataFrame:
 # Profiles and dashboards ---------------------------------------------------
 
 def user_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per viewer over refresh-cleaned facts: mean viewing time, events, like rate (null flags
+    in the denominator) and activity level 1-5.
+    """
     return metrics.user_profile(_clean_refresh(spark, folder))
 
 
 def user_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh-cleaned events per viewer and category; the batch baseline of the live interest
+    counters.
+    """
     return metrics.user_category_counts(_clean_refresh(spark, folder))
 
 
 def global_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts: catalogue rows, accounts, fact rows, and distinct non-null catalogue
+    categories.
+    """
     return metrics.global_summary(tables.video_catalog(spark, folder),
                                   tables.viewer_accounts(spark, folder),
                                   tables.behavior_log(spark, folder))
 
 
 def category_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalogue videos (not events) per category, ranked largest first."""
     return metrics.category_distribution(tables.video_catalog(spark, folder))
 
 
 def activity_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Profiled viewers per activity level, highest level first."""
     return metrics.activity_distribution(user_profile(spark, folder))
 
 
 def behavior_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category of the uncleaned fact table: mean viewing time, like and relay rates,
+    events; busiest first.
+    """
     return metrics.behavior_stats(tables.behavior_log(spark, folder))
 
 
 def hourly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per hour of day over all dates; null times form a null-hour group."""
     return metrics.hourly_trend(tables.behavior_log(spark, folder))
 
 
 def user_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per viewer (accounts and fact-table viewers): events, distinct categories, viewing time
+    in seconds and minutes, likes.
+    """
     return metrics.user_summary(tables.behavior_log(spark, folder),
                                 tables.viewer_accounts(spark, folder))
 
 
 def user_category_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each viewer's events per category on the uncleaned facts, ranked largest first."""
     return metrics.user_category_distribution(tables.behavior_log(spark, folder))
 
 
 def user_behavior_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each viewer's per-category means of viewing time and flags, with event counts, ranked
+    busiest first.
+    """
     return metrics.user_behavior_stats(tables.behavior_log(spark, folder))
 
 
 def user_hourly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each viewer's events per hour of day; null times form a null-hour group."""
     return metrics.user_hourly_trend(tables.behavior_log(spark, folder))
 
 
 def user_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per viewer bundling summary numbers, ranked category counts and a 24-hour profile."""
     return metrics.user_dashboard(tables.behavior_log(spark, folder))
 
 
 # Rankings and reports ----------------------------------------------------
 
 def hot_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 catalogue rows with the highest stored view counter."""
     return ranking.hot_videos(tables.video_catalog(spark, folder), 20)
 
 
 def category_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 20 catalogue videos per category, lowest ids first."""
     return ranking.category_videos(tables.video_catalog(spark, folder), 20)
 
 
 def user_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each viewer's 100 latest behaviours, newest first."""
     return ranking.user_history(tables.behavior_log(spark, folder), 100)
 
 
 def hourly_dense(spark: SparkSession, folder: str) -> DataFrame:
+    """Events for each of the 24 hours, gaps filled with zero."""
     return ranking.hourly_dense(tables.behavior_log(spark, folder))
 
 
 def user_hourly_dense(spark: SparkSession, folder: str) -> DataFrame:
+    """24 hourly counts for every viewer in the fact table, gaps filled with zero."""
     return ranking.user_hourly_dense(tables.behavior_log(spark, folder))
 
 
 def distribution_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of the catalogue, in percent."""
     dist = category_distribution(spark, folder).select("name", "value")
     return ranking.with_share(dist, "value")
 
 
 def activity_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each activity level's share of profiled viewers, in percent."""
     return ranking.with_share(activity_distribution(spark, folder), "count")
 
 
 def user_category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's share of a viewer's events, in percent."""
     dist = user_category_distribution(spark, folder).select("user_id", "name", "value")
     return ranking.with_share(dist, "value", ["user_id"])
 
 
 def engagement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Categories by mean viewing time ascending, in minutes, with like and relay percentages
+    to one decimal.
+    """
     return ranking.engagement_report(behavior_stats(spark, folder))
 
 
 def user_engagement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The engagement report within each viewer."""
     return ranking.engagement_report(user_behavior_stats(spark, folder), ["user_id"])
 
 
 # Approximate dashboards ----------------------------------------------------
 
 def approx_category_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct viewers (HyperLogLog++) and exact events per category."""
     return sketches.approx_category_reach(tables.behavior_log(spark, folder))
 
 
 def approx_view_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of viewing time per category."""
     return sketches.approx_view_time_quantiles(tables.behavior_log(spark, folder))
 
 
 def approx_hot_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 most-watched videos by event count, from map-side combined counts."""
     return sketches.approx_hot_videos(tables.behavior_log(spark, folder))
 
 
 # Model ---------------------------------------------------------------------
 
 def dense_id_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Dense 0..n-1 integer indexes for the viewers and videos of the refresh-cleaned facts."""
     return recommend.id_indexes(_clean_refresh(spark, folder))
 
 
 def interaction_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Explicit rating per refresh-cleaned (viewer, video) pair for the factor model."""
     return recommend.interaction_ratings(_clean_refresh(spark, folder))
 
 
@@ -191,14 +232,17 @@ def _trained(spark: SparkSession, folder: str) -> recommend.TrainedModel:
 
 
 def als_train(spark: SparkSession, folder: str) -> DataFrame:
+    """Viewer and video factors of the ALS model trained on all ratings (rank 10, 10 iterations)."""
     return recommend.model_factors(_trained(spark, folder))
 
 
 def als_top_n(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best-scoring videos for every trained viewer, with scores."""
     return recommend.als_top_n(_trained(spark, folder), recommend.TOP_N)
 
 
 def als_training_error(spark: SparkSession, folder: str) -> DataFrame:
+    """Training RMSE of the model against the predict-the-mean baseline."""
     return recommend.training_error(_trained(spark, folder))
 
 
@@ -384,36 +428,43 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_user_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned per-viewer category counts plus every accepted live message."""
     from reelsight.streaming.counters import with_category_baseline
     live = _counters(spark, folder, ["user_categories"]).live_user_categories()
     return with_category_baseline(live, user_category_counts(spark, folder))
 
 
 def stream_user_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per viewer: baseline events plus live events, and live likes and viewing time."""
     from reelsight.streaming.counters import with_stats_baseline
     live = _counters(spark, folder, ["user_stats"]).live_user_stats()
     return with_stats_baseline(live, user_profile(spark, folder))
 
 
 def stream_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted live messages over the whole topic."""
     return _counters(spark, folder, ["total"]).total()
 
 
 def stream_top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The five categories with the most accepted live messages."""
     from reelsight.streaming.counters import top_categories
     return top_categories(_counters(spark, folder, ["categories"]).live_categories())
 
 
 def stream_recent_actions(spark: SparkSession, folder: str) -> DataFrame:
+    """The last 50 accepted live messages, newest first, labelled like or view."""
     return _counters(spark, folder, ["recent"]).recent()
 
 
 def action_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 newest live actions overall and per viewer, cut from the last 50."""
     from reelsight.streaming.counters import action_feed as feed
     return feed(_counters(spark, folder, ["recent"]).recent())
 
 
 def realtime_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """One row with the live total, the top five categories and the last 50 actions."""
     from reelsight.streaming.counters import realtime_snapshot as snapshot
     from reelsight.streaming.counters import top_categories
     live = _counters(spark, folder, ["total", "categories", "recent"])
@@ -428,11 +479,13 @@ def live_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_interests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each viewer's interests: live category counts when present, else historical ones."""
     return ranking.user_interests(stream_user_categories(spark, folder),
                                   user_category_distribution(spark, folder))
 
 
 def interest_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Each viewer's top 20 interests weighted on a log scale relative to the top one."""
     return ranking.interest_weights(user_interests(spark, folder), 20)
 
 
