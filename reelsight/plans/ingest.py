@@ -13,13 +13,20 @@ from reelsight.streaming.ingest import posted_behaviors, publish_events
 def append_posts(messages: DataFrame, fact: RelationalTable, now=None) -> DataFrame:
     """Append accepted posted bodies to ``fact``; returns the appended rows read back.
 
-    New rows get ids above the table's current maximum (unique, increasing
-    within the batch) and the ingestion time as behaviour time.  No dedup:
-    a body posted twice is stored twice.  Existing rows are untouched.
+    New rows get ids above the table's current maximum and the ingestion
+    time as behaviour time.  A database assigns the ids itself (its key
+    column); a catalog table gets ``max + 1 + monotonically_increasing_id``,
+    unique and stable under task retries because the input partitioning is
+    fixed by the scan.  No dedup: a body posted twice is stored twice.
+    Existing rows are untouched.
     """
-    top = fact.read().agg(F.max("id")).first()[0] or 0
-    rows = (posted_behaviors(messages, now)
-            .select((F.lit(top) + 1 + F.monotonically_increasing_id()).alias("id"), *BEHAVIOR_FIELDS))
+    top = fact.max_value("id") or 0
+    posted = posted_behaviors(messages, now)
+    if fact.jdbc_url:
+        rows = posted.select(*BEHAVIOR_FIELDS)
+    else:
+        rows = posted.select((F.lit(top) + 1 + F.monotonically_increasing_id()).alias("id"),
+                             *BEHAVIOR_FIELDS)
     fact.append(rows)
     return fact.read().filter(F.col("id") > top)
 

@@ -88,6 +88,14 @@ class RelationalTable:
         cols = ", ".join(rows.columns)
         self._with_view(rows, f"INSERT INTO {self.name} ({cols}) SELECT {cols} FROM {{view}}")
 
+    def max_value(self, column: str) -> int | None:
+        """Largest value of ``column``; a database computes it itself."""
+        if self.jdbc_url:
+            query = f"(SELECT max({column}) AS m FROM {self.name}) AS top_value"
+            return self.spark.read.jdbc(self.jdbc_url, query, properties=self.jdbc_properties).first()[0]
+        # A catalog table answers from one narrow column scan.
+        return self.read().agg(F.max(column)).first()[0]
+
     def read_id_ranges(self, column: str, lower: int, upper: int, partitions: int) -> DataFrame:
         """The whole table read as ``partitions`` parallel ranges of ``column``."""
         if self.jdbc_url:
