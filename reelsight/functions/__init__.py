@@ -2,6 +2,7 @@
 
 from reelsight.functions.columns import (
     dense_hourly_counts,
+    format_clock,
     half_up,
     hour_counts_array,
     keep_greatest,
@@ -15,6 +16,7 @@ from reelsight.functions.payload import decode_payload
 __all__ = [
     "decode_payload",
     "dense_hourly_counts",
+    "format_clock",
     "half_up",
     "hour_counts_array",
     "keep_greatest",

@@ -104,3 +104,19 @@ def ntz_literal(value) -> Column:
     """
     text = value if isinstance(value, str) else value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.lit(text).cast("timestamp_ntz")
+
+
+def format_clock(ts, iso: bool = False, date_only: bool = False) -> Column:
+    """Wall-clock text of a TIMESTAMP_NTZ value, with no time-zone conversion.
+
+    'yyyy-MM-dd HH:mm:ss' (fraction dropped), 'yyyy-MM-ddTHH:mm:ss' with
+    ``iso``, or 'yyyy-MM-dd' with ``date_only``.  ``date_format`` would pass
+    the value through the session time zone and move times that fall in a
+    daylight-saving gap; the string cast of a zone-free value does not.
+    """
+    text = _col(ts).cast("timestamp_ntz").cast("string")
+    if date_only:
+        return F.substring(text, 1, 10)
+    if iso:
+        return F.concat(F.substring(text, 1, 10), F.lit("T"), F.substring(text, 12, 8))
+    return F.substring(text, 1, 19)

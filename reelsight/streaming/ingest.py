@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsight import schemas
-from reelsight.functions import decode_payload, ntz_literal
+from reelsight.functions import decode_payload, format_clock, ntz_literal
 
 ARRIVAL_ORDER = ["broker_time", "topic_partition", "topic_offset"]
 
@@ -96,7 +96,7 @@ def event_messages_json(behavior: DataFrame) -> DataFrame:
         F.col("user_id").alias("userId"), F.col("video_id").alias("videoId"),
         F.col("video_category").alias("videoCategory"), F.col("like_type").alias("likeType"),
         F.col("relay_type").alias("relayType"), F.col("viewing_time").alias("viewingTime"),
-        F.date_format("behavior_time", "yyyy-MM-dd'T'HH:mm:ss").alias("timestamp"))
+        format_clock("behavior_time", iso=True).alias("timestamp"))
     return behavior.select("id", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
 
 

@@ -140,3 +140,21 @@ def test_full_load_and_backfill_give_the_same_tables_when_rerun(spark, sf0001):
     assert sorted(once, key=str) == sorted(twice, key=str)
     days = {r["dt"] for r in once}
     assert all(r["behavior_time"].strftime("%Y-%m-%d") == r["dt"] for r in once) and len(days) > 1
+
+
+def test_times_in_a_daylight_saving_gap_keep_their_wall_clock(spark):
+    from reelsight.functions import format_clock
+    gap = dt.datetime(2024, 3, 10, 2, 30, 0)  # does not exist in America/Los_Angeles
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        rows = behavior(spark, [(1, 7, "a", 0, 0, 60.0, gap)])
+        got = rows.select(format_clock("behavior_time").alias("a"),
+                          format_clock("behavior_time", iso=True).alias("b"),
+                          format_clock("behavior_time", date_only=True).alias("c")).first()
+        assert tuple(got) == ("2024-03-10 02:30:00", "2024-03-10T02:30:00", "2024-03-10")
+        path = new_workspace(spark, "gap-export") + "/out"
+        text.delimited_export(rows.withColumn("dt", F.lit("d")), path)
+        assert text.read_export(spark, path).first()["behavior_time"] == gap
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
