@@ -208,6 +208,104 @@ def user_dashboard(behavior: DataFrame, user_id: int | None = None) -> DataFrame
         F.array(*[F.col(f"_h{h}") for h in range(24)]).cast("array<bigint>").alias("hourly"))
 
 
+# Shared pre-aggregation -----------------------------------------------------
+#
+# Refreshing many dashboards at once reads the fact table one time into
+# partial sums per (user, category, hour).  Every event-level dashboard is a
+# roll-up of that table, which is far smaller than the events, so the
+# dashboards cost one pass over the facts instead of one pass each.
+
+
+def engagement_base(behavior: DataFrame) -> DataFrame:
+    """Counts, sums and non-null counts per (user_id, video_category, hour)."""
+    return behavior.groupBy("user_id", "video_category",
+                            F.hour("behavior_time").cast("int").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("viewing_time").alias("vt_sum"), F.count("viewing_time").alias("vt_n"),
+        F.sum("like_type").alias("like_sum"), F.count("like_type").alias("like_n"),
+        F.sum("relay_type").alias("relay_sum"), F.count("relay_type").alias("relay_n"),
+        F.count_if(F.col("like_type") == 1).alias("likes_1"))
+
+
+def _mean(total: str, count: str) -> F.Column:
+    return F.when(F.sum(count) > 0, F.sum(total).cast("double") / F.sum(count))
+
+
+def _stats_from_base(base: DataFrame, keys) -> DataFrame:
+    return base.groupBy(*keys).agg(
+        _mean("vt_sum", "vt_n").alias("avg_view_time"),
+        _mean("like_sum", "like_n").alias("like_rate"),
+        _mean("relay_sum", "relay_n").alias("relay_rate"),
+        F.sum("n").alias("behavior_count"))
+
+
+def behavior_stats_from_base(base: DataFrame) -> DataFrame:
+    """``behavior_stats`` rolled up from ``engagement_base``."""
+    agg = _stats_from_base(base.withColumnRenamed("video_category", "category"), ["category"])
+    out = _rank_by_count(agg, [], "behavior_count", "category")
+    return out.select("rank", "category", "avg_view_time", "like_rate", "relay_rate",
+                      "behavior_count")
+
+
+def user_behavior_stats_from_base(base: DataFrame) -> DataFrame:
+    """``user_behavior_stats`` rolled up from ``engagement_base``."""
+    agg = _stats_from_base(base.withColumnRenamed("video_category", "category"), ["user_id", "category"])
+    out = _rank_by_count(agg, ["user_id"], "behavior_count", "category")
+    return out.select("user_id", "rank", "category", "avg_view_time", "like_rate", "relay_rate",
+                      "behavior_count")
+
+
+def hourly_trend_from_base(base: DataFrame) -> DataFrame:
+    """``hourly_trend`` rolled up from ``engagement_base``."""
+    return base.groupBy("hour").agg(F.sum("n").alias("count")).orderBy(F.col("hour").asc_nulls_last())
+
+
+def user_hourly_trend_from_base(base: DataFrame) -> DataFrame:
+    """``user_hourly_trend`` rolled up from ``engagement_base``."""
+    return base.groupBy("user_id", "hour").agg(F.sum("n").alias("count"))
+
+
+def user_category_distribution_from_base(base: DataFrame) -> DataFrame:
+    """``user_category_distribution`` rolled up from ``engagement_base``."""
+    agg = (base.groupBy("user_id", F.col("video_category").alias("name"))
+           .agg(F.sum("n").alias("value")))
+    return _rank_by_count(agg, ["user_id"], "value", "name").select("user_id", "rank", "name", "value")
+
+
+def user_summary_from_base(base: DataFrame, users: DataFrame | None = None) -> DataFrame:
+    """``user_summary`` rolled up from ``engagement_base``."""
+    totals = base.groupBy("user_id").agg(
+        F.sum("n").alias("total_behaviors"),
+        F.count_distinct("video_category").alias("total_categories"),
+        F.coalesce(F.sum("vt_sum"), F.lit(0.0)).alias("total_view_time"),
+        F.sum("likes_1").alias("total_likes"))
+    if users is not None:
+        ids = users.select(F.col("id").alias("user_id")).distinct()
+        totals = ids.join(totals, "user_id", "full_outer")
+    return totals.select(
+        "user_id",
+        F.coalesce("total_behaviors", F.lit(0)).cast("long").alias("total_behaviors"),
+        F.coalesce("total_categories", F.lit(0)).cast("long").alias("total_categories"),
+        F.coalesce("total_view_time", F.lit(0.0)).alias("total_view_time"),
+        (F.coalesce("total_view_time", F.lit(0.0)) / 60.0).alias("total_view_minutes"),
+        F.coalesce("total_likes", F.lit(0)).cast("long").alias("total_likes"))
+
+
+def global_summary_from_base(videos: DataFrame, users: DataFrame, base: DataFrame) -> DataFrame:
+    """``global_summary`` with the fact-table row count taken from ``engagement_base``."""
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    none = F.lit(None).cast("string")
+    rows = (videos.select(one.alias("v"), zero.alias("u"), zero.alias("b"), F.col("category").alias("c"))
+            .unionByName(users.select(zero.alias("v"), one.alias("u"), zero.alias("b"), none.alias("c")))
+            .unionByName(base.select(zero.alias("v"), zero.alias("u"), F.col("n").alias("b"),
+                                     none.alias("c"))))
+    return rows.agg(
+        F.coalesce(F.sum("v"), zero).cast("long").alias("total_videos"),
+        F.coalesce(F.sum("u"), zero).cast("long").alias("total_users"),
+        F.coalesce(F.sum("b"), zero).cast("long").alias("total_behaviors"),
+        F.count_distinct("c").alias("total_categories"))
+
+
 # Reference SQL (DuckDB, over views named like the tables).
 CLEAN_PAIRS_CTE = """clean AS (
   SELECT user_id, video_id, video_category, like_type, relay_type, viewing_time, behavior_time

@@ -2,7 +2,9 @@
 
 Each dashboard result is written as a table with the time it was written.
 A refresh keeps any table younger than the time-to-live and recomputes the
-rest from one shared, persisted read of the fact table.  A small log of
+rest from one shared, persisted read of the fact table: the event-level
+dashboards are roll-ups of one pre-aggregate per (user, category, hour),
+and profiles come from the cleaned rows.  A small log of
 (name, rows, refreshed_at) records every write; the newest entry per name
 describes the table.
 """
@@ -30,20 +32,28 @@ TABLES = ["global_summary", "category_distribution", "activity_distribution", "b
 
 
 def dashboard_builders(behavior: DataFrame, videos: DataFrame, users: DataFrame,
-                       lists: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The ten dashboard results over the given inputs, computed lazily."""
+                       lists: DataFrame, base: DataFrame | None = None
+                       ) -> dict[str, Callable[[], DataFrame]]:
+    """The ten dashboard results over the given inputs, computed lazily.
+
+    With ``base`` (``metrics.engagement_base`` of ``behavior``) the
+    event-level dashboards are roll-ups of it instead of passes over the
+    events; profiles always come from the cleaned events.
+    """
+    if base is None:
+        base = metrics.engagement_base(behavior)
     return {
-        "global_summary": lambda: metrics.global_summary(videos, users, behavior),
+        "global_summary": lambda: metrics.global_summary_from_base(videos, users, base),
         "category_distribution": lambda: metrics.category_distribution(videos),
         "activity_distribution": lambda: metrics.activity_distribution(
             metrics.user_profile(cleaning.clean_pairs(behavior))),
-        "behavior_stats": lambda: metrics.behavior_stats(behavior),
-        "hourly_trend": lambda: metrics.hourly_trend(behavior),
+        "behavior_stats": lambda: metrics.behavior_stats_from_base(base),
+        "hourly_trend": lambda: metrics.hourly_trend_from_base(base),
         "recommend_coverage": lambda: metrics.recommend_coverage(users, lists),
-        "user_summary": lambda: metrics.user_summary(behavior, users),
-        "user_category_distribution": lambda: metrics.user_category_distribution(behavior),
-        "user_behavior_stats": lambda: metrics.user_behavior_stats(behavior),
-        "user_hourly_trend": lambda: metrics.user_hourly_trend(behavior),
+        "user_summary": lambda: metrics.user_summary_from_base(base, users),
+        "user_category_distribution": lambda: metrics.user_category_distribution_from_base(base),
+        "user_behavior_stats": lambda: metrics.user_behavior_stats_from_base(base),
+        "user_hourly_trend": lambda: metrics.user_hourly_trend_from_base(base),
     }
 
 
@@ -72,9 +82,11 @@ def dashboard_refresh(behavior: DataFrame, videos: DataFrame, users: DataFrame,
     stale = [name for name in TABLES
              if name not in current or (now - current[name]).total_seconds() >= ttl_seconds]
     if stale:
-        # Only the seven behaviour fields are cached (ids and audit times are not read).
+        # The one shared read: the seven behaviour fields (ids and audit times
+        # are not read), cached for the cleaning pass and the pre-aggregation.
         shared = behavior.select(*BEHAVIOR_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
-        builders = dashboard_builders(shared, videos, users, lists)
+        base = metrics.engagement_base(shared).persist(StorageLevel.MEMORY_AND_DISK)
+        builders = dashboard_builders(shared, videos, users, lists, base)
 
         def write(name: str) -> tuple[str, int]:
             path = f"{target}/{name}"
@@ -85,6 +97,7 @@ def dashboard_refresh(behavior: DataFrame, videos: DataFrame, users: DataFrame,
         # them together lets the scheduler keep every executor busy.
         with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(stale))) as pool:
             written = list(pool.map(write, stale))
+        base.unpersist()
         shared.unpersist()
         entries = spark.createDataFrame(written, "name string, rows bigint").withColumn(
             "refreshed_at", ntz_literal(now))

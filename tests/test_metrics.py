@@ -81,3 +81,25 @@ def test_single_user_views_match_the_all_user_results(spark, sf001):
     assert [tuple(r) for r in missing] == [(-5, 0, 0, 0.0, 0.0, 0)]
     plan = metrics.user_hourly_trend(b, user_id=uid)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(user_id" in plan
+
+
+def test_rollups_of_the_shared_preaggregate_equal_the_direct_results(spark, odd):
+    from reelsight import tables
+    from oracle import normalized, _close
+    b = tables.behavior_log(spark, odd)
+    u = tables.viewer_accounts(spark, odd)
+    v = tables.video_catalog(spark, odd)
+    base = metrics.engagement_base(b)
+    pairs = [
+        (metrics.behavior_stats(b), metrics.behavior_stats_from_base(base)),
+        (metrics.user_behavior_stats(b), metrics.user_behavior_stats_from_base(base)),
+        (metrics.hourly_trend(b), metrics.hourly_trend_from_base(base)),
+        (metrics.user_hourly_trend(b), metrics.user_hourly_trend_from_base(base)),
+        (metrics.user_category_distribution(b), metrics.user_category_distribution_from_base(base)),
+        (metrics.user_summary(b, u), metrics.user_summary_from_base(base, u)),
+        (metrics.global_summary(v, u, b), metrics.global_summary_from_base(v, u, base)),
+    ]
+    for direct, rolled in pairs:
+        assert direct.columns == rolled.columns and direct.dtypes == rolled.dtypes
+        a, c = normalized(direct.collect()), normalized(rolled.collect())
+        assert len(a) == len(c) and all(_close(x, y) for x, y in zip(a, c))
