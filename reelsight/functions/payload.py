@@ -34,7 +34,12 @@ def decode_payload(payload) -> Column:
     Empty, non-JSON and cut-off payloads give a struct of nulls.
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    body = F.from_json(payload, schemas.PAYLOAD_TEXT, {"mode": "PERMISSIVE"})
+    # Only standard JSON: no single quotes, no NaN/Infinity tokens, and the
+    # whole (trimmed) payload must be one object, so trailing text rejects it.
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    whole_object = payload.rlike(r"^\s*\{[\s\S]*\}\s*$")
+    parsed = F.from_json(payload, schemas.PAYLOAD_TEXT, options)
+    body = F.when(whole_object, parsed)
     return F.struct(
         whole_number(body["userId"]).alias("user_id"),
         whole_number(body["videoId"]).alias("video_id"),
