@@ -31,17 +31,21 @@ def decimal_number(text: Column) -> Column:
 def decode_payload(payload) -> Column:
     """Struct of the body's fields, typed; fields are null when absent or bad.
 
-    Empty, non-JSON and cut-off payloads give a struct of nulls.
+    Empty, non-JSON and cut-off payloads give a null ``user_id`` (and so are
+    rejected by every reader).
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
     # Only standard JSON: no single quotes, no NaN/Infinity tokens, and the
     # whole (trimmed) payload must be one object, so trailing text rejects it.
+    # The object test guards the user id only: a message without a usable
+    # user is rejected whatever its other fields hold, and keeping the parse
+    # outside a conditional lets all fields share one evaluation of it.
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    whole_object = payload.rlike(r"^\s*\{[\s\S]*\}\s*$")
-    parsed = F.from_json(payload, schemas.PAYLOAD_TEXT, options)
-    body = F.when(whole_object, parsed)
+    trimmed = F.trim(payload, F.lit(" \t\n\r"))
+    whole_object = trimmed.startswith("{") & trimmed.endswith("}")
+    body = F.from_json(payload, schemas.PAYLOAD_TEXT, options)
     return F.struct(
-        whole_number(body["userId"]).alias("user_id"),
+        F.when(whole_object, whole_number(body["userId"])).alias("user_id"),
         whole_number(body["videoId"]).alias("video_id"),
         body["videoCategory"].alias("video_category"),
         whole_number(body["likeType"], "int").alias("like_type"),
