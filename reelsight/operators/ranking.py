@@ -69,6 +69,23 @@ def user_hourly_dense(behavior: DataFrame) -> DataFrame:
     return dense_hourly_counts(behavior, ["user_id"])
 
 
+def densify_hours(trend: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Expand an hour-of-day trend (``hour``, ``count`` per ``keys``) to hours 0-23.
+
+    Missing hours get 0 and the null-hour group is dropped; a key whose rows
+    are all in the null hour still gets 24 zeros.  Each key's (at most 25)
+    rows become one map, read at every hour of a 0-23 sequence, so no join
+    against an hours table is needed.
+    """
+    keys = keys or []
+    entries = F.filter(F.collect_list(F.struct("hour", "count")), lambda e: e["hour"].isNotNull())
+    per_key = trend.groupBy(*keys).agg(F.map_from_entries(entries).alias("_hours"))
+    counts = F.transform(F.sequence(F.lit(0), F.lit(23)),
+                         lambda h: F.coalesce(F.col("_hours")[h], F.lit(0)))
+    return per_key.select(*keys, F.posexplode(counts).alias("hour", "count")).select(
+        *keys, F.col("hour").cast("int"), F.col("count").cast("long"))
+
+
 def with_share(dist: DataFrame, value: str, keys: list[str] | None = None) -> DataFrame:
     """Add ``percent = 100 * value / total`` per ``keys`` (or overall).
 

@@ -63,3 +63,17 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     a = ranking.user_history(b, 100)
     c = ranking.user_history(b.repartition(17, "video_id"), 100)
     assert a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
+
+
+def test_densifying_a_trend_equals_the_dense_counts_from_events(spark, odd):
+    from reelsight import tables
+    from reelsight.operators import metrics
+    b = tables.behavior_log(spark, odd)
+    pairs = [(ranking.densify_hours(metrics.hourly_trend(b)), ranking.hourly_dense(b)),
+             (ranking.densify_hours(metrics.user_hourly_trend(b), ["user_id"]), ranking.user_hourly_dense(b))]
+    for got, want in pairs:
+        assert got.dtypes == want.dtypes
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    only_null = behavior(spark, [(1, 1, "f", 0, 0, 1.0, None)])
+    dense = ranking.densify_hours(metrics.user_hourly_trend(only_null), ["user_id"]).collect()
+    assert len(dense) == 24 and sum(r["count"] for r in dense) == 0
