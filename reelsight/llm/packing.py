@@ -11,10 +11,13 @@ shuffled and a task holds one block at a time, whatever the size of the input.
 from __future__ import annotations
 
 import heapq
+import string
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +27,9 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bi
           "sequence_id bigint, offset bigint")
 
 
+LATIN = "".join(filter(str.isalpha, map(chr, range(0x250))))
+
+
 class WordEncoder:
     """Token ids of whole texts, encoding each distinct word once.
 
@@ -32,32 +38,80 @@ class WordEncoder:
     are refused.  At most ``capacity`` words are remembered.
     """
 
-    def __init__(self, path: str, capacity: int = 1_000_000):
-        from tokenizers import Tokenizer
+    def __init__(self, path: str, capacity: int = 1_500_000):
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.capacity = capacity
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         encode = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         if encode("one\n two") != encode("one") + encode("two"):
             raise ValueError(f"{path}: tokens depend on the white space between words")
         self.caseless = encode("Ab") == encode("ab")
-
-    def __call__(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        raw = text.encode()
-        # Special tokens are case-sensitive, so texts that may name one keep their case.
-        words = (raw.lower() if self.caseless and b"<|" not in raw else raw).split()
-        known = self.known
-        fresh = [word for word in dict.fromkeys(words) if word not in known]
-        if fresh:
-            if len(known) + len(fresh) > self.capacity:
-                known.clear()
-                fresh = list(dict.fromkeys(words))
-            encoded = self.tokenizer.encode_batch_fast([word.decode() for word in fresh], add_special_tokens=False)
-            for word, found in zip(fresh, encoded):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
+        self.splits_punctuation = encode("one,") == encode("one") + encode(",")
+        # Lower-case Latin words need neither normalising nor splitting by pattern, and their last
+        # tokens end in the suffix that marks word ends: many can be encoded as one text.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[at for token, at in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        letters = "".join(filter(str.islower, LATIN))
+        self.has_plain = bool(suffix) and all(
+            encode(word) == self.plain.encode(word, add_special_tokens=False).ids for word in (letters, *letters))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
+        texts = pc.fill_null(texts, "").cast(pa.large_string())
+        if self.caseless:
+            # Special tokens are case-sensitive, so texts that may name one keep their case.
+            texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        distinct, codes = _strings(words.dictionary), words.indices.to_numpy()
+        if len(self.known) > self.capacity:
+            self.known.clear()
+        self.learn([word for word in distinct if word not in self.known])
+        found = [self.known[word] for word in distinct]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // ID_BYTES
+        starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        flat = ids[np.repeat(starts - ends[:-1], lengths) + np.arange(ends[-1])]
+        bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
+        return flat, ends[bounds[1:]]
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words; punctuation after a word of letters is encoded apart."""
+        if not words:
+            return
+        stems = _strings(pc.ascii_rtrim(pa.array(words), string.punctuation)) if self.splits_punctuation else words
+        pairs = [(word, stem, word[len(stem):]) for word, stem in zip(words, stems)
+                 if len(stem) < len(word) and stem.isalpha()]
+        wanted = set(words).difference([pair[0] for pair in pairs])
+        wanted.update(part for pair in pairs for part in pair[1:] if part not in self.known)
+        plain = [word for word in wanted if word.isalpha() and word.islower() and max(word) <= LATIN[-1]] \
+            if self.has_plain else []
+        for i in range(0, len(plain), 4096):
+            self.known.update(zip(plain[i:i + 4096], self.encode_plain(plain[i:i + 4096])))
+        rest = list(wanted.difference(plain))
+        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        self.known.update(zip(rest, [array("I", found.ids).tobytes() for found in encoded]))
+        self.known.update([(word, self.known[stem] + self.known[tail]) for word, stem, tail in pairs])
+
+    def encode_plain(self, words: list[str]) -> Iterator[bytes]:
+        texts = [" ".join(words[i:i + 64]) for i in range(0, len(words), 64)]
+        ids = np.array([i for found in self.plain.encode_batch_fast(texts, add_special_tokens=False)
+                        for i in found.ids], "<u4")
+        raw, ends = ids.tobytes(), ((np.flatnonzero(self.ends_word[ids]) + 1) * ID_BYTES).tolist()
+        return (raw[start:end] for start, end in zip([0, *ends], ends))
+
+
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 _encoders: dict[str, WordEncoder] = {}
@@ -141,9 +195,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
                     offset += pieces[i][2]
                 sequence += bool(group)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
+        for part in (batch.slice(i, 2048) for batch in batches for i in range(0, batch.num_rows, 2048)):
+            flat, ends = encode(part.column(1))
+            for doc_id, text_start, text_end in zip(part.column(0).to_pylist(), [0, *ends], ends):
+                ids = flat[text_start:text_end].tobytes() + end
                 total, start = len(ids) // ID_BYTES, 0
                 while start < total:
                     length = min(total - start, capacity)

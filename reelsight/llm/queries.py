@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.llm import packing, token_counts
+from reelsight.llm import decontamination, packing, sharding, token_counts
 from reelsight.tables import read_table
 
 PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -41,3 +41,15 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
                                     tokenizer_file("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 shards of near-equal bytes, numbered within their shard."""
+    placed = sharding.shard_by_bytes(documents(spark, folder), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, also with replaced words."""
+    return decontamination.contaminated_documents(documents(spark, folder), read_table(spark, folder, "benchmark"))
