@@ -4,8 +4,8 @@ A spaced seed is a fixed mask over a window of words: the hash covers only the
 words the mask selects, so a window still matches when others were replaced.
 Several masks together hit almost every passage with scattered substitutions.
 Hits are then verified on the aligned words around them, so a shared seed alone
-never marks a document.  Everything runs as one generated scan over the
-documents; only hits leave it.
+never marks a document.  The documents are scanned once, inside generated code;
+only hits leave it, each with no more text than the passage it is verified on.
 """
 
 from __future__ import annotations
@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 # Selected word positions of each mask: seven of up to eleven neighbouring words.
 MASKS = ((0, 1, 2, 4, 7, 8, 10), (0, 1, 3, 5, 6, 9, 10), (0, 2, 3, 4, 6, 7, 10))
 WORD_BREAK = r"[^\p{L}\p{N}]+"
-BROADCAST_ROWS = 4_000_000
+BROADCAST_ROWS = 1_000_000
+PASSAGE = 256
 
 
 def words(text: Column) -> Column:
-    """Lower-case words: runs of letters and digits."""
-    return F.filter(F.split(F.lower(text), WORD_BREAK), lambda word: word != "")
+    """Lower-case words, runs of letters and digits, as 64-bit hashes."""
+    found = F.filter(F.split(F.lower(text.cast("string")), WORD_BREAK), lambda word: word != "")
+    return F.transform(found, lambda word: F.xxhash64(word))
+
+
+def passages(benchmark: DataFrame) -> DataFrame:
+    """Distinct passages: whole items, or half-overlapping stretches of those above ``PASSAGE`` words."""
+    cut = benchmark.select("item_id", words(F.col("text")).alias("words")).withColumn("from", F.explode(F.sequence(
+        F.lit(1), F.greatest(F.size("words") - PASSAGE // 2, F.lit(1)), F.lit(PASSAGE // 2))))
+    return cut.groupBy(F.slice("words", F.col("from"), PASSAGE).alias("words")).agg(F.min("item_id").alias("item_id"))
 
 
 def seeded(table: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
@@ -34,16 +43,13 @@ def seeded(table: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     return starts.withColumn("seed", F.explode(F.array(*seeds)))
 
 
-def overlap(document: Column, item: Column, shift: Column, reach: int = 200) -> Column:
-    """The best aligned stretch of two word arrays, ``document[i + shift]`` beside ``item[i]``.
+def overlap(document: Column, passage: Column) -> Column:
+    """The best stretch of two aligned word arrays.
 
     A stretch scores one for each equal pair of words and minus three for each
     replaced one, so the best stretch keeps to at least three equal words in four.
     """
-    first = F.greatest(F.lit(0), -shift)
-    length = F.greatest(F.lit(0), F.least(F.size(item) - first, F.size(document) - first - shift, F.lit(reach)))
-    equal = F.zip_with(F.slice(item, first + 1, length), F.slice(document, first + shift + 1, length),
-                       lambda a, b: a == b)
+    equal = F.zip_with(document, passage, lambda a, b: a == b)
     start = F.struct(F.lit(0).alias("score"), F.lit(0).alias("matched"), F.lit(0).alias("length"),
                      F.lit(0).alias("best"), F.lit(0).alias("best_matched"), F.lit(0).alias("best_length"))
 
@@ -73,25 +79,26 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_matched: i
     matching items.  Null, empty and shorter texts match nothing; benchmark items
     with equal words count as one, under their smallest id.
     """
-    items = benchmark.select(F.col("item_id"), words(F.col("text").cast("string")).alias("words")) \
-        .groupBy("words").agg(F.min("item_id").alias("item_id"))
-    seeds = seeded(items, masks).groupBy("seed", "item_id", F.col("words").alias("item_words")) \
-        .agg(F.collect_set("at").alias("item_starts"))
+    seeds = seeded(passages(benchmark), masks).select("seed", "item_id", F.col("words").alias("passage"),
+                                                      F.col("at").alias("passage_at"))
+    tokens = docs.select("doc_id", words(F.col("text")).alias("words"))
     # The benchmark's seeds are broadcast only when counted to be few; else both sides are joined by seed.
-    few = seeds.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    tokens = docs.select(F.col("doc_id"), words(F.col("text").cast("string")).alias("words"))
-    if few:
+    if seeds.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         hits = seeded(tokens, masks).join(F.broadcast(seeds), "seed")
     else:
-        positions = seeded(tokens, masks).select("doc_id", "at", "seed").join(seeds, "seed")
-        hits = positions.join(tokens, "doc_id")
-    found = hits.withColumn("item_start", F.explode("item_starts")).select(
-        "doc_id", "item_id", overlap(F.col("words"), F.col("item_words"), F.col("at") - F.col("item_start"))
-        .alias("found"))
-    matches = found.where(F.col("found.best_matched") >= min_matched).groupBy("doc_id", "item_id") \
-        .agg(F.max(F.struct("found.best_matched", "found.best_length")).alias("found"))
+        hits = seeded(tokens, masks).select("doc_id", "at", "seed").join(seeds, "seed").join(tokens, "doc_id")
+    # Many seeds hit one passage at one place: keep a single row with the words to compare.
+    shift = F.col("at") - F.col("passage_at")
+    first = F.greatest(-shift, F.lit(0))
+    length = F.least(F.size("passage") - first, F.size("words") - first - shift)
+    aligned = hits.select("doc_id", "item_id", F.slice("words", first + shift + 1, length).alias("document"),
+                          F.slice("passage", first + 1, length).alias("passage")).distinct()
+    matches = aligned.select("doc_id", "item_id", overlap(F.col("document"), F.col("passage")).alias("found")) \
+        .groupBy("doc_id", "item_id").agg(F.max("found.best_matched").alias("matched"),
+                                          F.max_by("found.best_length", "found.best_matched").alias("length")) \
+        .where(F.col("matched") >= min_matched)
     return matches.groupBy("doc_id").agg(
-        F.max(F.struct(F.col("found.best_matched"), F.col("found.best_length"), -F.col("item_id"))).alias("best"),
+        F.max(F.struct("matched", "length", (-F.col("item_id")).alias("item"))).alias("best"),
         F.count("*").alias("n_items"),
-    ).select("doc_id", (-F.col("best.col3")).alias("item_id"), F.col("best.best_matched").alias("matched_words"),
-             F.col("best.best_length").alias("passage_words"), "n_items")
+    ).select("doc_id", (-F.col("best.item")).alias("item_id"), F.col("best.matched").alias("matched_words"),
+             F.col("best.length").alias("passage_words"), "n_items")
