@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.llm import decontamination, packing, sharding, token_counts
+from reelsight.llm import decontamination, language, packing, pseudonyms, sharding, token_counts
 from reelsight.tables import read_table
 
 PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -30,6 +30,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def pseudonym_key() -> str:
+    """The secret of the pseudonyms; without one they are stable but can be recomputed by anyone."""
+    return os.environ.get("PSEUDONYM_KEY", "reelsight")
+
+
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and exact token count of every document, and whether it exceeds 4,096 tokens."""
     return token_counts.count_tokens(documents(spark, folder), tokenizer_file("piece_bpe_32k.model"))
@@ -53,3 +58,21 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, also with replaced words."""
     return decontamination.contaminated_documents(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All texts with personal values replaced by pseudonyms, keyed by the secret in ``PSEUDONYM_KEY``."""
+    return pseudonyms.pseudonymized(documents(spark, folder), pseudonym_key()).select("doc_id", "text")
+
+
+def held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold kept out of training; decided by its id alone."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language mixture of every document, learned from two thirds of them."""
+    docs = documents(spark, folder)
+    names, table = language.train_languages(docs.where(~held_out(3, 1)))
+    found = language.identify_languages(docs, names, table)
+    return found.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score", "languages")
