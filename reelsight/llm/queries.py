@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.llm import decontamination, language, packing, pseudonyms, sharding, token_counts
+from reelsight.llm import decontamination, language, packing, pseudonyms, sharding, token_counts, toxicity
 from reelsight.tables import read_table
 
 PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -76,3 +76,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     names, table = language.train_languages(docs.where(~held_out(3, 1)))
     found = language.identify_languages(docs, names, table)
     return found.select("doc_id", held_out(3, 1).alias("held_out"), "lang_pred", "score", "languages")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that has seen four fifths of the labels."""
+    docs, labels = documents(spark, folder), read_table(spark, folder, "labels")
+    model = toxicity.train_toxicity(docs.where(~held_out(5, 0)), labels)
+    scores = toxicity.score_toxicity(docs, model)
+    return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -28,3 +28,45 @@ def portions(batches: Iterator[pa.RecordBatch], column: int = 1,
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
             yield batch.slice(row, end - row), data[offsets[row]:offsets[end]], offsets[row + 1:end + 1] - offsets[row]
             row = end
+
+
+def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each stretch of true values starts and ends."""
+    edges = np.flatnonzero(np.diff(inside.view(np.int8), prepend=0, append=0))
+    return edges[::2], edges[1::2]
+
+
+_POWER = 0x9E3779B97F4A7C15
+_BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
+
+
+class RangeHasher:
+    """64-bit hashes of any stretches of a byte array, each in constant time.
+
+    A running sum of the bytes' codes times rising powers of an odd number gives
+    the sum of every stretch; dividing by the power at its start makes it depend
+    on the bytes alone.
+    """
+
+    _powers = _inverses = np.empty(0, np.uint64)
+
+    def __init__(self, data: np.ndarray):
+        cls = RangeHasher
+        if len(cls._powers) < len(data) + 1:
+            ones = np.ones(max(len(data) + 1, 1 << 20), np.uint64)
+            cls._powers = np.multiply.accumulate(np.where(np.arange(len(ones)), ones * np.uint64(_POWER), ones))
+            inverse = np.uint64(pow(_POWER, -1, 1 << 64))
+            cls._inverses = np.multiply.accumulate(np.where(np.arange(len(ones)), ones * inverse, ones))
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTES[data] * cls._powers[:len(data)], out=self.sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self.sums[ends] - self.sums[starts]) * self._inverses[starts])
+
+
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Spread every input bit over all 64 bits, in place."""
+    values ^= values >> np.uint64(32)
+    values *= np.uint64(0xD6E8FEB86659FD93)
+    values ^= values >> np.uint64(32)
+    return values
