@@ -12,18 +12,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.llm import decontamination, language, packing, pseudonyms, sharding, token_counts, toxicity
+from reelsight.llm import decontamination, language, near_duplicates, neighbours, packing, pseudonyms, sharding, token_counts, toxicity
 from reelsight.tables import read_table
 
 PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``documents`` table; also lets Python workers import this package where it is not installed."""
+    """The ``documents`` table."""
+    return corpus_table(spark, folder, "documents")
+
+
+def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table; also lets Python workers import this package where it is not installed."""
     paths = spark.sparkContext.environment
     if PACKAGE_FOLDER not in paths.get("PYTHONPATH", "").split(os.pathsep):
         paths["PYTHONPATH"] = os.pathsep.join(filter(None, [paths.get("PYTHONPATH"), PACKAGE_FOLDER]))
-    return read_table(spark, folder, "documents")
+    return read_table(spark, folder, name)
 
 
 def tokenizer_file(name: str) -> str:
@@ -85,3 +90,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity.score_toxicity(docs, model)
     return scores.select("doc_id", held_out(5, 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, and whether it is the one to keep."""
+    return near_duplicates.near_duplicates(documents(spark, folder))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings for every twentieth one, by inner product."""
+    vectors = corpus_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=20)
