@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.llm import decontamination, language, near_duplicates, neighbours, packing, pseudonyms, sharding, token_counts, toxicity
+from reelsight.llm import context_tree, decontamination, language, near_duplicates, neighbours, packing, pseudonyms, sharding, token_counts, toxicity
 from reelsight.tables import read_table
 
 PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -101,3 +101,10 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings for every twentieth one, by inner product."""
     vectors = corpus_table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def text_code_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every text under a byte model and under word frequencies, learned from nine tenths."""
+    scores = context_tree.score_texts(documents(spark, folder), ~held_out(10, 0))
+    return scores.select("doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")
