@@ -47,8 +47,11 @@ def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 4,096 tokens, with a checksum of its ids."""
-    pieces = packing.pack_documents(documents(spark, folder),
-                                    tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return packed(documents(spark, folder))
+
+
+def packed(docs: DataFrame) -> DataFrame:
+    pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
