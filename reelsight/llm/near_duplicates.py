@@ -3,10 +3,10 @@
 Documents with equal sets are merged first.  For the others, many universal hash
 functions each keep their smallest value over the set; groups of such minima form
 bands, and documents that share a band are candidates.  Every member of a band's
-bucket is compared with the bucket's first document, and what that links is
-merged into components.  Only where a bucket still holds several components are
-its members compared across them, so large groups of copies cost one comparison
-a member and no link is missed.
+bucket is compared with the bucket's centre, the document that shares most buckets
+with others, and what that links is merged into components.  Only where a bucket
+still holds several components are its members compared across them, so large
+groups of copies cost one comparison a member and no link is missed.
 """
 
 from __future__ import annotations
@@ -24,10 +24,11 @@ from reelsight.llm.textbytes import RangeHasher, mixed, portions, runs
 from reelsight.session import checkpoint_root
 
 WORDS = 5
-# 30 bands of 4 minima miss a pair of similarity 0.75 once in 90,000 times.
-BANDS, MINIMA = 30, 4
-# Estimates from 120 minima stray from a similarity of 0.75 by 0.04: this leaves five times as much.
-LEAST_ESTIMATE = 0.55
+# 42 bands of 5 minima miss a pair of similarity 0.75 once in 88,000 times.
+BANDS, MINIMA = 42, 5
+# Estimates from 210 minima stray from a similarity of 0.75 by 0.03: this leaves three times as much.
+LEAST_ESTIMATE = 0.66
+BLOCK = 2048
 _seeds = np.random.default_rng(11)
 FACTORS = _seeds.integers(1, 1 << 63, BANDS * MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _seeds.integers(0, 1 << 63, BANDS * MINIMA, np.uint64)
@@ -81,14 +82,14 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def band_members(signed: DataFrame) -> DataFrame:
-    """``band, doc_id``: one row for every band of every document."""
+    """``doc_id, place, band``: one row for every band of every document."""
     width = 4 * MINIMA
     bands = F.array(*[F.xxhash64(F.lit(i), F.substring("minima", i * width + 1, width)) for i in range(BANDS)])
-    return signed.select("doc_id", F.explode(bands).alias("band"))
+    return signed.select("doc_id", F.posexplode(bands).alias("place", "band"))
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, similar: int) -> DataFrame:
-    """Pairs ``a, b`` whose signatures agree and whose full sets share ``similar`` percent of their union."""
+def confirmed_links(pairs: DataFrame, docs: DataFrame, similar: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full sets share at least ``similar`` percent of their union."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, ends in portions(batches, limit=2_000_000):
@@ -104,26 +105,50 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, signed: DataFrame, simila
                 kept.append(100 * shared >= similar * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    def side(table: DataFrame, name: str, value: str) -> DataFrame:
-        return table.select(F.col("doc_id").alias(name), F.col(value).alias(f"{name}_{value}"))
-
-    # Signatures are short: they sort out most candidates before any full set is built.
-    signature = signed.select("doc_id", "minima")
-    agreeing = pairs.join(side(signature, "a", "minima"), "a").join(side(signature, "b", "minima"), "b") \
-        .where(_agreement(F.col("a_minima"), F.col("b_minima")) >= LEAST_ESTIMATE * BANDS * MINIMA) \
-        .select("a", "b").checkpoint()
-    wanted = agreeing.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     full = texts.mapInArrow(sets, "doc_id bigint, shingles binary").checkpoint()
-    both = agreeing.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
+    both = pairs.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
     return both.select("a", "b", "a_set", "b_set").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _agreement(a: Column, b: Column) -> Column:
-    """How many of two documents' minima are equal."""
+def signatures_agree(a: Column, b: Column) -> Column:
+    """Whether so many minima are equal that the sets may be similar enough."""
     places = F.array(*[F.lit(4 * i + 1) for i in range(BANDS * MINIMA)])
-    return F.size(F.filter(places, lambda at: F.substr(a, at, F.lit(4)) == F.substr(b, at, F.lit(4))))
+    equal = F.filter(places, lambda at: F.substr(a, at, F.lit(4)) == F.substr(b, at, F.lit(4)))
+    return F.size(equal) >= LEAST_ESTIMATE * BANDS * MINIMA
+
+
+def pairs_across(members: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of different components in one bucket whose signatures agree, each pair once.
+
+    ``members`` has ``band, n, place, doc_id, component, minima``, ``n`` being the
+    bucket's size.  Large buckets are cut into blocks of about ``BLOCK`` members and
+    every two blocks meet in a group of their own, so no task holds a whole bucket.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
+        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                "own", "place", "doc_id", "component", "minima")
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, components, own = (group[name].to_numpy() for name in ("doc_id", "component", "own"))
+        signs = np.stack([np.frombuffer(one.as_buffer(), np.uint32) for one in group["minima"]])
+        place, within = group["place"][0].as_py(), group["low"][0] == group["high"][0]
+        found = [(ids[:0], ids[:0])]
+        for i in range(len(ids)):
+            others = np.flatnonzero((ids > ids[i]) & (components != components[i]) & (within | (own != own[i])))
+            equal = signs[others] == signs[i]
+            enough = equal.sum(axis=1) >= LEAST_ESTIMATE * BANDS * MINIMA
+            # A pair that shares several bands is reported in the first of them.
+            first = equal[enough].reshape(-1, BANDS, MINIMA).all(axis=2).argmax(axis=1) == place
+            partners = ids[others[enough][first]]
+            found.append((np.full(len(partners), ids[i]), partners))
+        return pa.table(dict(zip("ab", map(np.concatenate, zip(*found)))))
+
+    return met.groupBy("band", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, similar: int = 75) -> DataFrame:
@@ -142,23 +167,27 @@ def near_duplicates(docs: DataFrame, similar: int = 75) -> DataFrame:
     groups = worded.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     single = worded.dropDuplicates(["doc_id"]).join(groups, ["set_id", "doc_id"]).checkpoint()
     members = band_members(single)
-    buckets = members.groupBy("band").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    shared = members.join(buckets, "band").select("band", "doc_id", "first").checkpoint()
-    near_first = shared.where("doc_id <> first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = confirmed_links(near_first, docs, single, similar).checkpoint()
+    buckets = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    shared = members.join(buckets, "band").checkpoint()
+    weight = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    centres = shared.join(weight, "doc_id").groupBy("band").agg(
+        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("centre"))
+    minima_of = lambda name: single.select(F.col("doc_id").alias(name), F.col("minima").alias(f"{name}_minima"))
+    near_centre = shared.join(centres, "band").where("doc_id <> centre") \
+        .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct() \
+        .join(minima_of("a"), "a").join(minima_of("b"), "b") \
+        .where(signatures_agree(F.col("a_minima"), F.col("b_minima"))).select("a", "b").checkpoint()
+    links = confirmed_links(near_centre, docs, similar).checkpoint()
     found = connected_components(links)
 
-    # Buckets that still hold several components may hide links between members that are not first.
+    # Buckets that still hold several components may hide links between members other than the centre.
     named = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        .select("band", "place", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     open_buckets = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.count("*").alias("n")).where("low <> high and n > 2").select("band")
-    rest = named.join(open_buckets, "band").checkpoint()
-    across = rest.select("band", F.col("doc_id").alias("a"), F.col("component").alias("a_component")) \
-        .join(rest.select("band", F.col("doc_id").alias("b"), F.col("component").alias("b_component")), "band") \
-        .where("a < b and a_component <> b_component").select("a", "b").distinct() \
-        .join(near_first, ["a", "b"], "left_anti")
-    further = confirmed_links(across, docs, single, similar).checkpoint()
+                                             F.count("*").alias("n")).where("low <> high and n > 2").select("band", "n")
+    rest = named.join(open_buckets, "band").join(single.select("doc_id", "minima"), "doc_id")
+    across = pairs_across(rest).join(near_centre, ["a", "b"], "left_anti").checkpoint()
+    further = confirmed_links(across, docs, similar).checkpoint()
     if not further.isEmpty():
         found = connected_components(links.unionByName(further))
 
