@@ -28,7 +28,7 @@ DEPTH = 6
 KEPT_SHARE = 2.0 ** -19
 FREQUENT_SHARE = 2.0 ** -20
 END = 0xFF
-PORTION = 4_000_000
+PORTION = 1_000_000
 LOWER = np.array([byte + 32 if 65 <= byte <= 90 else byte for byte in range(256)], np.uint8)
 
 
