@@ -105,7 +105,7 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, similar: int) -> DataFram
                 kept.append(100 * shared >= similar * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")) \
         .join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     full = texts.mapInArrow(sets, "doc_id bigint, shingles binary").checkpoint()
