@@ -25,7 +25,7 @@ from reelsight.llm.textbytes import RangeHasher, portions, runs
 from reelsight.session import checkpoint_root
 
 DEPTH = 6
-KEPT_SHARE = 2.0 ** -19
+KEPT_SHARE = 2.0 ** -18
 FREQUENT_SHARE = 2.0 ** -20
 END = 0xFF
 PORTION = 1_000_000
@@ -59,7 +59,7 @@ def gram_counts(texts: DataFrame) -> DataFrame:
             found, counts = np.unique(byte_grams(data, ends), return_counts=True)
             held, at = np.unique(np.concatenate([held, found]), return_inverse=True)
             sizes = np.bincount(at, np.concatenate([sizes, counts]), len(held)).astype(np.int64)
-            if len(held) > 2_000_000:
+            if len(held) > 1_000_000:
                 yield _counted(held, sizes)
                 held, sizes = held[:0], sizes[:0]
         yield _counted(held, sizes)
@@ -128,7 +128,7 @@ class ContextTree:
                 done, left = done[parents[depth]], left[parents[depth]]
             own = (ones + 0.5) / (zeros + ones + 1)
             weight = weights[depth]
-            mixed.append((keys, done + left * (weight * own + (1 - weight) * rests[depth])))
+            mixed.append((keys, (done + left * (weight * own + (1 - weight) * rests[depth])).astype(np.float32)))
             done, left = done + left * weight * own, left * (1 - weight)
         return mixed
 
@@ -190,7 +190,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """``gram, n`` for every distinct word of the texts, as a 64-bit hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, ends in portions(batches, 0, 4 * PORTION):
+        for _, data, ends in portions(batches, 0, 2 * PORTION):
             _, hashes = text_words(data, ends)
             yield _counted(*np.unique(hashes, return_counts=True))
 
