@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # Time text accepted by the warehouse: 'yyyy-MM-dd HH:mm:ss', optionally with a
 # fraction of a second that is dropped.  Anything else parses to null.
-CLOCK_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+CLOCK_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 
 
 def _col(c) -> Column:

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from reelsight import schemas
 
-WHOLE_NUMBER = r"^-?[0-9]+$"
-DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
+DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 
 
 def whole_number(text: Column, type_name: str = "bigint") -> Column:
@@ -35,17 +36,17 @@ def decode_payload(payload) -> Column:
     rejected by every reader).
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    # Only standard JSON: no single quotes, no NaN/Infinity tokens, and the
-    # whole (trimmed) payload must be one object, so trailing text rejects it.
-    # The object test guards the user id only: a message without a usable
-    # user is rejected whatever its other fields hold, and keeping the parse
-    # outside a conditional lets all fields share one evaluation of it.
+    # Only standard JSON: no single quotes, no NaN/Infinity tokens.  Read as an
+    # array of one object, the payload cannot hold anything after the object.
+    # The test guards the user id only: a message without a usable user is
+    # rejected whatever its other fields hold, and keeping the parse outside a
+    # conditional lets all fields share one evaluation of it.
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    trimmed = F.trim(payload, F.lit(" \t\n\r"))
-    whole_object = trimmed.startswith("{") & trimmed.endswith("}")
-    body = F.from_json(payload, schemas.PAYLOAD_TEXT, options)
+    bodies = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(schemas.PAYLOAD_TEXT), options)
+    one_object = F.ltrim(payload, F.lit(" \t\n\r")).startswith("{") & (F.size(bodies) == 1)
+    body = F.get(bodies, F.lit(0))
     return F.struct(
-        F.when(whole_object, whole_number(body["userId"])).alias("user_id"),
+        F.when(one_object, whole_number(body["userId"])).alias("user_id"),
         whole_number(body["videoId"]).alias("video_id"),
         body["videoCategory"].alias("video_category"),
         whole_number(body["likeType"], "int").alias("like_type"),

@@ -39,15 +39,17 @@ DEFAULT_SEED = 42
 TOP_N = 50
 
 
-def dense_id_index(df: DataFrame, column: str, buckets: int | None = None) -> DataFrame:
+# Both shape the results, so neither follows the session or the cluster.
+INDEX_BUCKETS = 200
+ALS_BLOCKS = 10
+
+
+def dense_id_index(df: DataFrame, column: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
     """Distinct non-null ``column`` values as (raw_id, idx), idx dense in 0..n-1.
 
     The assignment depends only on the set of ids and ``buckets``, so it is
-    the same on every run over the same input.
+    the same on every run over the same input, whatever the cluster.
     """
-    spark = df.sparkSession
-    if buckets is None:
-        buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ids = (df.select(F.col(column).cast("bigint").alias("raw_id")).filter(F.col("raw_id").isNotNull())
            .distinct().withColumn("_bucket", F.pmod(F.xxhash64("raw_id"), F.lit(buckets))))
     numbered = ids.withColumn(
@@ -60,7 +62,7 @@ def dense_id_index(df: DataFrame, column: str, buckets: int | None = None) -> Da
             .select("raw_id", (F.col("_off") + F.col("_n")).cast("int").alias("idx")))
 
 
-def id_indexes(cleaned: DataFrame, buckets: int | None = None) -> DataFrame:
+def id_indexes(cleaned: DataFrame, buckets: int = INDEX_BUCKETS) -> DataFrame:
     """User and video indexes in one table: (kind, raw_id, idx)."""
     users = dense_id_index(cleaned, "user_id", buckets).select(F.lit("user").alias("kind"), "*")
     videos = dense_id_index(cleaned, "video_id", buckets).select(F.lit("video").alias("kind"), "*")
@@ -88,15 +90,14 @@ class TrainedModel:
 
 def train_als(ratings: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_MAX_ITER,
               reg: float = ALS_REG, seed: int = DEFAULT_SEED,
-              buckets: int | None = None, blocks: int | None = None) -> TrainedModel:
+              buckets: int = INDEX_BUCKETS, blocks: int = ALS_BLOCKS) -> TrainedModel:
     """Fit explicit-feedback ALS on all ratings (no hold-out).
 
     The indexed ratings are checkpointed to the shared checkpoint folder
     first: ALS iterates over them many times, and a fixed, lineage-free input
-    keeps training deterministic if executors are lost.  User and item block
-    counts default to the cluster's default parallelism, so each block (one
-    task per iteration) stays a bounded slice of the ratings as the cluster
-    and the data grow.
+    keeps training deterministic if executors are lost.  Factors depend on the
+    number of user and item blocks (one task each per iteration): the default is
+    fixed, so raise ``blocks`` with the data and keep it from then on.
     """
     from reelsight.session import checkpoint_root
 
@@ -110,7 +111,6 @@ def train_als(ratings: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_MAX_
                      "video_id")
                .select("user_id", "video_id", "rating", "user_idx", "video_idx")
                .checkpoint(eager=True))
-    blocks = blocks or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, userCol="user_idx", itemCol="video_idx",
               ratingCol="rating", implicitPrefs=False, nonnegative=False, seed=seed,
               coldStartStrategy="drop", numUserBlocks=blocks, numItemBlocks=blocks)

@@ -71,11 +71,14 @@ def refresh_log(spark: SparkSession, target: str) -> DataFrame:
             .select("name", "v.rows", "v.refreshed_at"))
 
 
-def dashboard_refresh(behavior: DataFrame, videos: DataFrame, users: DataFrame, lists: DataFrame,
-                      target: str, now: dt.datetime, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
+def dashboard_refresh(behavior: DataFrame, videos: DataFrame, users: DataFrame,
+                      lists: DataFrame | Callable[[DataFrame], DataFrame], target: str,
+                      now: dt.datetime, ttl_seconds: int = TTL_SECONDS) -> DataFrame:
     """Rewrite the dashboard tables that are missing or older than ``ttl_seconds``.
 
-    Returns one row per table: name, row count, and when it was last written.
+    ``lists`` holds the recommendation lists, or makes them from the behaviours,
+    which are then read only once.  Returns one row per table: name, row count,
+    and when it was last written.
     """
     spark = behavior.sparkSession
     current = {r["name"]: r["refreshed_at"] for r in refresh_log(spark, target).collect()}
@@ -86,7 +89,8 @@ def dashboard_refresh(behavior: DataFrame, videos: DataFrame, users: DataFrame,
         # are not read), cached for the cleaning pass and the pre-aggregation.
         shared = behavior.select(*BEHAVIOR_FIELDS).persist(StorageLevel.MEMORY_AND_DISK)
         base = metrics.engagement_base(shared).persist(StorageLevel.MEMORY_AND_DISK)
-        builders = dashboard_builders(shared, videos, users, lists, base)
+        builders = dashboard_builders(shared, videos, users,
+                                      lists(shared) if callable(lists) else lists, base)
 
         def write(name: str) -> tuple[str, int]:
             path = f"{target}/{name}"
@@ -95,10 +99,12 @@ def dashboard_refresh(behavior: DataFrame, videos: DataFrame, users: DataFrame,
 
         # The tables are independent jobs over one cached input; submitting
         # them together lets the scheduler keep every executor busy.
-        with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(stale))) as pool:
-            written = list(pool.map(write, stale))
-        base.unpersist()
-        shared.unpersist()
+        try:
+            with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(stale))) as pool:
+                written = list(pool.map(write, stale))
+        finally:
+            base.unpersist()
+            shared.unpersist()
         entries = spark.createDataFrame(written, "name string, rows bigint").withColumn(
             "refreshed_at", ntz_literal(now))
         entries.write.mode("append").parquet(_log_path(target))

@@ -76,6 +76,11 @@ def _numbered_children(spark: SparkSession, path: str, key: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{key}="))
 
 
+def _finished_children(spark: SparkSession, path: str, key: str) -> list[int]:
+    """Like ``_numbered_children``, without folders whose write has not ended."""
+    return [n for n in _numbered_children(spark, path, key) if _exists(spark, f"{path}/{key}={n}/_SUCCESS")]
+
+
 def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Per key, the values of the highest ``batch_id``."""
     best = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
@@ -114,11 +119,17 @@ class LiveCounters:
     def _batch_path(self, name: str, batch_id: int) -> str:
         return f"{self.table(name)}/gen={self.generation(batch_id)}/batch_id={batch_id}"
 
-    def _read_generations(self, name: str, schema: str, first: int) -> DataFrame | None:
+    def _read_generations(self, name: str, schema: str, first: int, newest: bool = False) -> DataFrame | None:
+        """Finished batches of the generations from ``first`` on, or of the newest one that has any."""
         gens = [g for g in _numbered_children(self.spark, self.table(name), "gen") if g >= first]
-        if not gens:
+        paths: list[str] = []
+        for gen in reversed(gens):
+            folder = f"{self.table(name)}/gen={gen}"
+            paths += [f"{folder}/batch_id={b}" for b in _finished_children(self.spark, folder, "batch_id")]
+            if newest and paths:
+                break
+        if not paths:
             return None
-        paths = [f"{self.table(name)}/gen={g}" for g in gens]
         return (self.spark.read.schema(f"{schema}, gen bigint, batch_id bigint")
                 .option("basePath", self.table(name)).parquet(*paths).drop("gen"))
 
@@ -128,7 +139,7 @@ class LiveCounters:
         ``below`` restricts to snapshots strictly before that batch id.
         """
         keys, values, schema = VERSIONED[name]
-        snaps = [u for u in _numbered_children(self.spark, self.compacted(name), "upto")
+        snaps = [u for u in _finished_children(self.spark, self.compacted(name), "upto")
                  if below is None or u < below]
         last = snaps[-1] if snaps else None
         batches = self._read_generations(name, schema, last or 0)
@@ -156,8 +167,7 @@ class LiveCounters:
         return latest_per_key(rows, keys, values)
 
     def _newest_generation(self, name: str, schema: str) -> DataFrame | None:
-        gens = _numbered_children(self.spark, self.table(name), "gen")
-        return self._read_generations(name, schema, gens[-1]) if gens else None
+        return self._read_generations(name, schema, 0, newest=True)
 
     # Writing -----------------------------------------------------------------
 

@@ -42,7 +42,7 @@ def reference_user(payload: str):
 user_ids = st.one_of(
     st.integers(min_value=-(2 ** 64), max_value=2 ** 64),
     st.integers(min_value=0, max_value=10 ** 12).map(str),
-    st.sampled_from(["x7", "1.5", "", " 7", "-3", "007", "1e3"]),
+    st.sampled_from(["x7", "1.5", "", " 7", "-3", "007", "1e3", "12\n"]),
     st.floats(allow_nan=False, allow_infinity=False),
     st.none(), st.booleans(), st.just({"nested": 1}))
 
@@ -56,7 +56,8 @@ bodies = st.fixed_dictionaries({}, optional={
 @st.composite
 def payloads(draw):
     text = json.dumps(draw(bodies))
-    damage = draw(st.sampled_from(["none", "cut", "single_quotes", "trailing", "spaces", "array", "nan"]))
+    damage = draw(st.sampled_from(["none", "cut", "single_quotes", "trailing", "spaces", "array", "nan",
+                                  "junk_object", "extra_brace", "second", "second_comma"]))
     if damage == "cut" and len(text) > 2:
         text = text[: draw(st.integers(1, len(text) - 1))]
     elif damage == "single_quotes":
@@ -67,6 +68,14 @@ def payloads(draw):
         text = f"\n  {text}\t"
     elif damage == "array":
         text = f"[{text}]"
+    elif damage == "junk_object":
+        text += " junk }"
+    elif damage == "extra_brace":
+        text += "}"
+    elif damage == "second":
+        text += text
+    elif damage == "second_comma":
+        text += ", " + text
     elif damage == "nan":
         text = '{"userId": NaN}'
     return text

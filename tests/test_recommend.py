@@ -197,3 +197,14 @@ def test_model_feed_laws(spark, data_root):
         if items[0]["source"] == "hot":
             assert len(items) == min(20, len(catalog))
     assert {r["source"] for r in rows} == {"model", "hot"}
+
+
+def test_indexes_do_not_follow_the_session(spark, sf0001):
+    cleaned = cleaning.clean_pairs(tables.behavior_log(spark, sf0001))
+    index = lambda: sorted(map(tuple, recommend.id_indexes(cleaned).collect()))
+    usual, before = index(), spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert index() == usual
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

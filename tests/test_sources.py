@@ -158,3 +158,9 @@ def test_times_in_a_daylight_saving_gap_keep_their_wall_clock(spark):
         assert text.read_export(spark, path).first()["behavior_time"] == gap
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_doubles_are_written_in_plain_decimal(spark):
+    values = [12345678.25, 0.0005, 3.0, -1.5, 1e300, 0.1]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select(text.shortest_decimal("v"))
+    assert [r[0] for r in rows.collect()] == ["12345678.25", "0.0005", "3", "-1.5", "1.0E300", "0.1"]

@@ -176,3 +176,19 @@ def test_rebased_per_user_counters_do_not_count_baseline_events_twice(spark, top
     everything = _batch_stats(messages).select("user_id", "total_watch")
     assert sorted(merged.collect()) == sorted(everything.collect())
     assert live.total().first()[0] == ingest.accepted_messages(messages).count()
+
+
+def test_unfinished_folders_leave_the_counters_unchanged(spark, topic):
+    messages, root = topic
+    folder = _topic_folder(spark, messages, 3, root)
+    live = counters.LiveCounters(spark, f"{root}/state", compact_every=2)
+    live.run_until_caught_up(ingest.read_topic_stream(spark, folder, max_files_per_trigger=1))
+    read = lambda: [sorted(map(str, frame.collect())) for frame in (
+        live.live_user_stats(), live.live_user_categories(), live.live_categories(), live.total(), live.recent())]
+    before = read()
+    # A crash during a write leaves a snapshot and the first batch of a new generation without their end marks.
+    for name in counters.COUNTERS:
+        os.makedirs(f"{root}/state/tables/{name}/gen=100/batch_id=101/_temporary")
+        if name in counters.VERSIONED:
+            os.makedirs(f"{root}/state/compacted/{name}/upto=100/_temporary")
+    assert read() == before
