@@ -89,18 +89,21 @@ def band_members(signed: DataFrame) -> DataFrame:
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, similar: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full sets share at least ``similar`` percent of their union."""
+    """Those of the pairs ``a, b`` whose full sets share at least ``similar`` percent of their union.
+
+    Sets are compared by 32 bits of each shingle's hash, which halves what a pair carries.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, ends in portions(batches, limit=2_000_000):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
-                [own.tobytes() for own in shingle_sets(data, ends)], pa.binary())], ["doc_id", "shingles"])
+                [own.astype(np.uint32).tobytes() for own in shingle_sets(data, ends)], pa.binary())], ["doc_id", "shingles"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for first, second in zip(batch.column("a_set"), batch.column("b_set")):
-                a, b = (np.frombuffer(own.as_buffer(), np.uint64) for own in (first, second))
+                a, b = (np.frombuffer(own.as_buffer(), np.uint32) for own in (first, second))
                 shared = len(a) + len(b) - len(np.union1d(a, b))
                 kept.append(100 * shared >= similar * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
