@@ -38,7 +38,7 @@ class WordEncoder:
     are refused.  At most ``capacity`` words are remembered.
     """
 
-    def __init__(self, path: str, capacity: int = 1_500_000):
+    def __init__(self, path: str, capacity: int = 600_000):
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -74,8 +74,8 @@ class WordEncoder:
         distinct, codes = _strings(words.dictionary), words.indices.to_numpy()
         if len(self.known) > self.capacity:
             self.known.clear()
-        self.learn([word for word in distinct if word not in self.known])
-        found = [self.known[word] for word in distinct]
+        composed = self.learn([word for word in distinct if word not in self.known])
+        found = [composed[word] if word in composed else self.known[word] for word in distinct]
         ids = np.frombuffer(b"".join(found), "<u4")
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // ID_BYTES
         starts, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
@@ -84,10 +84,14 @@ class WordEncoder:
         bounds = split.offsets.to_numpy() - split.offsets[0].as_py()
         return flat, ends[bounds[1:]]
 
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of new words; punctuation after a word of letters is encoded apart."""
+    def learn(self, words: list[str]) -> dict[str, bytes]:
+        """Remember the ids of new words.
+
+        Words of letters with punctuation behind them are remembered in two parts;
+        their joined ids are returned.
+        """
         if not words:
-            return
+            return {}
         stems = _strings(pc.ascii_rtrim(pa.array(words), string.punctuation)) if self.splits_punctuation else words
         pairs = [(word, stem, word[len(stem):]) for word, stem in zip(words, stems)
                  if len(stem) < len(word) and stem.isalpha()]
@@ -100,7 +104,7 @@ class WordEncoder:
         rest = list(wanted.difference(plain))
         encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
         self.known.update(zip(rest, [array("I", found.ids).tobytes() for found in encoded]))
-        self.known.update([(word, self.known[stem] + self.known[tail]) for word, stem, tail in pairs])
+        return {word: self.known[stem] + self.known[tail] for word, stem, tail in pairs}
 
     def encode_plain(self, words: list[str]) -> Iterator[bytes]:
         texts = [" ".join(words[i:i + 64]) for i in range(0, len(words), 64)]
