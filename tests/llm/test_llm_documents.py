@@ -1,8 +1,10 @@
 """Operators on documents against plain readings of their rules, on rows made up for the tests."""
 
 import itertools
+import math
 import random
 import re
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -20,9 +22,9 @@ from reelsight.llm.toxicity import score_toxicity, train_toxicity
 ODD = [None, "", " \n", "!!", "one"]
 
 
-def sentences(seed, n, words=40, syllables=("ka", "to", "mi", "re", "su", "no", "li", "pa"), length=3):
+def sentences(seed, n, words=40, syllables=("ka", "to", "mi", "re", "su", "no", "li", "pa")):
     draw = random.Random(seed)
-    return [" ".join("".join(draw.choices(syllables, k=length)) for _ in range(words)) for _ in range(n)]
+    return [" ".join("".join(draw.choices(syllables, k=3)) for _ in range(words)) for _ in range(n)]
 
 
 def test_near_duplicates_equal_brute_force(documents):
@@ -127,14 +129,21 @@ def test_byte_probabilities_add_up_to_one(documents):
         assert abs((10 ** tree.log10(grams)).sum() - 1) < 1e-4
 
 
-def test_text_scores_beat_word_frequencies(documents):
-    # With five syllables most words are new, so only their spelling can be learned.
-    texts = sentences(10, 300, length=5) + ODD
-    rows = {row.doc_id: row for row in score_texts(documents(texts), F.col("doc_id") % 10 != 0).collect()}
-    assert len(rows) == len(texts)
-    held_out = [rows[i] for i in range(0, 300, 10)]
+def test_text_scores_beat_word_frequencies_on_held_out_documents(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    texts = {row.doc_id: re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m.group().lower(), row.text))
+             + [" "] for row in docs.collect()}
+    texts |= {10_000: [" "], 10_010: [" "]}
+    odd = spark.createDataFrame([(10_000, None), (10_010, "")], "doc_id bigint, text string")
+    rows = {row.doc_id: row for row in score_texts(docs.union(odd), F.col("doc_id") % 10 != 0).collect()}
+    counts = Counter(word for i, words in texts.items() if i % 10 for word in words)
+    spread = math.log10(counts.total() + 0.1 * (len(counts) + 1))
+    for i, words in texts.items():
+        plain = sum(math.log10(counts[word] + 0.1) - spread for word in words)
+        assert abs(rows[i].base_score - plain) < 1e-6 and rows[i].n_tokens == len(words)
+    held_out = [rows[i] for i in texts if i % 10 == 0 and i < 10_000]
     assert sum(row.score for row in held_out) > sum(row.base_score for row in held_out)
-    assert rows[300].n_tokens == rows[301].n_tokens == 1 and rows[300].score == rows[301].score < 0
+    assert rows[10_000].score == rows[10_010].score < 0
 
 
 def test_neighbours_of_odd_and_equal_vectors(spark):
