@@ -199,7 +199,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
                     offset += pieces[i][2]
                 sequence += bool(group)
 
-        for part in (batch.slice(i, 2048) for batch in batches for i in range(0, batch.num_rows, 2048)):
+        # take() copies the rows: Arrow misreads the text of slices when it widens their offsets.
+        for part in (batch.take(pa.array(range(i, min(i + 2048, batch.num_rows))))
+                     for batch in batches for i in range(0, batch.num_rows, 2048)):
             flat, ends = encode(part.column(1))
             for doc_id, text_start, text_end in zip(part.column(0).to_pylist(), [0, *ends], ends):
                 ids = flat[text_start:text_end].tobytes() + end
