@@ -199,7 +199,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
                     offset += pieces[i][2]
                 sequence += bool(group)
 
-        # take() copies the rows: Arrow misreads the text of slices when it widens their offsets.
+        # take() copies the rows: Arrow fails to split the text of widened slices.
         for part in (batch.take(pa.array(range(i, min(i + 2048, batch.num_rows))))
                      for batch in batches for i in range(0, batch.num_rows, 2048)):
             flat, ends = encode(part.column(1))
