@@ -5,27 +5,32 @@ Trofimov estimate for each depth of context, from none to the last six bytes, an
 context-tree weighting mixes them: a node's weight says how far its own counts
 explain the training data better than those of its longer contexts.
 
-Counting is distributed.  A context is kept when it holds a fixed share of all
-training bytes, so at most ``1 / share`` contexts of a depth reach the driver and
-the workers, at any size; rarer ones share one node with their siblings.
+Every context that occurs in the training texts has its node, so the tree grows
+with them.  It is cut at ``TOP`` bytes of context: longer contexts are weighed in
+groups that share their last bytes, spread over the cluster, and only the nodes
+above the cut, whose number the alphabet bounds, are gathered.  Texts are scored in
+blocks, each joined with the scores of its distinct grams.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from reelsight.llm.near_duplicates import WORD_BYTES
 from reelsight.llm.textbytes import RangeHasher, portions, runs
 from reelsight.session import checkpoint_root
 
 DEPTH = 6
-KEPT_SHARE = 2.0 ** -18
+# Nodes with at most so many bytes of context are weighed together.
+TOP = 2
+GROUP_GRAMS = 500_000
+BLOCK_BYTES = 16_000_000
 FREQUENT_SHARE = 2.0 ** -20
 END = 0xFF
 PORTION = 1_000_000
@@ -50,21 +55,24 @@ def byte_grams(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return grams
 
 
-def gram_counts(texts: DataFrame) -> DataFrame:
-    """``gram, n`` over every byte of all texts."""
+def block_grams(texts: pa.Table) -> pa.Table:
+    """``block, gram, n``: the distinct grams of a block's texts and how often its training texts hold each."""
+    found, sizes = [np.empty(0, np.uint64)], [np.empty(0)]
+    for batch, data, ends in _text_portions(texts, 4 * PORTION):
+        learned = np.repeat(batch.column("training").to_numpy(zero_copy_only=False), np.diff(ends, prepend=0))
+        grams = byte_grams(data, ends)
+        for part, weight in ((grams[learned], 1), (grams[~learned], 0)):
+            distinct, counts = np.unique(part, return_counts=True)
+            found.append(distinct)
+            sizes.append(counts * weight)
+    distinct, at = np.unique(np.concatenate(found), return_inverse=True)
+    counts = np.bincount(at, np.concatenate(sizes), len(distinct)).astype(np.int64)
+    block = pa.array(np.full(len(distinct), texts["block"][0].as_py(), np.int64))
+    return pa.table({"block": block, "gram": distinct.view(np.int64), "n": counts})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, sizes = np.empty(0, np.uint64), np.empty(0, np.int64)
-        for _, data, ends in portions(batches, 0, PORTION):
-            found, counts = np.unique(byte_grams(data, ends), return_counts=True)
-            held, at = np.unique(np.concatenate([held, found]), return_inverse=True)
-            sizes = np.bincount(at, np.concatenate([sizes, counts]), len(held)).astype(np.int64)
-            if len(held) > 1_000_000:
-                yield _counted(held, sizes)
-                held, sizes = held[:0], sizes[:0]
-        yield _counted(held, sizes)
 
-    return texts.select("text").mapInArrow(count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+def _text_portions(texts: pa.Table, limit: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    return portions(iter(texts.to_batches()), texts.schema.get_field_index("text"), limit)
 
 
 def _counted(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -83,107 +91,176 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5))
 
 
-class ContextTree:
-    """The weighted tree; ``levels[depth]`` holds sorted grams of that context depth and their counts."""
+def _levels(grams: np.ndarray, counts: np.ndarray, depths: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted grams and their counts for each depth of context."""
+    levels = []
+    for depth in reversed(depths):
+        grams, at = np.unique(grams & np.uint64((1 << (8 * depth + 8)) - 1), return_inverse=True)
+        counts = np.bincount(at, counts, len(grams))
+        levels.append((grams, counts))
+    return levels[::-1]
+
 
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        # For each of the eight bits and each depth: sorted node keys and the chance of a one.
-        self.bits = [self._weigh(levels, bit) for bit in range(8)]
+class BitTree:
+    """The weighted nodes that decide one bit of a byte, for a range of context depths.
 
-    @staticmethod
-    def _weigh(levels: list[tuple[np.ndarray, np.ndarray]], bit: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    ``worth`` gives the log-probability that the children of the deepest nodes
+    assign to the training data, from the nodes' keys; without it they are leaves.
+    """
+
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]], depths: range, bit: int,
+                 worth: Callable[[np.ndarray], np.ndarray] | None = None):
+        self.depths, self.bit = depths, bit
         nodes = []
         for grams, counts in levels:
-            keys, at = np.unique(grams >> np.uint64(8 - bit), return_inverse=True)
-            one = ((grams >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-            nodes.append((keys, np.bincount(at, counts * ~one, len(keys)), np.bincount(at, counts * one, len(keys))))
+            prefixes = grams >> np.uint64(8 - bit)
+            first = np.flatnonzero(np.concatenate([[True], prefixes[1:] != prefixes[:-1]])[:len(prefixes)])
+            one = (grams >> np.uint64(7 - bit)) & np.uint64(1) == 1
+            sums = [np.add.reduceat(counts * own, first) if len(first) else np.empty(0) for own in (~one, one)]
+            nodes.append((prefixes[first], *sums))
+        self.keys = [keys for keys, _, _ in nodes]
         # From the longest contexts up: what a node's own counts and those of its children are worth.
-        parents, weights, rests = [], [], []
-        below = None
-        for depth in reversed(range(len(nodes))):
-            keys, zeros, ones = nodes[depth]
+        weights, parents = [None] * len(nodes), [None] * len(nodes)
+        split = None if worth is None else worth(self.keys[-1])
+        for i in reversed(range(len(nodes))):
+            keys, zeros, ones = nodes[i]
             own = _log_kt(zeros, ones)
-            rest = [zeros.copy(), ones.copy()]
-            if below is None:
-                total, weight = own, np.ones(len(keys))
-            else:
-                at, worth, child_zeros, child_ones = below
-                rest[0] -= np.bincount(at, child_zeros, len(keys))
-                rest[1] -= np.bincount(at, child_ones, len(keys))
-                split = np.bincount(at, worth, len(keys)) + _log_kt(*rest)
-                total = np.logaddexp(own, split) - np.log(2)
-                weight = np.exp(own - np.log(2) - total)
-            weights.append(weight)
-            rests.append((rest[1] + 0.5) / (rest[0] + rest[1] + 1))
-            if depth:
-                # Without its oldest byte, a context is that of its parent.
-                parent = np.searchsorted(nodes[depth - 1][0], keys & np.uint64((1 << (8 * (depth - 1) + bit)) - 1))
-                below = parent, total, zeros, ones
-                parents.append(parent)
-        # From the root down: the mixed chance of a one where a node is the last that a context reaches.
-        weights, rests, parents = weights[::-1], rests[::-1], [None, *parents[::-1]]
-        mixed, done, left = [], np.zeros(len(nodes[0][0])), np.ones(len(nodes[0][0]))
-        for depth, (keys, zeros, ones) in enumerate(nodes):
-            if depth:
-                done, left = done[parents[depth]], left[parents[depth]]
+            self.total = own if split is None else np.logaddexp(own, split) - np.log(2)
+            weights[i] = np.ones(len(keys)) if split is None else np.exp(own - np.log(2) - self.total)
+            if i:
+                parents[i] = np.searchsorted(self.keys[i - 1], self.parents(keys, depths[i]))
+                split = np.bincount(parents[i], self.total, len(self.keys[i - 1]))
+        # From the root down: the chance of a one where a node is the last that a context reaches.
+        # A context that never occurred predicts like the longest part of it that did.
+        self.chances = []
+        self.done, self.left = np.zeros(len(self.keys[0])), np.ones(len(self.keys[0]))
+        for i, (_, zeros, ones) in enumerate(nodes):
+            if i:
+                self.done, self.left = self.done[parents[i]], self.left[parents[i]]
             own = (ones + 0.5) / (zeros + ones + 1)
-            weight = weights[depth]
-            mixed.append((keys, (done + left * (weight * own + (1 - weight) * rests[depth])).astype(np.float32)))
-            done, left = done + left * weight * own, left * (1 - weight)
-        return mixed
-
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log-probability of each gram's last byte after the bytes before it."""
-        total = np.zeros(len(grams))
-        for bit, depths in enumerate(self.bits):
-            chance, open_rows = np.full(len(grams), 0.5), np.arange(len(grams))
-            for depth in reversed(range(len(depths))):
-                keys, ones = depths[depth]
-                wanted = (grams[open_rows] >> np.uint64(8 - bit)) & np.uint64((1 << (8 * depth + bit)) - 1)
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1) if len(keys) else np.zeros(len(wanted), int)
-                hit = keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
-                chance[open_rows[hit]] = ones[at[hit]]
-                open_rows = open_rows[~hit]
-            one = (grams >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            total += np.log10(np.where(one, chance, 1 - chance))
-        return total
-
-    @cached_property
-    def _memory(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.full(1 << 21, np.iinfo(np.uint64).max, np.uint64), np.zeros(1 << 21)
-
-    def scores(self, grams: np.ndarray) -> np.ndarray:
-        """Like ``log10``, remembering grams between calls in a table of fixed size."""
-        keys, values = self._memory
-        slots = (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)
-        result = values[slots]
-        missing = np.flatnonzero(keys[slots] != grams)
-        if len(missing):
-            fresh, at = np.unique(grams[missing], return_inverse=True)
-            found = self.log10(fresh)
-            result[missing] = found[at]
-            own = (fresh * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)
-            keys[own], values[own] = fresh, found
-            # Of grams that share a slot, the last one written holds both key and value.
-        return result
-
-
-def train_context_tree(texts: DataFrame) -> ContextTree:
-    """Count contexts of every depth over all texts and weigh the tree on the driver."""
-    checkpoint_root(texts.sparkSession)
-    deepest = gram_counts(texts).checkpoint()
-    total = deepest.agg(F.sum("n")).first()[0] or 0
-    levels = []
-    for depth in range(DEPTH + 1):
-        mask = (1 << (8 * (depth + 1))) - 1
-        grams = deepest.groupBy(F.col("gram").bitwiseAND(F.lit(mask)).alias("gram")).agg(F.sum("n").alias("n"))
-        contexts = grams.groupBy(F.shiftright("gram", 8).alias("context")).agg(
-            F.sum("n").alias("size"), F.collect_list(F.struct("gram", "n")).alias("grams"))
-        # At most 1 / KEPT_SHARE contexts, each of at most 256 grams.
-        kept = contexts.where(F.col("size") >= total * KEPT_SHARE).select(F.inline("grams")).toArrow()
-        order = np.argsort(kept["gram"].to_numpy().view(np.uint64))
-        levels.append((kept["gram"].to_numpy().view(np.uint64)[order], kept["n"].to_numpy()[order].astype(float)))
-    return ContextTree(levels)
+            self.chances.append(self.done + self.left * own)
+            self.done, self.left = self.done + self.left * weights[i] * own, self.left * (1 - weights[i])
+
+    def parents(self, keys: np.ndarray, depth: int) -> np.ndarray:
+        """Without its oldest byte, a context is that of its parent."""
+        return keys & np.uint64((1 << (8 * (depth - 1) + self.bit)) - 1)
+
+    def find(self, grams: np.ndarray, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each gram's node of the ``i``-th depth stands, and whether there is one."""
+        keys = self.keys[i]
+        if not len(keys):
+            return np.zeros(len(grams), int), np.zeros(len(grams), bool)
+        wanted = (grams >> np.uint64(8 - self.bit)) & np.uint64((1 << (8 * self.depths[i] + self.bit)) - 1)
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        return at, keys[at] == wanted
+
+    def chance(self, grams: np.ndarray, unknown: float) -> np.ndarray:
+        """The chance of each gram's own bit, by its longest known context; ``unknown`` without any."""
+        chance, rows = np.full(len(grams), unknown), np.arange(len(grams))
+        for i in reversed(range(len(self.keys))):
+            at, hit = self.find(grams[rows], i)
+            ones = self.chances[i][at[hit]]
+            chance[rows[hit]] = np.where(self.is_one(grams[rows[hit]]), ones, 1 - ones)
+            rows = rows[~hit]
+        return chance
+
+    def is_one(self, grams: np.ndarray) -> np.ndarray:
+        return (grams >> np.uint64(7 - self.bit)) & np.uint64(1) == 1
+
+    def chance_above(self, grams: np.ndarray, below: np.ndarray) -> np.ndarray:
+        """Like ``chance``, mixed with that of the longer contexts, which is not a number where none is known."""
+        chance = self.chance(grams, 0.5)
+        known = np.flatnonzero(~np.isnan(below))
+        at, _ = self.find(grams[known], len(self.keys) - 1)
+        done, left = self.done[at], self.left[at]
+        chance[known] = np.where(self.is_one(grams[known]), done, 1 - left - done) + left * below[known]
+        return chance
+
+
+def weigh_long_contexts(table: pa.Table) -> pa.Table:
+    """Weigh all nodes below the cut for grams that share their last bytes of context.
+
+    Gives ``gram, chances``, one chance for each bit, and ``node, worth``: what each
+    node just above the cut gets from its children here.
+    """
+    grams, counts = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(grams)
+    grams, counts = grams[order], counts[order]
+    depths = range(TOP + 1, DEPTH + 1)
+    levels = _levels(grams[counts > 0], counts[counts > 0], depths)
+    chances, nodes, worths = np.empty((len(grams), 8), np.float32), [], []
+    for bit in range(8):
+        tree = BitTree(levels, depths, bit)
+        chances[:, bit] = tree.chance(grams, np.nan)
+        found, at = np.unique(tree.parents(tree.keys[0], TOP + 1), return_inverse=True)
+        nodes.append(found | np.uint64(1 << (8 * TOP + bit)))
+        worths.append(np.bincount(at, tree.total, len(found)))
+    node, worth = np.concatenate(nodes).view(np.int64), np.concatenate(worths)
+    offsets = pa.py_buffer(np.arange(len(grams) + 1, dtype=np.int32) * 32)
+    packed = pa.Array.from_buffers(pa.binary(), len(grams), [None, offsets, pa.py_buffer(chances)])
+    return pa.table({
+        "gram": pa.chunked_array([pa.array(grams.view(np.int64)), pa.nulls(len(node), pa.int64())]),
+        "chances": pa.chunked_array([packed, pa.nulls(len(node), pa.binary())]),
+        "node": pa.chunked_array([pa.nulls(len(grams), pa.int64()), pa.array(node)]),
+        "worth": pa.chunked_array([pa.nulls(len(grams), pa.float64()), pa.array(worth)]),
+    }).combine_chunks()
+
+
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """``gram, code``: the log10 probability of each gram's last byte after the bytes before it.
+
+    ``counts`` has distinct grams and ``n``, how often each stands in the training
+    texts; grams with none are scored but not learned from.
+    """
+    spark = counts.sparkSession
+    checkpoint_root(spark)
+    counts = counts.persist(StorageLevel.DISK_ONLY)
+    groups = counts.count() // GROUP_GRAMS + 1
+    shared = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << (8 * (TOP + 1))) - 1))
+    weighed = counts.groupBy(F.pmod(F.xxhash64(shared), F.lit(groups)).alias("group")) \
+        .applyInArrow(weigh_long_contexts, "gram bigint, chances binary, node bigint, worth double") \
+        .persist(StorageLevel.DISK_ONLY)
+    worths = weighed.where("node is not null").groupBy("node").agg(F.sum("worth").alias("worth")).orderBy("node").toArrow()
+    short = counts.where("n > 0").groupBy(F.col("gram").bitwiseAND(F.lit((1 << (8 * (TOP + 1))) - 1)).alias("gram")) \
+        .agg(F.sum("n").alias("n")).toArrow()
+    counts.unpersist()
+    nodes, worth = worths["node"].to_numpy().view(np.uint64), worths["worth"].to_numpy()
+    levels = _levels(short["gram"].to_numpy().view(np.uint64), short["n"].to_numpy(), range(TOP + 1))
+    top = spark.sparkContext.broadcast([
+        BitTree(levels, range(TOP + 1), bit,
+                lambda keys, bit=bit: worth[np.searchsorted(nodes, keys | np.uint64(1 << (8 * TOP + bit)))])
+        for bit in range(8)])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = batch.column(0).to_numpy().view(np.uint64)
+            below = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, 8)
+            code = sum(np.log10(tree.chance_above(grams, below[:, tree.bit])) for tree in top.value)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(code)], ["gram", "code"])
+
+    codes = weighed.where("gram is not null").select("gram", "chances").mapInArrow(score, "gram bigint, code double").checkpoint()
+    weighed.unpersist()
+    return codes
+
+
+class GramCodes:
+    """Looks up the scores of grams, most of them in one step by their hash."""
+
+    def __init__(self, grams: np.ndarray, codes: np.ndarray):
+        order = np.argsort(grams)
+        self.grams, self.codes = grams[order], codes[order]
+        self.slots = np.zeros(1 << 22, np.int32)
+        self.slots[self._slot(self.grams)] = np.arange(len(grams))
+
+    @staticmethod
+    def _slot(grams: np.ndarray) -> np.ndarray:
+        return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
+
+    def __call__(self, grams: np.ndarray) -> np.ndarray:
+        at = self.slots[self._slot(grams)]
+        other = np.flatnonzero(self.grams[at] != grams)
+        at[other] = np.searchsorted(self.grams, grams[other])
+        return self.codes[at]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -215,9 +292,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
-                        training.alias("training"))
+                        F.coalesce(training, F.lit(False)).alias("training"))
     learned = texts.where("training")
-    tree = spark.sparkContext.broadcast(train_context_tree(learned))
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_bytes // BLOCK_BYTES + 1)))
+    grams = blocks.groupBy("block").applyInArrow(block_grams, "block bigint, gram bigint, n bigint") \
+        .persist(StorageLevel.DISK_ONLY)
+    codes = grams.select("block", "gram").join(gram_scores(grams.groupBy("gram").agg(F.sum("n").alias("n"))), "gram")
 
     words = word_counts(learned).checkpoint()
     size = words.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("words")).first()
@@ -230,26 +311,30 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     frequent = spark.sparkContext.broadcast((table["gram"].to_numpy().view(np.uint64)[order],
                                              table["n"].to_numpy()[order]))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(block: pa.Table, block_codes: pa.Table) -> pa.Table:
         keys, counts = frequent.value
-        for batch, data, ends in portions(batches, 1, PORTION):
+        code_of = GramCodes(block_codes["gram"].to_numpy().view(np.uint64), block_codes["code"].to_numpy())
+        parts = []
+        for batch, data, ends in _text_portions(block, PORTION):
             starts = np.concatenate([[0], ends[:-1]])
-            code = np.add.reduceat(tree.value.scores(byte_grams(data, ends)), starts)
+            code = np.add.reduceat(code_of(byte_grams(data, ends)), starts)
             rows, hashes = text_words(data, ends)
             at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
             known = keys[at] == hashes if len(keys) else np.zeros(len(hashes), bool)
             logs = np.bincount(rows[known], np.log10(counts[at[known]] + 0.1), batch.num_rows) + np.log10(n_texts + 0.1)
             rest = np.searchsorted(rows[~known], np.arange(batch.num_rows + 1))
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(ends - starts - 1), pa.array(np.bincount(rows, minlength=batch.num_rows) + 1),
+            parts.append(pa.RecordBatch.from_arrays([
+                batch.column("doc_id"), pa.array(ends - starts - 1), pa.array(np.bincount(rows, minlength=batch.num_rows) + 1),
                 pa.array(np.bincount(rows[known], minlength=batch.num_rows) + int(n_texts > 0)),
                 pa.array(logs), pa.array(code),
                 pa.ListArray.from_arrays(pa.array(rest, pa.int32()), pa.array(hashes[~known].view(np.int64))),
-            ], ["doc_id", "n_bytes", "n_tokens", "common", "logs", "score", "rare"])
+            ], ["doc_id", "n_bytes", "n_tokens", "common", "logs", "score", "rare"]))
+        return pa.Table.from_batches(parts)
 
-    scored = texts.select("doc_id", "text").mapInArrow(
+    scored = blocks.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(
         score, "doc_id bigint, n_bytes bigint, n_tokens bigint, common bigint, logs double, score double, rare array<bigint>"
     ).checkpoint()
+    grams.unpersist()
     rare = scored.select("doc_id", F.explode("rare").alias("gram")).join(words.where(~is_frequent), "gram", "left") \
         .groupBy("doc_id").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_logs"), F.count("n").alias("rare_known"))
     spread = float(np.log10(total + 0.1 * (distinct + 1)))

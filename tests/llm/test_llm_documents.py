@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from reelsight.llm.components import connected_components
-from reelsight.llm.context_tree import score_texts, train_context_tree
+from reelsight.llm.context_tree import block_grams, gram_scores, score_texts
 from reelsight.llm.decontamination import contaminated_documents
 from reelsight.llm.language import identify_languages, train_languages
 from reelsight.llm.near_duplicates import near_duplicates
@@ -122,11 +122,21 @@ def test_toxicity_of_held_out_texts(spark, documents):
     assert all(0 <= scores[i] < 0.5 for i in range(400, 405))
 
 
-def test_byte_probabilities_add_up_to_one(documents):
-    tree = train_context_tree(documents(sentences(11, 50)))
-    for before in (b"kato m", b"zzzzzz", b"\xff\xff\xff\xff\xffk"):
-        grams = np.array([int.from_bytes(before + bytes([byte]), "big") for byte in range(256)], np.uint64)
-        assert abs((10 ** tree.log10(grams)).sum() - 1) < 1e-4
+def test_byte_probabilities_add_up_to_one(spark, documents):
+    texts = documents(sentences(11, 50)).selectExpr("0L block", "text", "true training")
+    learned = texts.groupBy("block").applyInArrow(block_grams, "block bigint, gram bigint, n bigint").select("gram", "n")
+    contexts = [int.from_bytes(before, "big") for before in (b"kato m", b"zzzzzz", b"\xff\xff\xff\xff\xffk")]
+    asked = spark.createDataFrame([(256 * context + byte, 0) for context in contexts for byte in range(256)], "gram bigint, n bigint")
+    scores = gram_scores(learned.union(asked).groupBy("gram").agg(F.sum("n").alias("n")))
+    sums = dict(scores.groupBy(F.shiftright("gram", 8)).agg(F.sum(F.pow(F.lit(10.0), "code"))).collect())
+    assert all(abs(sums[context] - 1) < 1e-4 for context in contexts)
+
+
+def test_rare_contexts_are_learned_in_large_corpora(documents):
+    rare = "bcdfghjqvwxyz"
+    docs = documents([*sentences(12, 40, words=3000), rare, rare, rare])
+    row = score_texts(docs, F.col("doc_id") < 42).where("doc_id = 42").first()
+    assert row.bits_per_byte < 5
 
 
 def test_text_scores_beat_word_frequencies_on_held_out_documents(spark, sf001):
