@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Selected word positions of each mask: seven of up to eleven neighbouring words.
-MASKS = ((0, 1, 2, 4, 7, 8, 10), (0, 1, 3, 5, 6, 9, 10), (0, 2, 3, 4, 6, 7, 10))
+# Selected word positions of each mask: five of up to eleven neighbouring words.  Wherever one word in four
+# is replaced in a stretch of 12 to 20 words that keeps 12, at least one mask still fits between them.
+MASKS = ((0, 1, 2, 4, 6), (0, 1, 2, 5, 7), (0, 1, 3, 9, 10), (0, 4, 5, 8, 10),
+         (0, 5, 7, 9, 10))
 WORD_BREAK = r"[^\p{L}\p{N}]+"
 BROADCAST_ROWS = 1_000_000
 PASSAGE = 256
@@ -43,29 +45,30 @@ def seeded(table: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     return starts.withColumn("seed", F.explode(F.array(*seeds)))
 
 
-def overlap(document: Column, passage: Column) -> Column:
-    """The best stretch of two aligned word arrays.
+def overlap(document: Column, passage: Column, min_matched: int) -> Column:
+    """``matched, length`` of the best stretch of two aligned word arrays.
 
-    A stretch scores one for each equal pair of words and minus three for each
-    replaced one, so the best stretch keeps to at least three equal words in four.
+    It has the most equal words of all stretches with at most one word in four
+    replaced.  Null when no stretch holds ``min_matched`` equal words.
     """
-    equal = F.zip_with(document, passage, lambda a, b: a == b)
-    start = F.struct(F.lit(0).alias("score"), F.lit(0).alias("matched"), F.lit(0).alias("length"),
-                     F.lit(0).alias("best"), F.lit(0).alias("best_matched"), F.lit(0).alias("best_length"))
+    places = F.filter(F.transform(F.zip_with(document, passage, lambda a, b: a == b), lambda same, i: F.when(same, i)),
+                      lambda place: place.isNotNull())
+    nothing = F.lit(None).cast("struct<matched: int, length: int>")
 
-    def extend(state: Column, same: Column) -> Column:
-        fresh = state["score"] <= 0
-        gain = F.when(same, 1).otherwise(-3)
-        score = F.when(fresh, 0).otherwise(state["score"]) + gain
-        matched = F.when(fresh, 0).otherwise(state["matched"]) + same.cast("int")
-        size = F.when(fresh, 0).otherwise(state["length"]) + 1
-        better = score > state["best"]
-        return F.struct(score.alias("score"), matched.alias("matched"), size.alias("length"),
-                        F.when(better, score).otherwise(state["best"]).alias("best"),
-                        F.when(better, matched).otherwise(state["best_matched"]).alias("best_matched"),
-                        F.when(better, size).otherwise(state["best_length"]).alias("best_length"))
+    def best(places: Column) -> Column:
+        def narrow(found: Column, matched: Column) -> Column:
+            # Of the stretches that begin and end with an equal word and hold so many, the shortest has fewest replaced.
+            length = F.array_min(F.transform(F.sequence(F.lit(0), F.size(places) - matched), lambda first:
+                                             F.get(places, first + matched - 1) - F.get(places, first) + 1))
+            fitting = F.filter(F.array(F.struct(matched.alias("matched"), length.alias("length"))),
+                               lambda one: 3 * one["length"] <= 4 * one["matched"])
+            return F.when(found.isNotNull(), found).otherwise(F.get(fitting, F.lit(0)))
 
-    return F.aggregate(equal, start, extend)
+        counts = F.sequence(F.size(places), F.lit(min_matched), F.lit(-1))
+        return F.when(F.size(places) >= min_matched, F.aggregate(counts, nothing, narrow))
+
+    # As an array's only element, the places are found once and not wherever they are named.
+    return F.get(F.transform(F.array(places), best), F.lit(0))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_matched: int = 12,
@@ -93,10 +96,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_matched: i
     length = F.least(F.size("passage") - first, F.size("words") - first - shift)
     aligned = hits.select("doc_id", "item_id", F.slice("words", first + shift + 1, length).alias("document"),
                           F.slice("passage", first + 1, length).alias("passage")).distinct()
-    matches = aligned.select("doc_id", "item_id", overlap(F.col("document"), F.col("passage")).alias("found")) \
-        .groupBy("doc_id", "item_id").agg(F.max("found.best_matched").alias("matched"),
-                                          F.max_by("found.best_length", "found.best_matched").alias("length")) \
-        .where(F.col("matched") >= min_matched)
+    matches = aligned.select("doc_id", "item_id", overlap(F.col("document"), F.col("passage"), min_matched).alias("found")) \
+        .groupBy("doc_id", "item_id").agg(F.max("found").alias("found")).where("found is not null") \
+        .select("doc_id", "item_id", "found.*")
     return matches.groupBy("doc_id").agg(
         F.max(F.struct("matched", "length", (-F.col("item_id")).alias("item"))).alias("best"),
         F.count("*").alias("n_items"),

@@ -76,6 +76,25 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(documents):
     assert sorted(row.doc_id for row in rows) == list(range(len(texts)))
     sizes = {shard: sum(row["size"] for row in rows if row.shard == shard) for shard in range(4)}
     assert max(sizes.values()) - min(sizes.values()) < 400
+def test_short_passages_are_found_wherever_words_are_replaced(spark, documents):
+    items = [" ".join(text.split()[:size]) for text, size in zip(sentences(13, 2), (16, 20))]
+    before, after = sentences(14, 2, words=5)
+    texts, matched = [], []
+    for item, replaced in itertools.product(items, (2, 3)):
+        for places in itertools.combinations(range(len(item.split())), replaced):
+            words = ["replaced" if i in places else word for i, word in enumerate(item.split())]
+            texts.append(" ".join([before, *words, after]))
+            matched.append(len(words) - replaced)
+    # Ten equal words, then five replaced ones among fourteen more.
+    long = sentences(15, 1, words=29)[0]
+    texts.append(" ".join("replaced" if i in (10, 13, 16, 19, 22) else word for i, word in enumerate(long.split())))
+    # Twelve equal words, but no stretch of them with so few replaced.
+    texts.append(" ".join(word if i % 7 < 3 or i < 6 else "replaced" for i, word in enumerate(long.split())))
+    benchmark = spark.createDataFrame(list(enumerate([*items, long])), "item_id bigint, text string")
+    found = {row.doc_id: row.matched_words for row in contaminated_documents(documents(texts), benchmark).collect()}
+    assert found == dict(enumerate([*matched, 24]))
+
+
     for shard in range(4):
         slots = sorted(row.slot for row in rows if row.shard == shard)
         assert slots == list(range(len(slots)))
