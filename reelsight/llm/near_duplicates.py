@@ -26,8 +26,9 @@ from reelsight.session import checkpoint_root
 WORDS = 5
 # 42 bands of 5 minima miss a pair of similarity 0.75 once in 88,000 times.
 BANDS, MINIMA = 42, 5
-# Estimates from 210 minima stray from a similarity of 0.75 by 0.03: this leaves three times as much.
-LEAST_ESTIMATE = 0.66
+# Estimates from 210 minima stray from a similarity of 0.75 by 0.03: this leaves five times as much
+# and misses fewer than one such pair in a million.
+LEAST_ESTIMATE = 0.60
 BLOCK = 2048
 _seeds = np.random.default_rng(11)
 FACTORS = _seeds.integers(1, 1 << 63, BANDS * MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)

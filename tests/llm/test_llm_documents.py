@@ -13,7 +13,7 @@ from reelsight.llm.components import connected_components
 from reelsight.llm.context_tree import block_grams, gram_scores, score_texts
 from reelsight.llm.decontamination import contaminated_documents
 from reelsight.llm.language import identify_languages, train_languages
-from reelsight.llm.near_duplicates import near_duplicates
+from reelsight.llm.near_duplicates import BANDS, LEAST_ESTIMATE, MINIMA, near_duplicates
 from reelsight.llm.neighbours import nearest_neighbours
 from reelsight.llm.pseudonyms import pseudonymized
 from reelsight.llm.sharding import shard_by_bytes
@@ -51,6 +51,12 @@ def test_near_duplicates_equal_brute_force(documents):
     assert near_duplicates(documents(texts).limit(0)).count() == 0
 
 
+def test_signatures_keep_pairs_at_the_threshold():
+    n = BANDS * MINIMA
+    lost = sum(math.comb(n, equal) * 0.75 ** equal * 0.25 ** (n - equal) for equal in range(n) if equal < LEAST_ESTIMATE * n)
+    assert lost < 1e-6
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (7, 7), (None, 1)], "a bigint, b bigint")
     found = dict(map(tuple, connected_components(links).collect()))
