@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from reelsight.llm.language import LETTERS
 from reelsight.llm.textbytes import RangeHasher, mixed, portions, runs
+from reelsight.session import checkpoint_root
 
 STEMS = (4, 5, 6)
 PATTERNS = 4
@@ -48,16 +49,12 @@ def document_patterns(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.stack([shout, capitals > small, ends - starts < 200], axis=1)
 
 
-def _term_counts(docs: DataFrame, only: np.ndarray | None = None) -> DataFrame:
-    """``term, n``: in how many documents each term stands, or each of the sorted terms in ``only``."""
-    wanted = None if only is None else docs.sparkSession.sparkContext.broadcast(only)
+def _term_counts(docs: DataFrame) -> DataFrame:
+    """``term, n``: in how many documents each term stands."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, ends in portions(batches, 0, PORTION):
             rows, terms = document_terms(data, ends)
-            if wanted is not None:
-                known = wanted.value[np.minimum(np.searchsorted(wanted.value, terms), len(wanted.value) - 1)] == terms
-                rows, terms = rows[known], terms[known]
             # Sorting by term, then row, leaves repeats within a document side by side.
             order = np.lexsort((rows, terms))
             rows, terms = rows[order], terms[order]
@@ -79,17 +76,20 @@ def mine_lexicon(labelled: DataFrame, size: int = 512, support: int = 5) -> np.n
     """
     toxic, clean = labelled.where("toxic = 1"), labelled.where("toxic = 0")
     n_toxic, n_clean = toxic.count(), clean.count()
-    # At most 40 times the lexicon's size reaches the driver, whatever the corpus.
-    candidates = _term_counts(toxic).where(F.col("n") >= support).orderBy(F.desc("n"), "term").limit(40 * size).toPandas()
-    if candidates.empty or not n_clean:
+    if not n_clean:
         return np.empty(0, np.uint64)
-    terms = np.sort(candidates["term"].to_numpy().view(np.uint64))
-    in_clean = _term_counts(clean, terms).toPandas().set_index("term")["n"]
-    expected = (candidates["term"].map(in_clean).fillna(0) + 0.5) * n_toxic / n_clean
-    surprise = candidates["n"] * np.log(candidates["n"] / expected) - (candidates["n"] - expected)
-    marks = (candidates["n"] > 4 * expected) & (surprise > np.log(len(candidates)) + 2)
-    best = candidates[marks].assign(surprise=surprise).nlargest(size, "surprise")["term"]
-    return np.sort(best.to_numpy().view(np.uint64))
+    checkpoint_root(labelled.sparkSession)
+    candidates = _term_counts(toxic).where(F.col("n") >= support).checkpoint()
+    least = np.log(max(candidates.count(), 1)) + 2
+    n, expected = F.col("n"), F.col("expected")
+    in_clean = _term_counts(clean).withColumnRenamed("n", "n_clean")
+    # Only the best terms reach the driver; all candidates are compared where they are counted.
+    best = candidates.join(in_clean, "term", "left") \
+        .withColumn("expected", (F.coalesce("n_clean", F.lit(0)) + 0.5) * (n_toxic / n_clean)) \
+        .withColumn("surprise", n * F.log(n / expected) - (n - expected)) \
+        .where((n > 4 * expected) & (F.col("surprise") > float(least))) \
+        .orderBy(F.desc("surprise"), "term").limit(size).select("term").toPandas()["term"]
+    return np.sort(best.to_numpy(np.int64).view(np.uint64))
 
 
 def votes(data: np.ndarray, ends: np.ndarray, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,7 @@ from reelsight.llm.near_duplicates import BANDS, LEAST_ESTIMATE, MINIMA, near_du
 from reelsight.llm.neighbours import nearest_neighbours
 from reelsight.llm.pseudonyms import pseudonymized
 from reelsight.llm.sharding import shard_by_bytes
-from reelsight.llm.toxicity import score_toxicity, train_toxicity
+from reelsight.llm.toxicity import document_terms, mine_lexicon, score_toxicity, train_toxicity
 
 ODD = [None, "", " \n", "!!", "one"]
 
@@ -76,12 +76,6 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, documents):
     assert contaminated_documents(documents(texts), benchmark.limit(0)).count() == 0
 
 
-def test_shards_have_near_equal_bytes_and_gapless_slots(documents):
-    texts = ODD + sentences(4, 300, words=20) + ["same text"] * 150 + ["long " * 2000]
-    rows = shard_by_bytes(documents(texts), shards=4, ranges=16).collect()
-    assert sorted(row.doc_id for row in rows) == list(range(len(texts)))
-    sizes = {shard: sum(row["size"] for row in rows if row.shard == shard) for shard in range(4)}
-    assert max(sizes.values()) - min(sizes.values()) < 400
 def test_short_passages_are_found_wherever_words_are_replaced(spark, documents):
     items = [" ".join(text.split()[:size]) for text, size in zip(sentences(13, 2), (16, 20))]
     before, after = sentences(14, 2, words=5)
@@ -101,6 +95,12 @@ def test_short_passages_are_found_wherever_words_are_replaced(spark, documents):
     assert found == dict(enumerate([*matched, 24]))
 
 
+def test_shards_have_near_equal_bytes_and_gapless_slots(documents):
+    texts = ODD + sentences(4, 300, words=20) + ["same text"] * 150 + ["long " * 2000]
+    rows = shard_by_bytes(documents(texts), shards=4, ranges=16).collect()
+    assert sorted(row.doc_id for row in rows) == list(range(len(texts)))
+    sizes = {shard: sum(row["size"] for row in rows if row.shard == shard) for shard in range(4)}
+    assert max(sizes.values()) - min(sizes.values()) < 400
     for shard in range(4):
         slots = sorted(row.slot for row in rows if row.shard == shard)
         assert slots == list(range(len(slots)))
@@ -147,6 +147,14 @@ def test_toxicity_of_held_out_texts(spark, documents):
     assert all(0 <= scores[i] < 0.5 for i in range(400, 405))
 
 
+def test_lexicon_finds_markers_among_many_ordinary_words(documents):
+    texts = [text + (" grumbler" if i % 10 == 0 else "") for i, text in enumerate(sentences(16, 400, words=400))]
+    labelled = documents(texts).withColumn("toxic", (F.col("doc_id") % 2 == 0).cast("int"))
+    marker = np.frombuffer(b"grumbler\n", np.uint8)
+    found = mine_lexicon(labelled, size=1)
+    assert len(found) == 1 and found[0] in document_terms(marker, np.array([len(marker)]))[1]
+
+
 def test_byte_probabilities_add_up_to_one(spark, documents):
     texts = documents(sentences(11, 50)).selectExpr("0L block", "text", "true training")
     learned = texts.groupBy("block").applyInArrow(block_grams, "block bigint, gram bigint, n bigint").select("gram", "n")
