@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from reelsight import schemas
 
@@ -36,14 +36,18 @@ def decode_payload(payload) -> Column:
     rejected by every reader).
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    # Only standard JSON: no single quotes, no NaN/Infinity tokens.  Read as an
-    # array of one object, the payload cannot hold anything after the object.
+    # Only standard JSON: no single quotes, no NaN/Infinity tokens.  The payload is
+    # read as the first of two array elements.  Whatever follows its object would
+    # hide the second one, which names the payload's hash, or stand before it.
     # The test guards the user id only: a message without a usable user is
     # rejected whatever its other fields hold, and keeping the parse outside a
     # conditional lets all fields share one evaluation of it.
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    bodies = F.from_json(F.concat(F.lit("["), payload, F.lit("]")), ArrayType(schemas.PAYLOAD_TEXT), options)
-    one_object = F.ltrim(payload, F.lit(" \t\n\r")).startswith("{") & (F.size(bodies) == 1)
+    mark = F.xxhash64(payload).cast("string")
+    bodies = F.from_json(F.concat(F.lit("["), payload, F.lit(', {"mark": "'), mark, F.lit('"}]')),
+                         ArrayType(StructType([*schemas.PAYLOAD_TEXT.fields, StructField("mark", StringType())])), options)
+    one_object = (F.ltrim(payload, F.lit(" \t\n\r")).startswith("{") & (F.size(bodies) == 2)
+                  & (F.get(bodies, F.lit(1))["mark"] == mark))
     body = F.get(bodies, F.lit(0))
     return F.struct(
         F.when(one_object, whole_number(body["userId"])).alias("user_id"),

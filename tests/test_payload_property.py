@@ -57,7 +57,8 @@ bodies = st.fixed_dictionaries({}, optional={
 def payloads(draw):
     text = json.dumps(draw(bodies))
     damage = draw(st.sampled_from(["none", "cut", "single_quotes", "trailing", "spaces", "array", "nan",
-                                  "junk_object", "extra_brace", "second", "second_comma"]))
+                                  "junk_object", "extra_brace", "second", "second_comma",
+                                  "bracket", "bracket_junk", "bracket_second"]))
     if damage == "cut" and len(text) > 2:
         text = text[: draw(st.integers(1, len(text) - 1))]
     elif damage == "single_quotes":
@@ -76,6 +77,12 @@ def payloads(draw):
         text += text
     elif damage == "second_comma":
         text += ", " + text
+    elif damage == "bracket":
+        text += "]"
+    elif damage == "bracket_junk":
+        text += "] junk"
+    elif damage == "bracket_second":
+        text += "],[1"
     elif damage == "nan":
         text = '{"userId": NaN}'
     return text
