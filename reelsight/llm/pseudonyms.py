@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ROUNDS = 8
 
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 PHONE = r"(?<![\d+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
 DATE = r"(?<![\d/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}|\d{1,2}\.\d{1,2}\.\d{4})(?!\d|[/.-]\d)"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\d|\.\d)"
@@ -24,6 +24,11 @@ CARD = r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d
 SECRET = r"(?<![\p{L}\p{N}])(?:[0-9a-f]{40}|[0-9A-F]{40}|[0-9a-f]{64}|[0-9A-F]{64})(?![\p{L}\p{N}])"
 PERSONAL = "|".join((EMAIL, PHONE, DATE, ADDRESS, SOCIAL, SECRET, CARD))
 
+# Code points from the first to the last of a script's letters: digits, Latin, Greek, Cyrillic, Hebrew,
+# Arabic, kana, Han and Hangul.
+SCRIPTS = ((48, 57), (65, 90), (97, 122), (192, 214), (216, 222), (223, 246), (248, 255), (256, 591), (913, 929), (945, 969),
+           (1040, 1071), (1072, 1103), (1488, 1514), (1569, 1594), (12353, 12438), (12449, 12538), (19968, 40956), (44032, 55203))
+
 # The days from 1900-01-01 to 2099-12-31, as a product of two factors to permute over.
 FIRST_DAY, DAY_FACTORS = "1900-01-01", (17, 4297)
 
@@ -64,6 +69,28 @@ def permuted_text(value: Column, key: str, alphabets: tuple[str, ...] = (DIGITS,
     return F.array_join(F.zip_with(own, places, lambda letters, at: F.substr(letters, at.cast("int") + 1, F.lit(1))), "")
 
 
+def permuted_letters(value: Column, key: str) -> Column:
+    """Like ``permuted_text`` for text with letters of any script: those beyond ASCII stay near their code point.
+
+    Each is exchanged within its range of ``SCRIPTS``, or else within its row of 16 code points.
+    """
+    codes = F.transform(F.split(value, ""), F.ascii)
+
+    def bounds(code: Column) -> Column:
+        first, size = F.floor(code / 16) * 16, F.lit(16)
+        for start, end in SCRIPTS:
+            inside = code.between(start, end)
+            first, size = F.when(inside, start).otherwise(first), F.when(inside, end - start + 1).otherwise(size)
+        kept = (code < 128) & ~F.char(code).rlike("[0-9A-Za-z]")
+        return F.struct(F.when(kept, code).otherwise(first).cast("bigint").alias("first"),
+                        F.when(kept, 1).otherwise(size).cast("bigint").alias("size"))
+
+    own = F.transform(codes, bounds)
+    places = permuted(F.zip_with(codes, own, lambda code, at: code - at["first"]), own["size"], key)
+    return F.array_join(F.zip_with(own, places, lambda at, place: F.decode(
+        F.unhex(F.lpad(F.hex(at["first"] + place), 8, "0")), "UTF-32")), "")
+
+
 def luhn_sum(digits: Column, doubled: int) -> Column:
     """Luhn sum of a digit string; ``doubled`` is 1 to double from the second last digit on, 0 from the last."""
     reverse = F.split(F.reverse(digits), "")
@@ -98,15 +125,26 @@ def address_pseudonym(value: Column, key: str) -> Column:
 
 
 def date_pseudonym(value: Column, key: str) -> Column:
+    """Another date in the same notation; dates that only fit month first stay apart from those that fit day first."""
     first, second = DAY_FACTORS
+    start = F.to_date(F.lit(FIRST_DAY))
+    date = lambda day: F.date_add(start, day.cast("int"))
+
+    def moved(day: Column) -> Column:
+        parts = permuted(F.array(day % first, F.floor(day / first)), F.array(F.lit(first), F.lit(second)), key)
+        return F.get(parts, F.lit(0)) + first * F.get(parts, F.lit(1))
+
     result = value
     # Later formats come first in the chain below, so a value is read by the earliest that fits.
     for pattern in ("M/d/yyyy", "d.M.yyyy", "d/M/yyyy", "yyyy-MM-dd"):
-        day = F.datediff(F.try_to_date(value, pattern), F.to_date(F.lit(FIRST_DAY)))
-        moved = permuted(F.array(day % first, F.floor(day / first)), F.array(F.lit(first), F.lit(second)), key)
-        date = F.date_add(F.to_date(F.lit(FIRST_DAY)), (F.get(moved, F.lit(0)) + first * F.get(moved, F.lit(1))).cast("int"))
+        day = F.datediff(F.try_to_date(value, pattern), start)
+        new = moved(day)
+        if pattern == "M/d/yyyy":
+            # Only days after the 12th are read month first, so the permutation is repeated until it meets one.
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(100)), new, lambda at, _: F.when(
+                F.dayofmonth(date(at)) > 12, at).otherwise(moved(at)))
         padded = pattern.replace("d", "dd").replace("M", "MM") if len(pattern) < 10 else pattern
-        shown = F.when(F.length(value) == 10, F.date_format(date, padded)).otherwise(F.date_format(date, pattern))
+        shown = F.when(F.length(value) == 10, F.date_format(date(new), padded)).otherwise(F.date_format(date(new), pattern))
         result = F.when(day.between(0, first * second - 1), shown).otherwise(result)
     return result
 
@@ -116,7 +154,9 @@ def pseudonym(value: Column, key: str) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     at = F.instr(value, "@")
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])|^\+", 0)
-    return (F.when(at > 0, F.concat(permuted_text(F.substr(value, F.lit(1), at - 1), key), F.substr(value, at)))
+    name = F.substr(value, F.lit(1), at - 1)
+    renamed = F.when(name.rlike(r"[^\x00-\x7F]"), permuted_letters(name, key)).otherwise(permuted_text(name, key))
+    return (F.when(at > 0, F.concat(renamed, F.substr(value, at)))
             .when(value.startswith("+"), F.concat(country, number_pseudonym(F.substr(value, F.length(country) + 1), key)))
             .when(whole(DATE), date_pseudonym(value, key))
             .when(whole(ADDRESS), address_pseudonym(value, key))

@@ -207,3 +207,22 @@ def test_neighbours_of_odd_and_equal_vectors(spark):
         assert [rank for rank, _ in sorted(answers)] == [1, 2, 3, 4, 5]
         hits += len({vec for _, vec in answers} & set(true.tolist()))
     assert hits >= 0.9 * 5 * len(found)
+
+
+def test_pseudonyms_of_long_addresses_and_names_in_any_script(documents):
+    # All addresses here are made up for the test.
+    names = ["李雷", "müller", "иван.п", "josé_1"]
+    texts = ["x@" + "a." * 100_000 + "a", *[f"write to {name}@example.com" for name in names]]
+    found = [row.text for row in pseudonymized(documents(texts), "key").orderBy("doc_id").collect()]
+    assert len(found[0]) == len(texts[0]) and found[0][1:] == texts[0][1:]
+    for name, text in zip(names, found[1:]):
+        renamed = text.removeprefix("write to ").removesuffix("@example.com")
+        assert len(renamed) == len(name) and renamed.isprintable()
+        assert sum(a == b for a, b in zip(name, renamed) if a.isalpha()) <= 1
+
+
+def test_slash_dates_keep_one_pseudonym_each(documents):
+    days = np.arange("2019-01-01", "2024-01-01", dtype="datetime64[D]").astype(str)
+    values = {f"{d}/{m}/{y}" for y, m, d in (day.split("-") for day in days)} | {f"{m}/{d}/{y}" for y, m, d in (day.split("-") for day in days)}
+    found = {row.text for row in pseudonymized(documents(sorted(values)), "key").collect()}
+    assert len(found) == len(values)
