@@ -2,11 +2,13 @@
 
 Documents with equal sets are merged first.  For the others, many universal hash
 functions each keep their smallest value over the set; groups of such minima form
-bands, and documents that share a band are candidates.  Every member of a band's
-bucket is compared with the bucket's centre, the document that shares most buckets
-with others, and what that links is merged into components.  Only where a bucket
-still holds several components are its members compared across them, so large
-groups of copies cost one comparison a member and no link is missed.
+bands, and documents that share a band are candidates.
+
+A large group of copies shares buckets of any size, so its members are not all
+compared with each other.  First each document outside its bucket's largest
+component meets a few members of that component, and the likeliest pairs are
+confirmed and merged; a few rounds of this unite nearly every group.  Then those
+that still stand outside meet every member of their buckets, so no link is missed.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsight.functions import ranked
 from reelsight.llm.components import connected_components
-from reelsight.llm.textbytes import RangeHasher, mixed, portions, runs
+from reelsight.llm.textbytes import WORD_BYTES, RangeHasher, mixed, portions, runs
 from reelsight.session import checkpoint_root
 
 WORDS = 5
@@ -29,14 +32,14 @@ BANDS, MINIMA = 42, 5
 # Estimates from 210 minima stray from a similarity of 0.75 by 0.03: this leaves five times as much
 # and misses fewer than one such pair in a million.
 LEAST_ESTIMATE = 0.60
+# Members of a component that outsiders meet in one round, the pairs of each outsider confirmed then, and the rounds.
+CENTRES, CONFIRMED, ROUNDS = 4, 3, 3
 BLOCK = 2048
+FILTER_BITS = 1 << 27
 _seeds = np.random.default_rng(11)
 FACTORS = _seeds.integers(1, 1 << 63, BANDS * MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _seeds.integers(0, 1 << 63, BANDS * MINIMA, np.uint64)
 PLACES = _seeds.integers(1, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
-# ASCII white space becomes 0, capitals their lower-case letters.
-WORD_BYTES = np.array([0 if byte == 32 or 9 <= byte <= 13 else byte + 32 if 65 <= byte <= 90 else max(byte, 1)
-                       for byte in range(256)], np.uint8)
 
 
 def shingle_sets(data: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
@@ -67,92 +70,135 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_id, minima``; the last two are null for documents without words."""
+    """``doc_id, n_shingles, set_id, bands, low``; all but the first two are null for documents without words.
+
+    ``bands`` holds a hash of each band's minima, ``low`` the lowest byte of every
+    minimum: enough to estimate similarity, as different minima rarely share it.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, ends in portions(batches, limit=2_000_000):
             sets = shingle_sets(data, ends)
+            smallest = [minima(own) if len(own) else None for own in sets]
+            bands = [None if own is None else mixed(own.reshape(BANDS, MINIMA).astype(np.uint64) @ PLACES + TERMS[:BANDS]).view(np.int64)
+                     for own in smallest]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(map(len, sets), pa.int64()),
                 pa.array([hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None for own in sets], pa.binary()),
-                pa.array([minima(own).tobytes() if len(own) else None for own in sets], pa.binary()),
-            ], ["doc_id", "n_shingles", "set_id", "minima"])
+                pa.array(bands, pa.list_(pa.int64())),
+                pa.array([None if own is None else own.astype(np.uint8).tobytes() for own in smallest], pa.binary()),
+            ], ["doc_id", "n_shingles", "set_id", "bands", "low"])
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")) \
-        .mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_id binary, minima binary")
-
+        .mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>, low binary")
 
-def band_members(signed: DataFrame) -> DataFrame:
-    """``doc_id, place, band``: one row for every band of every document."""
-    width = 4 * MINIMA
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("minima", i * width + 1, width)) for i in range(BANDS)])
-    return signed.select("doc_id", F.posexplode(bands).alias("place", "band"))
 
+def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, shingles`` of the wanted documents: their whole sets as sorted 64-bit hashes.
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, similar: int) -> DataFrame:
-    """Those of the pairs ``a, b`` whose full sets share at least ``similar`` percent of their union.
-
-    Sets are compared by 32 bits of each shingle's hash, which halves what a pair carries.
+    A bitmap of the wanted ids, 16 MB at most, keeps most other texts out of the shuffle.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, ends in portions(batches, limit=2_000_000):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
-                [own.astype(np.uint32).tobytes() for own in shingle_sets(data, ends)], pa.binary())], ["doc_id", "shingles"])
+                [own.tobytes() for own in shingle_sets(data, ends)], pa.binary())], ["doc_id", "shingles"])
+
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    at = F.bitmap_bit_position(place)
+    octet = F.conv(F.hex(F.substr("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    bit = F.floor(octet / F.pow(F.lit(2), at % 8)) % 2
+    likely = texts.join(F.broadcast(bits), (F.bitmap_bucket_number(place) == F.col("bucket")) & (bit == 1), "left_semi")
+    return likely.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
+        .mapInArrow(sets, "doc_id bigint, shingles binary")
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """Those of the pairs ``a, b`` whose full sets share at least ``similar`` percent of their union."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for first, second in zip(batch.column("a_set"), batch.column("b_set")):
-                a, b = (np.frombuffer(own.as_buffer(), np.uint32) for own in (first, second))
+                a, b = (np.frombuffer(own.as_buffer(), np.uint64) for own in (first, second))
                 shared = len(a) + len(b) - len(np.union1d(a, b))
                 kept.append(100 * shared >= similar * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).distinct().union(pairs.select("b").distinct()).distinct()
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")) \
-        .join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    full = texts.mapInArrow(sets, "doc_id bigint, shingles binary").checkpoint()
-    both = pairs.join(full.toDF("a", "a_set"), "a").join(full.toDF("b", "b_set"), "b")
+    both = pairs.join(sets.toDF("a", "a_set"), "a").join(sets.toDF("b", "b_set"), "b")
     return both.select("a", "b", "a_set", "b_set").mapInArrow(compare, "a bigint, b bigint")
 
 
-def signatures_agree(a: Column, b: Column) -> Column:
-    """Whether so many minima are equal that the sets may be similar enough."""
-    places = F.array(*[F.lit(4 * i + 1) for i in range(BANDS * MINIMA)])
-    equal = F.filter(places, lambda at: F.substr(a, at, F.lit(4)) == F.substr(b, at, F.lit(4)))
-    return F.size(equal) >= LEAST_ESTIMATE * BANDS * MINIMA
-
-
-def pairs_across(members: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of different components in one bucket whose signatures agree, each pair once.
+def central_pairs(named: DataFrame, single: DataFrame, similar: int, turn: int) -> DataFrame:
+    """Pairs ``a, b`` that bring outsiders to the largest component of one of their buckets.
 
-    ``members`` has ``band, n, place, doc_id, component, minima``, ``n`` being the
-    bucket's size.  Large buckets are cut into blocks of about ``BLOCK`` members and
-    every two blocks meet in a group of their own, so no task holds a whole bucket.
+    ``named`` has ``band, doc_id, component``.  Every document outside a bucket's
+    largest component is paired with a few random members of it; only its likeliest
+    pairs that may be similar enough are returned.  In the first turn a bucket
+    counts as one component.
     """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))) \
-        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                "own", "place", "doc_id", "component", "minima")
+    side = F.col("component") if turn else F.lit(0)
+    chosen = [F.min_by("doc_id", F.xxhash64(F.lit(turn * CENTRES + i), "doc_id")) for i in range(CENTRES)]
+    sides = named.groupBy("band", side.alias("side")).agg(F.count("*").alias("n"), F.array(*chosen).alias("centres"))
+    largest = sides.groupBy("band").agg(F.max_by("centres", F.struct("n", "side")).alias("centres"),
+                                        F.max_by("side", F.struct("n", "side")).alias("side"), F.count("*").alias("sides"))
+    met = named.join(largest.where("sides > 1" if turn else "true"), "band").where(side != F.col("side") if turn else F.lit(True)) \
+        .select("doc_id", F.explode(F.array_distinct("centres")).alias("centre")).where("doc_id <> centre").distinct()
+    signs = single.select("doc_id", "n_shingles", "low")
+    likely = met.join(signs, "doc_id").join(signs.toDF("centre", "n_centre", "low_centre"), "centre") \
+        .where(F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * similar) \
+        .withColumn("equal", equal_minima(F.col("low"), F.col("low_centre"))).where(F.col("equal") >= LEAST_ESTIMATE * BANDS * MINIMA)
+    best = ranked(likely.select("doc_id", "centre", "equal"), ["doc_id"], [F.desc("equal"), F.asc("centre")], CONFIRMED)
+    return best.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+
+
+def equal_minima(a: Column, b: Column) -> Column:
+    """How many minima agree."""
+    places = F.sequence(F.lit(1), F.lit(BANDS * MINIMA))
+    return F.size(F.filter(places, lambda at: F.substr(a, at, F.lit(1)) == F.substr(b, at, F.lit(1))))
+
+
+def pairs_across(members: DataFrame, similar: int) -> DataFrame:
+    """Pairs ``a, b`` of different components in one bucket that may be similar enough.
+
+    ``members`` has ``band, doc_id, component, n_shingles, low, outside, n_outside,
+    n_inside``: whether the document stands outside the bucket's largest component,
+    and how many members do and do not.  Both sides are cut into blocks of about
+    ``BLOCK``; each block of outsiders meets every block in a group of its own, so no
+    task holds a whole bucket, and members of the largest component never meet.
+    """
+    outer, inner = (F.ceil(F.col(name) / BLOCK).cast("int") for name in ("n_outside", "n_inside"))
+    hashed = F.xxhash64("doc_id")
+    own = F.when(F.col("outside"), F.pmod(hashed, outer)).otherwise(outer + F.pmod(hashed, F.greatest(inner, F.lit(1)))).cast("int")
+    last = F.when(F.col("outside"), outer + inner - 1).otherwise(outer - 1)
+    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last))) \
+        .select("band", F.least("own", "other").alias("low_block"), F.greatest("own", "other").alias("high_block"),
+                "own", "doc_id", "component", "n_shingles", "low")
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, components, own = (group[name].to_numpy() for name in ("doc_id", "component", "own"))
-        signs = np.stack([np.frombuffer(one.as_buffer(), np.uint32) for one in group["minima"]])
-        place, within = group["place"][0].as_py(), group["low"][0] == group["high"][0]
+        ids, components, own, sizes = (group[name].to_numpy() for name in ("doc_id", "component", "own", "n_shingles"))
+        signs = np.stack([np.frombuffer(one.as_buffer(), np.uint8) for one in group["low"]])
+        within = group["low_block"][0] == group["high_block"][0]
         found = [(ids[:0], ids[:0])]
         for i in range(len(ids)):
-            others = np.flatnonzero((ids > ids[i]) & (components != components[i]) & (within | (own != own[i])))
-            equal = signs[others] == signs[i]
-            enough = equal.sum(axis=1) >= LEAST_ESTIMATE * BANDS * MINIMA
-            # A pair that shares several bands is reported in the first of them.
-            first = equal[enough].reshape(-1, BANDS, MINIMA).all(axis=2).argmax(axis=1) == place
-            partners = ids[others[enough][first]]
+            others = np.flatnonzero((ids > ids[i]) & (components != components[i]) & (within | (own != own[i]))
+                                    & (100 * np.minimum(sizes, sizes[i]) >= similar * np.maximum(sizes, sizes[i])))
+            partners = ids[others[(signs[others] == signs[i]).sum(axis=1) >= LEAST_ESTIMATE * BANDS * MINIMA]]
             found.append((np.full(len(partners), ids[i]), partners))
         return pa.table(dict(zip("ab", map(np.concatenate, zip(*found)))))
 
-    return met.groupBy("band", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    return met.groupBy("band", "low_block", "high_block").applyInArrow(compare, "a bigint, b bigint").distinct()
+
+
+def with_components(members: DataFrame, found: DataFrame | None) -> DataFrame:
+    """``band, doc_id, component``; a document without links is its own component."""
+    if found is None:
+        return members.withColumn("component", F.col("doc_id"))
+    return members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
+        .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
 
 
 def near_duplicates(docs: DataFrame, similar: int = 75) -> DataFrame:
@@ -162,41 +208,41 @@ def near_duplicates(docs: DataFrame, similar: int = 75) -> DataFrame:
     words in a row share at least ``similar`` percent of their union; a component
     is named by its smallest ``doc_id``, which is kept.  Texts that are null,
     empty or blank have no shingles and stay alone.  Repeated rows of one id
-    belong to one component.
+    belong to one component if their texts are equal, and are judged by any one
+    of their texts if not.
     """
     checkpoint_root(docs.sparkSession)
     signed = signatures(docs).checkpoint()
-    worded = signed.where("set_id is not null")
     # Equal sets need no comparison: their smallest document stands for all of them.
-    groups = worded.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    single = worded.dropDuplicates(["doc_id"]).join(groups, ["set_id", "doc_id"]).checkpoint()
-    members = band_members(single)
-    buckets = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = members.join(buckets, "band").checkpoint()
-    weight = shared.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    centres = shared.join(weight, "doc_id").groupBy("band").agg(
-        F.max_by("doc_id", F.struct("weight", -F.col("doc_id"))).alias("centre"))
-    minima_of = lambda name: single.select(F.col("doc_id").alias(name), F.col("minima").alias(f"{name}_minima"))
-    near_centre = shared.join(centres, "band").where("doc_id <> centre") \
-        .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct() \
-        .join(minima_of("a"), "a").join(minima_of("b"), "b") \
-        .where(signatures_agree(F.col("a_minima"), F.col("b_minima"))).select("a", "b").checkpoint()
-    links = confirmed_links(near_centre, docs, similar).checkpoint()
-    found = connected_components(links)
-
-    # Buckets that still hold several components may hide links between members other than the centre.
-    named = shared.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .select("band", "place", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    open_buckets = named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.count("*").alias("n")).where("low <> high and n > 2").select("band", "n")
-    rest = named.join(open_buckets, "band").join(single.select("doc_id", "minima"), "doc_id")
-    across = pairs_across(rest).join(near_centre, ["a", "b"], "left_anti").checkpoint()
-    further = confirmed_links(across, docs, similar).checkpoint()
+    groups = signed.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), *[F.first(name).alias(name) for name in ("n_shingles", "bands", "low")])
+    single = groups.checkpoint()
+    bands = single.select("doc_id", F.explode("bands").alias("band"))
+    crowded = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = bands.join(crowded, "band").checkpoint()
+    sets = full_sets(docs, shared.select("doc_id").distinct()).checkpoint()
+
+    links = found = None
+    for turn in range(ROUNDS):
+        new = confirmed_links(central_pairs(with_components(shared, found), single, similar, turn), sets, similar).checkpoint()
+        if new.isEmpty():
+            break
+        links = new if links is None else links.unionByName(new)
+        found = connected_components(links)
+
+    named = with_components(shared, found)
+    sides = named.groupBy("band", "component").agg(F.count("*").alias("n"))
+    open_buckets = sides.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
+                                             F.max("n").alias("n_inside"), F.sum("n").alias("n"), F.count("*").alias("sides")) \
+        .where("sides > 1").select("band", "largest", "n_inside", (F.col("n") - F.col("n_inside")).alias("n_outside"))
+    rest = named.join(open_buckets, "band").withColumn("outside", F.col("component") != F.col("largest")) \
+        .join(single.select("doc_id", "n_shingles", "low"), "doc_id")
+    further = confirmed_links(pairs_across(rest, similar), sets, similar).checkpoint()
     if not further.isEmpty():
-        found = connected_components(links.unionByName(further))
+        found = connected_components(further if links is None else links.unionByName(further))
 
-    named_sets = groups.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
-        .select("set_id", F.coalesce("component", "doc_id").alias("component_id"))
-    return signed.join(named_sets, "set_id", "left").select(
+    components = groups.select("set_id", "doc_id") if found is None else \
+        groups.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("set_id", F.coalesce("component", "doc_id").alias("doc_id"))
+    return signed.select("doc_id", "n_shingles", "set_id").join(components.toDF("set_id", "component_id"), "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")) \
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
