@@ -201,8 +201,8 @@ def weigh_long_contexts(table: pa.Table) -> pa.Table:
     return pa.table({
         "gram": pa.chunked_array([pa.array(grams.view(np.int64)), pa.nulls(len(node), pa.int64())]),
         "chances": pa.chunked_array([packed, pa.nulls(len(node), pa.binary())]),
-        "node": pa.chunked_array([pa.nulls(len(grams), pa.int64()), pa.array(node)]),
-        "worth": pa.chunked_array([pa.nulls(len(grams), pa.float64()), pa.array(worth)]),
+        "node": pa.chunked_array([pa.nulls(len(grams), pa.int64()), pa.array(node, pa.int64())]),
+        "worth": pa.chunked_array([pa.nulls(len(grams), pa.float64()), pa.array(worth, pa.float64())]),
     }).combine_chunks()
 
 

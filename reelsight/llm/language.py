@@ -44,7 +44,7 @@ def trigram_counts(labelled: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
-        for batch, data, ends in portions(batches):
+        for batch, data, ends in portions(batches, limit=2_000_000):
             buckets, starts, places = word_trigrams(data)
             if not len(starts):
                 continue
@@ -123,7 +123,8 @@ def identify_languages(docs: DataFrame, names: list[str], table: np.ndarray) ->
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = shared.value
-        for batch, data, ends in portions(batches):
+        # Every letter takes a number for each language.
+        for batch, data, ends in portions(batches, limit=8_000_000 // (len(names) + 1)):
             buckets, starts, places = word_trigrams(data)
             total = np.zeros((batch.num_rows, len(names) + 1), np.float32)
             rows = np.searchsorted(ends, places, "right")

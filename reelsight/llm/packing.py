@@ -88,13 +88,14 @@ class WordEncoder:
         """Remember the ids of new words.
 
         Words of letters with punctuation behind them are remembered in two parts;
-        their joined ids are returned.
+        their joined ids are returned.  Letters whose lower case adds a mark, as that of
+        "İ" does, keep their punctuation, since the tokenizer joins it to the mark.
         """
         if not words:
             return {}
         stems = _strings(pc.ascii_rtrim(pa.array(words), string.punctuation)) if self.splits_punctuation else words
         pairs = [(word, stem, word[len(stem):]) for word, stem in zip(words, stems)
-                 if len(stem) < len(word) and stem.isalpha()]
+                 if len(stem) < len(word) and stem.isalpha() and stem.lower().isalpha()]
         wanted = set(words).difference([pair[0] for pair in pairs])
         wanted.update(part for pair in pairs for part in pair[1:] if part not in self.known)
         plain = [word for word in wanted if word.isalpha() and word.islower() and max(word) <= LATIN[-1]] \

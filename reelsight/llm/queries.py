@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsight.llm import context_tree, decontamination, language, near_duplicates, neighbours, packing, pseudonyms, sharding, token_counts, toxicity
+from reelsight.llm import context_tree, decontamination, language, near_duplicates, neighbours, packing, pseudonyms, sharding, simhash, token_counts, toxicity
 from reelsight.tables import read_table
 
 PACKAGE_FOLDER = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -100,6 +100,11 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicates(documents(spark, folder))
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of those that differ in at most four bits."""
+    return simhash.simhash_duplicates(documents(spark, folder))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings for every twentieth one, by inner product."""
     vectors = corpus_table(spark, folder, "embeddings")

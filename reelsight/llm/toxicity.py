@@ -49,43 +49,43 @@ def document_patterns(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.stack([shout, capitals > small, ends - starts < 200], axis=1)
 
 
-def _term_counts(docs: DataFrame) -> DataFrame:
-    """``term, n``: in how many documents each term stands."""
+def _term_counts(labelled: DataFrame) -> DataFrame:
+    """``term, n, n_clean``: in how many toxic and in how many clean documents each term stands."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, data, ends in portions(batches, 0, PORTION):
+        for batch, data, ends in portions(batches, 0, PORTION):
+            toxic = batch.column("toxic").to_numpy()
             rows, terms = document_terms(data, ends)
             # Sorting by term, then row, leaves repeats within a document side by side.
             order = np.lexsort((rows, terms))
             rows, terms = rows[order], terms[order]
             fresh = np.ones(len(terms), bool)
             fresh[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
-            found, counts = np.unique(terms[fresh], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["term", "n"])
+            found, places = np.unique(terms[fresh], return_inverse=True)
+            counts = [np.bincount(places, toxic[rows[fresh]] == label, len(found)).astype(np.int64) for label in (1, 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), *map(pa.array, counts)], ["term", "n", "n_clean"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(count, "term bigint, n bigint") \
-        .groupBy("term").agg(F.sum("n").alias("n"))
+    return labelled.select(F.col("text").cast("string"), "toxic").mapInArrow(count, "term bigint, n bigint, n_clean bigint") \
+        .groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_clean").alias("n_clean"))
 
 
 def mine_lexicon(labelled: DataFrame, size: int = 512, support: int = 5) -> np.ndarray:
     """Terms that mark toxic documents best, sorted: frequent in them and rare in clean ones.
 
-    Counts cover all labelled rows.  Terms are ranked by how unlikely their count in
-    toxic documents is, given their rate in clean ones; those that chance may well
-    bring up among so many candidates are left out.
+    Counts cover all labelled rows, in one pass over their texts.  Terms are ranked by
+    how unlikely their count in toxic documents is, given their rate in clean ones;
+    those that chance may well bring up among so many candidates are left out.
     """
-    toxic, clean = labelled.where("toxic = 1"), labelled.where("toxic = 0")
-    n_toxic, n_clean = toxic.count(), clean.count()
-    if not n_clean:
-        return np.empty(0, np.uint64)
     checkpoint_root(labelled.sparkSession)
-    candidates = _term_counts(toxic).where(F.col("n") >= support).checkpoint()
+    sizes = dict(labelled.groupBy("toxic").count().collect())
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    if not n_toxic or not n_clean:
+        return np.empty(0, np.uint64)
+    candidates = _term_counts(labelled).where(F.col("n") >= support).checkpoint()
     least = np.log(max(candidates.count(), 1)) + 2
     n, expected = F.col("n"), F.col("expected")
-    in_clean = _term_counts(clean).withColumnRenamed("n", "n_clean")
     # Only the best terms reach the driver; all candidates are compared where they are counted.
-    best = candidates.join(in_clean, "term", "left") \
-        .withColumn("expected", (F.coalesce("n_clean", F.lit(0)) + 0.5) * (n_toxic / n_clean)) \
+    best = candidates.withColumn("expected", (F.col("n_clean") + 0.5) * (n_toxic / n_clean)) \
         .withColumn("surprise", n * F.log(n / expected) - (n - expected)) \
         .where((n > 4 * expected) & (F.col("surprise") > float(least))) \
         .orderBy(F.desc("surprise"), "term").limit(size).select("term").toPandas()["term"]

@@ -226,3 +226,9 @@ def test_slash_dates_keep_one_pseudonym_each(documents):
     values = {f"{d}/{m}/{y}" for y, m, d in (day.split("-") for day in days)} | {f"{m}/{d}/{y}" for y, m, d in (day.split("-") for day in days)}
     found = {row.text for row in pseudonymized(documents(sorted(values)), "key").collect()}
     assert len(found) == len(values)
+
+
+def test_text_scores_without_training_texts(documents):
+    rows = {row.doc_id: row for row in score_texts(documents(["abc def", None]), F.lit(False)).collect()}
+    assert (rows[0].train_tokens, rows[0].n_known, rows[0].bits_per_byte, rows[1].n_tokens) == (0, 0, 8.0, 1)
+    assert score_texts(documents(["abc"]).limit(0), F.lit(True)).count() == 0

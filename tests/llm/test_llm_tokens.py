@@ -9,7 +9,7 @@ import pytest
 from reelsight.llm.packing import balanced_windows, fitting_windows, pack_documents
 from reelsight.llm.token_counts import PieceCounter, count_tokens
 
-TEXTS = [None, "", " ", "One word.", "It's <|endoftext|> A\x1cb <|ENDOFTEXT|> x\xa0y", "é́ Straße ÉTÉ 日本 12,5",
+TEXTS = [None, "", " ", "One word.", "It's <|endoftext|> A\x1cb <|ENDOFTEXT|> x\xa0y", "é́ Straße ÉTÉ 日本 12,5", "BELEDİYESİ, DİYETİSYENİ. İ! ǅ.",
          "a" * 3000, "word " * 9000, "line\n" * 500, "word " * 9000]
 
 
