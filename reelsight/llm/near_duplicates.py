@@ -8,7 +8,8 @@ A large group of copies shares buckets of any size, so its members are not all
 compared with each other.  First each document outside its bucket's largest
 component meets a few members of that component, and the likeliest pairs are
 confirmed and merged; a few rounds of this unite nearly every group.  Then those
-that still stand outside meet every member of their buckets, so no link is missed.
+that still stand outside are compared with every member of their buckets, block by
+block and without naming pairs that are not linked, so no link is missed.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ BANDS, MINIMA = 42, 5
 LEAST_ESTIMATE = 0.60
 # Members of a component that outsiders meet in one round, the pairs of each outsider confirmed then, and the rounds.
 CENTRES, CONFIRMED, ROUNDS = 4, 3, 3
-BLOCK = 2048
-FILTER_BITS = 1 << 27
+BLOCK = 1 << 19
+FILTER_BITS = 1 << 25
 _seeds = np.random.default_rng(11)
 FACTORS = _seeds.integers(1, 1 << 63, BANDS * MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _seeds.integers(0, 1 << 63, BANDS * MINIMA, np.uint64)
@@ -96,7 +97,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id, shingles`` of the wanted documents: their whole sets as sorted 64-bit hashes.
 
-    A bitmap of the wanted ids, 16 MB at most, keeps most other texts out of the shuffle.
+    A bitmap of the wanted ids, 4 MB at most, keeps most other texts out of the shuffle.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,13 +147,14 @@ def central_pairs(named: DataFrame, single: DataFrame, similar: int, turn: int)
     largest = sides.groupBy("band").agg(F.max_by("centres", F.struct("n", "side")).alias("centres"),
                                         F.max_by("side", F.struct("n", "side")).alias("side"), F.count("*").alias("sides"))
     met = named.join(largest.where("sides > 1" if turn else "true"), "band").where(side != F.col("side") if turn else F.lit(True)) \
-        .select("doc_id", F.explode(F.array_distinct("centres")).alias("centre")).where("doc_id <> centre").distinct()
+        .select("doc_id", F.explode(F.array_distinct("centres")).alias("centre")).where("doc_id <> centre")
+    # Pairs that meet in many buckets are the likeliest; only they take signatures along.
+    often = ranked(met.groupBy("doc_id", "centre").agg(F.count("*").alias("n")), ["doc_id"], [F.desc("n"), F.asc("centre")], CONFIRMED)
     signs = single.select("doc_id", "n_shingles", "low")
-    likely = met.join(signs, "doc_id").join(signs.toDF("centre", "n_centre", "low_centre"), "centre") \
+    return often.join(signs, "doc_id").join(signs.toDF("centre", "n_centre", "low_centre"), "centre") \
         .where(F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * similar) \
-        .withColumn("equal", equal_minima(F.col("low"), F.col("low_centre"))).where(F.col("equal") >= LEAST_ESTIMATE * BANDS * MINIMA)
-    best = ranked(likely.select("doc_id", "centre", "equal"), ["doc_id"], [F.desc("equal"), F.asc("centre")], CONFIRMED)
-    return best.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+        .where(equal_minima(F.col("low"), F.col("low_centre")) >= LEAST_ESTIMATE * BANDS * MINIMA) \
+        .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
 
 
 def equal_minima(a: Column, b: Column) -> Column:
@@ -161,36 +163,42 @@ def equal_minima(a: Column, b: Column) -> Column:
     return F.size(F.filter(places, lambda at: F.substr(a, at, F.lit(1)) == F.substr(b, at, F.lit(1))))
 
 
-def pairs_across(members: DataFrame, similar: int) -> DataFrame:
-    """Pairs ``a, b`` of different components in one bucket that may be similar enough.
+def links_across(members: DataFrame, similar: int) -> DataFrame:
+    """Links ``a, b`` between different components in one bucket, decided on full sets where they meet.
 
-    ``members`` has ``band, doc_id, component, n_shingles, low, outside, n_outside,
-    n_inside``: whether the document stands outside the bucket's largest component,
-    and how many members do and do not.  Both sides are cut into blocks of about
-    ``BLOCK``; each block of outsiders meets every block in a group of its own, so no
-    task holds a whole bucket, and members of the largest component never meet.
+    ``members`` has ``band, doc_id, component, n_shingles, shingles, outside, outer, inner``:
+    whether the document stands outside the bucket's largest component, and how many
+    shingles all members have that do and that do not.  Both sides are cut into blocks
+    of about ``BLOCK`` shingles; each block of outsiders meets every block in a group of
+    its own, so no task holds a whole bucket, and members of the largest component never
+    meet.  One link is given for each document and component, never all pairs.
     """
-    outer, inner = (F.ceil(F.col(name) / BLOCK).cast("int") for name in ("n_outside", "n_inside"))
+    outer, inner = (F.ceil(F.col(name) / BLOCK).cast("int") for name in ("outer", "inner"))
     hashed = F.xxhash64("doc_id")
-    own = F.when(F.col("outside"), F.pmod(hashed, outer)).otherwise(outer + F.pmod(hashed, F.greatest(inner, F.lit(1)))).cast("int")
+    own = F.when(F.col("outside"), F.pmod(hashed, outer)).otherwise(outer + F.pmod(hashed, inner)).cast("int")
     last = F.when(F.col("outside"), outer + inner - 1).otherwise(outer - 1)
     met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last))) \
-        .select("band", F.least("own", "other").alias("low_block"), F.greatest("own", "other").alias("high_block"),
-                "own", "doc_id", "component", "n_shingles", "low")
+        .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+                "own", "doc_id", "component", "n_shingles", "shingles")
 
     def compare(group: pa.Table) -> pa.Table:
         ids, components, own, sizes = (group[name].to_numpy() for name in ("doc_id", "component", "own", "n_shingles"))
-        signs = np.stack([np.frombuffer(one.as_buffer(), np.uint8) for one in group["low"]])
-        within = group["low_block"][0] == group["high_block"][0]
-        found = [(ids[:0], ids[:0])]
-        for i in range(len(ids)):
-            others = np.flatnonzero((ids > ids[i]) & (components != components[i]) & (within | (own != own[i]))
-                                    & (100 * np.minimum(sizes, sizes[i]) >= similar * np.maximum(sizes, sizes[i])))
-            partners = ids[others[(signs[others] == signs[i]).sum(axis=1) >= LEAST_ESTIMATE * BANDS * MINIMA]]
+        hashes = np.concatenate([np.frombuffer(one.as_buffer(), np.uint64) for one in group["shingles"]])
+        distinct, codes = np.unique(hashes, return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+        marked, found = np.zeros(len(distinct), bool), [(ids[:0], ids[:0])]
+        # Outsiders of the lower block look for partners; the higher block may hold the largest component.
+        for i in np.flatnonzero(own == group["low"][0].as_py()):
+            mine = codes[starts[i]:starts[i] + sizes[i]]
+            marked[mine] = True
+            shared = np.add.reduceat(marked[codes], starts, dtype=np.int64)
+            marked[mine] = False
+            linked = np.flatnonzero((100 * shared >= similar * (sizes + sizes[i] - shared)) & (components != components[i]))
+            partners = ids[linked[np.unique(components[linked], return_index=True)[1]]]
             found.append((np.full(len(partners), ids[i]), partners))
         return pa.table(dict(zip("ab", map(np.concatenate, zip(*found)))))
 
-    return met.groupBy("band", "low_block", "high_block").applyInArrow(compare, "a bigint, b bigint").distinct()
+    return met.groupBy("band", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
 def with_components(members: DataFrame, found: DataFrame | None) -> DataFrame:
@@ -231,13 +239,12 @@ def near_duplicates(docs: DataFrame, similar: int = 75) -> DataFrame:
         found = connected_components(links)
 
     named = with_components(shared, found)
-    sides = named.groupBy("band", "component").agg(F.count("*").alias("n"))
-    open_buckets = sides.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                             F.max("n").alias("n_inside"), F.sum("n").alias("n"), F.count("*").alias("sides")) \
-        .where("sides > 1").select("band", "largest", "n_inside", (F.col("n") - F.col("n_inside")).alias("n_outside"))
-    rest = named.join(open_buckets, "band").withColumn("outside", F.col("component") != F.col("largest")) \
-        .join(single.select("doc_id", "n_shingles", "low"), "doc_id")
-    further = confirmed_links(pairs_across(rest, similar), sets, similar).checkpoint()
+    sized = named.join(single.select("doc_id", "n_shingles"), "doc_id")
+    open_buckets = sized.groupBy("band", "component").agg(F.sum("n_shingles").alias("n")) \
+        .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("inner"),
+                             (F.sum("n") - F.max("n")).alias("outer")).where("outer > 0")
+    rest = sized.join(open_buckets, "band").withColumn("outside", F.col("component") != F.col("largest")).join(sets, "doc_id")
+    further = links_across(rest, similar).distinct().checkpoint()
     if not further.isEmpty():
         found = connected_components(further if links is None else links.unionByName(further))
 
