@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsight import tables
-from reelsight.operators import cleaning, metrics, ranking, recommend, sketches
+from reelsight.operators import audience, cleaning, metrics, ranking, recommend, sequences, sketches
 
 
 def _raw_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,6 +198,23 @@ def user_engagement_report(spark: SparkSession, folder: str) -> DataFrame:
     return ranking.engagement_report(user_behavior_stats(spark, folder), ["user_id"])
 
 
+# Audience over time ----------------------------------------------------------
+
+def audience_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Active viewers of each day and of the 7 and 30 days up to it, newcomers and behaviours."""
+    return audience.audience_report(tables.behavior_log(spark, folder))
+
+
+def viewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each week's new viewers who are active again in each later week."""
+    return audience.viewer_retention(tables.behavior_log(spark, folder))
+
+
+def up_next(spark: SparkSession, folder: str) -> DataFrame:
+    """For every video, the ten videos that most viewers watched straight after it."""
+    return sequences.up_next(tables.behavior_log(spark, folder))
+
+
 # Approximate dashboards ----------------------------------------------------
 
 def approx_category_reach(spark: SparkSession, folder: str) -> DataFrame:
