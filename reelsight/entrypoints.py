@@ -420,6 +420,38 @@ def model_refresh_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return rerun(_serving(spark, "model_rerun"), tables.behavior_log(spark, folder), _now())
 
 
+def recommender_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Hit rate and recall of lists trained on earlier behaviour, beside the most-watched videos."""
+    from reelsight.operators.evaluation import evaluate_recommender
+    return evaluate_recommender(tables.behavior_log(spark, folder), "2024-04-24 00:00:00")
+
+
+def viewer_interest_tags(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalogue tags each viewer watches most, stored with and read from the profiles."""
+    from reelsight.plans.model_refresh import publish_profiles
+    db = _serving(spark, "viewer_interest_tags")
+    db.videos.replace(tables.video_catalog(spark, folder))
+    publish_profiles(db, _clean_refresh(spark, folder), _now())
+    return db.profiles.read().select("user_id", "interest_tags")
+
+
+def catalog_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The video catalogue after its views are recounted and missing videos are added."""
+    from reelsight.plans.catalog import refresh_catalog
+    db = _serving(spark, "catalog_refresh")
+    db.videos.replace(tables.video_catalog(spark, folder))
+    db.users.replace(tables.viewer_accounts(spark, folder))
+    return refresh_catalog(db, tables.behavior_log(spark, folder))
+
+
+def nightly_run(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole night: yesterday archived, the model retrained, lists and profiles published."""
+    import datetime as dt
+    from reelsight.plans.nightly import nightly_run as run
+    return run(_warehouse(spark, "nightly_run"), _serving(spark, "nightly_run_serving"),
+               tables.behavior_log(spark, folder), dt.datetime(2024, 5, 1, 3))
+
+
 # Live counters -------------------------------------------------------------
 
 def _counters(spark: SparkSession, folder: str, which):

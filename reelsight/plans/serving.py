@@ -14,10 +14,14 @@ from reelsight.sources.relational import RelationalTable, fact_table
 PROFILE = T.StructType([
     T.StructField("user_id", T.LongType()), T.StructField("avg_viewing_time", T.DoubleType()),
     T.StructField("total_watch_count", T.LongType()), T.StructField("like_rate", T.DoubleType()),
-    T.StructField("active_level", T.IntegerType()),
+    T.StructField("active_level", T.IntegerType()), T.StructField("interest_tags", T.StringType()),
+    T.StructField("update_time", T.TimestampNTZType()),
 ])
 
-LISTS = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("video_ids", T.StringType())])
+LISTS = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("video_ids", T.StringType()),
+    T.StructField("strategy", T.StringType()), T.StructField("create_time", T.TimestampNTZType()),
+])
 
 VIDEO_DIM = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("category", T.StringType()),

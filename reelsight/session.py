@@ -62,6 +62,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``, on whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     path = f"{checkpoint_root(spark)}/reelsight/{name}-{uuid.uuid4().hex[:12]}"
