@@ -476,6 +476,31 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(stream.schema).parquet(f"{root}/accepted")
 
 
+def _bounded_topic(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """The recorded topic as a stream of at most 80,000 messages a micro-batch."""
+    from reelsight.streaming.ingest import read_topic_stream, record_topic
+    record_topic(tables.event_messages(spark, folder), f"{root}/topic")
+    return read_topic_stream(spark, f"{root}/topic", max_files_per_trigger=4)
+
+
+def topic_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The live topic archived into clean partitions by event day, unusable messages set aside."""
+    from reelsight.session import new_workspace
+    from reelsight.streaming.archive import TopicArchive
+    archive = TopicArchive(spark, new_workspace(spark, "topic_archive"))
+    archive.start(_bounded_topic(spark, folder, archive.root), {"availableNow": True}).awaitTermination()
+    return archive.clean()
+
+
+def trending_videos(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's 20 most-watched videos after the whole topic is read."""
+    from reelsight.session import new_workspace
+    from reelsight.streaming.trending import TrendingVideos
+    trending = TrendingVideos(spark, new_workspace(spark, "trending_videos"))
+    trending.start(_bounded_topic(spark, folder, trending.root), {"availableNow": True}).awaitTermination()
+    return trending.ranking()
+
+
 def stream_user_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned per-viewer category counts plus every accepted live message."""
     from reelsight.streaming.counters import with_category_baseline

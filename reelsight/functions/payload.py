@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from reelsight import schemas
+from reelsight.functions.columns import parse_clock_text
 
 WHOLE_NUMBER = r"^-?[0-9]+\z"
 DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
@@ -29,6 +30,11 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def sent_clock(text: Column) -> Column:
+    """The wall-clock time of a body's ``timestamp`` ('yyyy-MM-ddTHH:mm:ss', any fraction dropped), else null."""
+    return F.when(F.substring(text, 11, 1) == "T", parse_clock_text(F.overlay(text, F.lit(" "), 11)))
+
+
 def decode_payload(payload) -> Column:
     """Struct of the body's fields, typed; fields are null when absent or bad.
 

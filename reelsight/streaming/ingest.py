@@ -38,11 +38,19 @@ def read_topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def record_topic(messages: DataFrame, path: str, per_file: int = 20_000) -> None:
+    """Record messages in files of at most ``per_file``, so that a number of files a trigger bounds a micro-batch."""
+    messages.select(schemas.EVENT_MESSAGES.names).write.option("maxRecordsPerFile", per_file).parquet(path)
+
+
 def read_kafka_stream(spark: SparkSession, servers: str, topic: str,
-                      starting_offsets: str = "latest") -> DataFrame:
+                      starting_offsets: str = "latest", max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Topic messages from Kafka, in the same columns as the recorded form."""
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    raw = reader.load()
     return raw.select(
         F.lit(None).cast("bigint").alias("arrival_id"),
         F.col("partition").alias("topic_partition"), F.col("offset").alias("topic_offset"),
