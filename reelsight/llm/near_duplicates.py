@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from reelsight.functions import ranked
 from reelsight.llm.components import connected_components
+from reelsight.llm.sieve import sieved
 from reelsight.llm.textbytes import WORD_BYTES, RangeHasher, mixed, portions, runs
 from reelsight.session import checkpoint_root
 
@@ -36,7 +37,6 @@ LEAST_ESTIMATE = 0.60
 # Members of a component that outsiders meet in one round, the pairs of each outsider confirmed then, and the rounds.
 CENTRES, CONFIRMED, ROUNDS = 4, 3, 3
 BLOCK = 1 << 19
-FILTER_BITS = 1 << 25
 _seeds = np.random.default_rng(11)
 FACTORS = _seeds.integers(1, 1 << 63, BANDS * MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
 TERMS = _seeds.integers(0, 1 << 63, BANDS * MINIMA, np.uint64)
@@ -95,25 +95,15 @@ def signatures(docs: DataFrame) -> DataFrame:
 
 
 def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc_id, shingles`` of the wanted documents: their whole sets as sorted 64-bit hashes.
-
-    A bitmap of the wanted ids, 4 MB at most, keeps most other texts out of the shuffle.
-    """
+    """``doc_id, shingles`` of the wanted documents: their whole sets as sorted 64-bit hashes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, ends in portions(batches, limit=2_000_000):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
                 [own.tobytes() for own in shingle_sets(data, ends)], pa.binary())], ["doc_id", "shingles"])
 
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    bits = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    at = F.bitmap_bit_position(place)
-    octet = F.conv(F.hex(F.substr("bits", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    bit = F.floor(octet / F.pow(F.lit(2), at % 8)) % 2
-    likely = texts.join(F.broadcast(bits), (F.bitmap_bucket_number(place) == F.col("bucket")) & (bit == 1), "left_semi")
-    return likely.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
+    return sieved(texts, wanted).join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]) \
         .mapInArrow(sets, "doc_id bigint, shingles binary")
 
 
