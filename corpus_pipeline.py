@@ -4,7 +4,11 @@ Each stage takes the session, the documents that its predecessor kept and the
 folder of the companion tables, and returns what goes on: all but the last return
 the columns of ``documents``.  ``run`` writes every result as Parquet to the shared
 checkpoint folder and hands it, read again, to the next stage, so a lost executor
-never costs more than one stage.
+never costs more than one stage.  Few documents are dropped as copies or leaks, so
+only those that may be among them are shuffled with their texts.
+
+Null, empty and blank texts leave in the first stage; rows that repeat an id leave in
+the second at the latest.  An empty table stays empty all the way.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsight.llm import decontamination, language, near_duplicates, pseudonyms, queries
+from reelsight.llm.sieve import sieved
 from reelsight.session import new_workspace
 from reelsight.tables import read_table
 
@@ -26,15 +31,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the first document of every group of near duplicates, once if its id is repeated."""
+    found = near_duplicates.near_duplicates(docs).select("doc_id", "kept").checkpoint()
+    doubtful = found.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept")).where("n > 1 or not kept").select("doc_id")
+    kept = found.where("kept").select("doc_id")
+    return sieved(docs, doubtful, "left_anti").unionByName(
+        sieved(docs, doubtful).join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
-    leaks = decontamination.contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks, "doc_id", "left_anti")
+    leaks = decontamination.contaminated_documents(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").checkpoint()
+    return sieved(docs, leaks, "left_anti").unionByName(sieved(docs, leaks).join(leaks, "doc_id", "left_anti").select(docs.columns))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
