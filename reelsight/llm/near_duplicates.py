@@ -123,7 +123,7 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, similar: int) -> DataFram
     return both.select("a", "b", "a_set", "b_set").mapInArrow(compare, "a bigint, b bigint")
 
 
-def central_pairs(named: DataFrame, single: DataFrame, similar: int, turn: int) -> DataFrame:
+def central_pairs(named: DataFrame, signs: DataFrame, similar: int, turn: int) -> DataFrame:
     """Pairs ``a, b`` that bring outsiders to the largest component of one of their buckets.
 
     ``named`` has ``band, doc_id, component``.  Every document outside a bucket's
@@ -140,8 +140,7 @@ def central_pairs(named: DataFrame, single: DataFrame, similar: int, turn: int)
         .select("doc_id", F.explode(F.array_distinct("centres")).alias("centre")).where("doc_id <> centre")
     # Pairs that meet in many buckets are the likeliest; only they take signatures along.
     often = ranked(met.groupBy("doc_id", "centre").agg(F.count("*").alias("n")), ["doc_id"], [F.desc("n"), F.asc("centre")], CONFIRMED)
-    signs = single.select("doc_id", "n_shingles", "low")
-    return often.join(signs, "doc_id").join(signs.toDF("centre", "n_centre", "low_centre"), "centre") \
+    return often.join(signs.select("doc_id", "n_shingles", "low"), "doc_id").join(signs.select("doc_id", "n_shingles", "low").toDF("centre", "n_centre", "low_centre"), "centre") \
         .where(F.least("n_shingles", "n_centre") * 100 >= F.greatest("n_shingles", "n_centre") * similar) \
         .where(equal_minima(F.col("low"), F.col("low_centre")) >= LEAST_ESTIMATE * BANDS * MINIMA) \
         .select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
@@ -153,23 +152,55 @@ def equal_minima(a: Column, b: Column) -> Column:
     return F.size(F.filter(places, lambda at: F.substr(a, at, F.lit(1)) == F.substr(b, at, F.lit(1))))
 
 
-def links_across(members: DataFrame, similar: int) -> DataFrame:
-    """Links ``a, b`` between different components in one bucket, decided on full sets where they meet.
+def in_blocks(members: DataFrame, *columns: str) -> DataFrame:
+    """The members of every bucket, dealt to groups in which each outsider meets all others once.
 
-    ``members`` has ``band, doc_id, component, n_shingles, shingles, outside, outer, inner``:
-    whether the document stands outside the bucket's largest component, and how many
-    shingles all members have that do and that do not.  Both sides are cut into blocks
-    of about ``BLOCK`` shingles; each block of outsiders meets every block in a group of
-    its own, so no task holds a whole bucket, and members of the largest component never
-    meet.  One link is given for each document and component, never all pairs.
+    ``members`` has ``band, doc_id, component, n_shingles, outside, outer, inner``: whether
+    the document stands outside the bucket's largest component, and how many shingles all
+    members have that do and that do not.  Both sides are cut into blocks of about
+    ``BLOCK`` shingles; each block of outsiders meets every block in a group of its own
+    (``band, low, high``), so no task holds a whole bucket, and members of the largest
+    component never meet.
     """
     outer, inner = (F.ceil(F.col(name) / BLOCK).cast("int") for name in ("outer", "inner"))
     hashed = F.xxhash64("doc_id")
     own = F.when(F.col("outside"), F.pmod(hashed, outer)).otherwise(outer + F.pmod(hashed, inner)).cast("int")
     last = F.when(F.col("outside"), outer + inner - 1).otherwise(outer - 1)
-    met = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last))) \
+    return members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), last))) \
         .select("band", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                "own", "doc_id", "component", "n_shingles", "shingles")
+                "own", "doc_id", "component", "n_shingles", *columns)
+
+
+def with_likely_partner(members: DataFrame, signs: DataFrame, similar: int) -> DataFrame:
+    """The rows of ``members`` that may be similar enough to one of another component in their bucket.
+
+    ``signs`` has ``doc_id, signature, bands``.  Only these rows need their full sets, and a
+    pair only in the first band that it shares.
+    """
+
+    def compare(group: pa.Table) -> pa.Table:
+        ids, components, own, sizes = (group[name].to_numpy() for name in ("doc_id", "component", "own", "n_shingles"))
+        rows = np.stack([np.frombuffer(one.as_buffer(), np.uint8) for one in group["signature"]])
+        bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        band, likely = group["band"][0].as_py(), np.zeros(len(ids), bool)
+        for i in np.flatnonzero(own == group["low"][0].as_py()):
+            others = np.flatnonzero((components != components[i]) & (100 * np.minimum(sizes, sizes[i]) >= similar * np.maximum(sizes, sizes[i])))
+            near = others[(rows[others] == rows[i]).sum(axis=1) >= LEAST_ESTIMATE * BANDS * MINIMA]
+            near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == band]
+            likely[near] = True
+            likely[i] |= len(near) > 0
+        return pa.table({"band": group["band"].filter(pa.array(likely)), "doc_id": ids[likely]})
+
+    found = in_blocks(members.join(signs, "doc_id"), "signature", "bands").groupBy("band", "low", "high") \
+        .applyInArrow(compare, "band bigint, doc_id bigint").distinct()
+    return members.join(found, ["band", "doc_id"], "left_semi")
+
+
+def links_across(members: DataFrame, sets: DataFrame, similar: int) -> DataFrame:
+    """Links ``a, b`` between different components in one bucket, decided on full sets where they meet.
+
+    One link is given for each document and component, never all pairs.
+    """
 
     def compare(group: pa.Table) -> pa.Table:
         ids, components, own, sizes = (group[name].to_numpy() for name in ("doc_id", "component", "own", "n_shingles"))
@@ -188,7 +219,8 @@ def links_across(members: DataFrame, similar: int) -> DataFrame:
             found.append((np.full(len(partners), ids[i]), partners))
         return pa.table(dict(zip("ab", map(np.concatenate, zip(*found)))))
 
-    return met.groupBy("band", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    return in_blocks(members.join(sets, "doc_id"), "shingles").groupBy("band", "low", "high") \
+        .applyInArrow(compare, "a bigint, b bigint").distinct()
 
 
 def with_components(members: DataFrame, found: DataFrame | None) -> DataFrame:
@@ -218,23 +250,28 @@ def near_duplicates(docs: DataFrame, similar: int = 75) -> DataFrame:
     bands = single.select("doc_id", F.explode("bands").alias("band"))
     crowded = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     shared = bands.join(crowded, "band").checkpoint()
-    sets = full_sets(docs, shared.select("doc_id").distinct()).checkpoint()
+    # What the rounds below join again and again is stored by id, so that only the pairs move.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = shared.select("doc_id").distinct()
+    sets = full_sets(docs, wanted).repartition(parts, "doc_id").checkpoint()
+    signs = single.drop("set_id").join(wanted, "doc_id", "left_semi").repartition(parts, "doc_id").checkpoint()
 
     links = found = None
     for turn in range(ROUNDS):
-        new = confirmed_links(central_pairs(with_components(shared, found), single, similar, turn), sets, similar).checkpoint()
+        new = confirmed_links(central_pairs(with_components(shared, found), signs, similar, turn), sets, similar).checkpoint()
         if new.isEmpty():
             break
         links = new if links is None else links.unionByName(new)
         found = connected_components(links)
 
     named = with_components(shared, found)
-    sized = named.join(single.select("doc_id", "n_shingles"), "doc_id")
+    sized = named.join(signs.select("doc_id", "n_shingles"), "doc_id")
     open_buckets = sized.groupBy("band", "component").agg(F.sum("n_shingles").alias("n")) \
         .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("inner"),
                              (F.sum("n") - F.max("n")).alias("outer")).where("outer > 0")
-    rest = sized.join(open_buckets, "band").withColumn("outside", F.col("component") != F.col("largest")).join(sets, "doc_id")
-    further = links_across(rest, similar).distinct().checkpoint()
+    rest = sized.join(open_buckets, "band").withColumn("outside", F.col("component") != F.col("largest")).drop("n").checkpoint()
+    rest = with_likely_partner(rest, signs.select("doc_id", F.col("low").alias("signature"), "bands"), similar).checkpoint()
+    further = links_across(rest, sets, similar).checkpoint()
     if not further.isEmpty():
         found = connected_components(further if links is None else links.unionByName(further))
 
