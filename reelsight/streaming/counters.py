@@ -8,18 +8,12 @@ Each counter is its own streaming query with its own checkpoint:
 - ``total``: running count of accepted messages;
 - ``recent``: the last 50 accepted messages in arrival order.
 
-Aggregations run in Spark's checkpointed state store (use the RocksDB
-provider for large state; per-user state grows with users x categories and
-no watermark can bound all-time totals).  Each micro-batch writes only the
-keys it updated into ``<table>/batch_id=<id>/`` with overwrite, so a batch
-that is replayed after a failure rewrites the same folder with the same rows.
-Readers take, per key, the value of the highest batch id.  Every
-``compact_every`` batches the per-key state is also written as a snapshot
-(``upto=<batch id>``) that closes a generation of batch folders; readers
-start from the newest snapshot and read only the generations after it, so
-reads do not grow with the stream's age.  The recent-actions
-table is a full 50-row snapshot per batch, built from the snapshot of the
-previous batch id, so a replay never duplicates rows.
+The running totals live in the streams' checkpointed state and nowhere else:
+readers query that state as of the last committed micro-batch, so a restart or
+a replayed batch can neither lose nor repeat a message.  Use the RocksDB
+provider for large state; per-user state grows with users x categories, and no
+watermark can bound all-time totals.  The last messages are kept as a small
+table that every micro-batch replaces.
 
 Live values start from zero; batch baselines (cleaned per-user category
 counts and profile event counts) are added when reading.
@@ -29,23 +23,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reelsight.functions import ntz_literal
 from reelsight.streaming.ingest import ARRIVAL_ORDER, accepted_messages
+from reelsight.streaming.newest import NewestRows
 
 COUNTERS = ("user_categories", "user_stats", "categories", "total", "recent")
-COMPACT_EVERY = 50
-
-# Versioned counter tables: keys, values and their schema.
-VERSIONED = {
-    "user_categories": (["user_id", "video_category"], ["cnt"],
-                        "user_id bigint, video_category string, cnt bigint"),
-    "user_stats": (["user_id"], ["total_watch", "total_like", "total_view_time"],
-                   "user_id bigint, total_watch bigint, total_like bigint, total_view_time double"),
-    "categories": (["name"], ["value"], "name string, value bigint"),
+# What the checkpointed state of each running total holds.
+STATE = {
+    "user_categories": "key struct<user_id: bigint, video_category: string>, value struct<count: bigint>",
+    "user_stats": "key struct<user_id: bigint, liked: boolean>, value struct<count: bigint, sum: double>",
+    "categories": "key struct<video_category: string>, value struct<count: bigint>",
+    "total": "value struct<count: bigint>",
 }
+RECENT = ("broker_time timestamp_ntz, topic_partition int, topic_offset bigint, user_id bigint, "
+          "category string, action string, time timestamp_ntz")
 RECENT_SIZE = 50
 TOP_CATEGORIES = 5
 TRIGGER_SECONDS = 10
@@ -53,146 +49,41 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-
-def _file_system(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _file_system(spark, path)
-    return fs.exists(jpath)
-
-
-def _numbered_children(spark: SparkSession, path: str, key: str) -> list[int]:
-    """Sorted ``n`` of the ``<key>=<n>`` folders directly under ``path`` (one listing)."""
-    fs, jpath = _file_system(spark, path)
-    if not fs.exists(jpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(jpath)]
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith(f"{key}="))
-
-
-def _finished_children(spark: SparkSession, path: str, key: str) -> list[int]:
-    """Like ``_numbered_children``, without folders whose write has not ended."""
-    return [n for n in _numbered_children(spark, path, key) if _exists(spark, f"{path}/{key}={n}/_SUCCESS")]
-
-
-def latest_per_key(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Per key, the values of the highest ``batch_id``."""
-    best = F.max_by(F.struct(*values), F.col("batch_id")).alias("_v")
-    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def running_totals(accepted: DataFrame, per_user: DataFrame) -> dict[str, DataFrame]:
+    """The aggregation behind each running total, over accepted messages (``per_user``: those the user counters take)."""
+    count = F.count(F.lit(1))
+    return {
+        "user_categories": per_user.groupBy("user_id", "video_category").agg(count),
+        # Likes are the events of the liked half, so that one count serves both.
+        "user_stats": per_user.withColumn("liked", F.col("like_type") == 1).groupBy("user_id", "liked").agg(
+            count, F.sum("viewing_time")),
+        "categories": accepted.groupBy("video_category").agg(count),
+        "total": accepted.groupBy().agg(count),
+    }
 
 
 @dataclass
 class LiveCounters:
-    """The five counters of one topic, with state and tables under ``root``.
-
-    Batch folders are grouped in generations of ``compact_every`` batches
-    (``<table>/gen=<g>/batch_id=<id>``), and a snapshot ``upto=<g + k>``
-    closes each generation.  Readers list only snapshot and generation
-    names and then read explicit folders, so a read touches at most one
-    snapshot and the batches since it, however long the stream has run.
-    Keep ``compact_every`` fixed for a given root.
-    """
+    """The five counters of one topic, with their checkpoints under ``root``."""
 
     spark: SparkSession
     root: str
-    compact_every: int = COMPACT_EVERY
-
-    def table(self, name: str) -> str:
-        return f"{self.root}/tables/{name}"
-
-    def compacted(self, name: str) -> str:
-        return f"{self.root}/compacted/{name}"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
-    def generation(self, batch_id: int) -> int:
-        """Generation of a batch: batches g+1 .. g+k (and batch 0) share folder ``gen=g``."""
-        return max(0, (batch_id - 1) // self.compact_every * self.compact_every)
-
-    def _batch_path(self, name: str, batch_id: int) -> str:
-        return f"{self.table(name)}/gen={self.generation(batch_id)}/batch_id={batch_id}"
-
-    def _read_generations(self, name: str, schema: str, first: int, newest: bool = False) -> DataFrame | None:
-        """Finished batches of the generations from ``first`` on, or of the newest one that has any."""
-        gens = [g for g in _numbered_children(self.spark, self.table(name), "gen") if g >= first]
-        paths: list[str] = []
-        for gen in reversed(gens):
-            folder = f"{self.table(name)}/gen={gen}"
-            paths += [f"{folder}/batch_id={b}" for b in _finished_children(self.spark, folder, "batch_id")]
-            if newest and paths:
-                break
-        if not paths:
-            return None
-        return (self.spark.read.schema(f"{schema}, gen bigint, batch_id bigint")
-                .option("basePath", self.table(name)).parquet(*paths).drop("gen"))
-
-    def _versions(self, name: str, below: int | None = None) -> DataFrame | None:
-        """Latest snapshot (if any) plus the batches after it, as (keys, values, batch_id).
-
-        ``below`` restricts to snapshots strictly before that batch id.
-        """
-        keys, values, schema = VERSIONED[name]
-        snaps = [u for u in _finished_children(self.spark, self.compacted(name), "upto")
-                 if below is None or u < below]
-        last = snaps[-1] if snaps else None
-        batches = self._read_generations(name, schema, last or 0)
-        if last is None:
-            return batches
-        base = (self.spark.read.schema(schema).parquet(f"{self.compacted(name)}/upto={last}")
-                .withColumn("batch_id", F.lit(last).cast("bigint")))
-        if batches is None:
-            return base
-        return batches.filter(F.col("batch_id") > last).unionByName(base)
-
-    def compact(self, name: str, upto: int) -> None:
-        """Write the per-key state as of batch ``upto`` as a snapshot; idempotent."""
-        keys, values, _ = VERSIONED[name]
-        rows = self._versions(name, below=upto).filter(F.col("batch_id") <= upto)
-        (latest_per_key(rows, keys, values).write.mode("overwrite")
-         .parquet(f"{self.compacted(name)}/upto={upto}"))
-
-    def latest(self, name: str) -> DataFrame:
-        """Current value per key of a versioned counter table."""
-        keys, values, schema = VERSIONED[name]
-        rows = self._versions(name)
-        if rows is None:
-            return self.spark.createDataFrame([], schema)
-        return latest_per_key(rows, keys, values)
-
-    def _newest_generation(self, name: str, schema: str) -> DataFrame | None:
-        return self._read_generations(name, schema, 0, newest=True)
+    def _recent_table(self) -> NewestRows:
+        return NewestRows(self.spark, f"{self.root}/recent", RECENT)
 
     # Writing -----------------------------------------------------------------
 
-    def _start(self, name: str, frame: DataFrame, mode: str, handler, trigger: dict) -> StreamingQuery:
-        writer = (frame.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint(name))
-                  .foreachBatch(handler))
-        return writer.trigger(**trigger).start()
-
-    def _recent_handler(self):
-        spark = self.spark
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            fresh = batch.select(*ARRIVAL_ORDER, "user_id", F.col("video_category").alias("category"),
-                                 F.when(F.col("like_type") == 1, F.lit("like")).otherwise(F.lit("view"))
-                                 .alias("action"), F.localtimestamp().alias("time"))
-            # Every executed batch writes its snapshot, so the one before this
-            # batch sits at a known path; a replay reads the same one again.
-            previous = self._batch_path("recent", batch_id - 1) if batch_id > 0 else None
-            if previous and _exists(spark, previous):
-                fresh = spark.read.schema(fresh.schema).parquet(previous).unionByName(fresh)
-            order = [F.col(c).desc() for c in ARRIVAL_ORDER]
-            _write_batch(fresh.orderBy(*order).limit(RECENT_SIZE),
-                         f"{self.table('recent')}/gen={self.generation(batch_id)}", batch_id)
-
-        return handle
+    def _keep_recent(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.select(*ARRIVAL_ORDER, "user_id", F.col("video_category").alias("category"),
+                             F.when(F.col("like_type") == 1, "like").otherwise("view").alias("action"),
+                             F.localtimestamp().alias("time"))
+        table = self._recent_table()
+        newest = table.before(batch_id).unionByName(fresh).orderBy(*[F.desc(c) for c in ARRIVAL_ORDER])
+        table.replace(newest.limit(RECENT_SIZE), batch_id)
 
     def start(self, messages: DataFrame, counters=COUNTERS, trigger: dict | None = None,
               rocksdb: bool = False, since=None) -> list[StreamingQuery]:
@@ -211,40 +102,14 @@ class LiveCounters:
         trigger = trigger or {"processingTime": f"{TRIGGER_SECONDS} seconds"}
         if rocksdb:
             self.spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-        acc = accepted_messages(messages)
-        per_user = acc
-        if since is not None:
-            from reelsight.functions import ntz_literal
-            per_user = acc.filter(F.col("broker_time") > ntz_literal(since))
-        started = []
-
-        def versioned(name):
-            def handle(df: DataFrame, batch_id: int) -> None:
-                _write_batch(df, f"{self.table(name)}/gen={self.generation(batch_id)}", batch_id)
-                if name in VERSIONED and batch_id > 0 and batch_id % self.compact_every == 0:
-                    self.compact(name, batch_id)
-
-            return handle
-
-        if "user_categories" in counters:
-            agg = per_user.groupBy("user_id", "video_category").agg(F.count(F.lit(1)).alias("cnt"))
-            started.append(self._start("user_categories", agg, "update", versioned("user_categories"),
-                                       trigger))
-        if "user_stats" in counters:
-            agg = per_user.groupBy("user_id").agg(
-                F.count(F.lit(1)).alias("total_watch"),
-                F.count_if(F.col("like_type") == 1).alias("total_like"),
-                F.sum("viewing_time").alias("total_view_time"))
-            started.append(self._start("user_stats", agg, "update", versioned("user_stats"), trigger))
-        if "categories" in counters:
-            agg = acc.groupBy(F.col("video_category").alias("name")).agg(F.count(F.lit(1)).alias("value"))
-            started.append(self._start("categories", agg, "update", versioned("categories"), trigger))
-        if "total" in counters:
-            agg = acc.groupBy().agg(F.count(F.lit(1)).alias("total_behaviors"))
-            started.append(self._start("total", agg, "complete", versioned("total"), trigger))
-        if "recent" in counters:
-            started.append(self._start("recent", acc, "append", self._recent_handler(), trigger))
-        return started
+        accepted = accepted_messages(messages)
+        per_user = accepted if since is None else accepted.filter(F.col("broker_time") > ntz_literal(since))
+        # The state itself is the result, so the totals' updates need no sink.
+        writers = {name: totals.writeStream.outputMode("update").format("noop")
+                   for name, totals in running_totals(accepted, per_user).items()}
+        writers["recent"] = accepted.writeStream.foreachBatch(self._keep_recent)
+        return [writers[name].option("checkpointLocation", self.checkpoint(name)).trigger(**trigger).start()
+                for name in COUNTERS if name in counters]
 
     def run_until_caught_up(self, messages: DataFrame, counters=COUNTERS, since=None) -> None:
         """Consume every available message, then stop (catch-up and tests)."""
@@ -253,40 +118,39 @@ class LiveCounters:
 
     # Reading -----------------------------------------------------------------
 
+    def _state(self, name: str) -> DataFrame:
+        """A running total's state as of its last committed micro-batch; no rows before the first."""
+        try:
+            return self.spark.read.format("statestore").load(self.checkpoint(name))
+        except PySparkException as error:
+            if error.getCondition() != "STDS_COMMITTED_BATCH_UNAVAILABLE":
+                raise
+            return self.spark.createDataFrame([], STATE[name])
+
     def live_user_categories(self) -> DataFrame:
-        return self.latest("user_categories")
+        return self._state("user_categories").select("key.*", F.col("value.count").alias("cnt"))
 
     def live_user_stats(self) -> DataFrame:
-        return self.latest("user_stats")
+        events = F.col("value.count")
+        return self._state("user_stats").groupBy("key.user_id").agg(
+            F.sum(events).alias("total_watch"),
+            F.sum(F.when(F.col("key.liked"), events).otherwise(0)).alias("total_like"),
+            F.sum("value.sum").alias("total_view_time"))
 
     def live_categories(self) -> DataFrame:
-        return self.latest("categories")
+        return self._state("categories").select(F.col("key.video_category").alias("name"),
+                                                F.col("value.count").alias("value"))
 
     def total(self) -> DataFrame:
         """One row: accepted messages so far (0 before any)."""
-        rows = self._newest_generation("total", "total_behaviors bigint")
-        if rows is None:
-            rows = self.spark.createDataFrame([], "total_behaviors bigint, batch_id bigint")
-        latest = rows.agg(F.max_by("total_behaviors", "batch_id").alias("t"))
-        return latest.select(F.coalesce("t", F.lit(0)).cast("bigint").alias("total_behaviors"))
+        return self._state("total").agg(F.coalesce(F.sum("value.count"), F.lit(0)).alias("total_behaviors"))
 
     def recent(self) -> DataFrame:
         """The last 50 accepted messages, rank 1 the newest."""
-        cols = "rank int, user_id bigint, category string, action string, time timestamp_ntz"
-        schema = ", ".join(f"{c} {t}" for c, t in (
-            ("broker_time", "timestamp_ntz"), ("topic_partition", "int"), ("topic_offset", "bigint"),
-            ("user_id", "bigint"), ("category", "string"), ("action", "string"),
-            ("time", "timestamp_ntz")))
-        rows = self._newest_generation("recent", schema)
-        if rows is None:
-            return self.spark.createDataFrame([], cols)
-        newest = rows.agg(F.max("batch_id").alias("_b"))
-        snap = rows.join(F.broadcast(newest), F.col("batch_id") == F.col("_b"))
-        # At most 50 rows: the unpartitioned window is bounded by the snapshot size.
-        order = [F.col(c).desc() for c in ARRIVAL_ORDER]
-        ranked = snap.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-        return ranked.select("rank", "user_id", "category", "action",
-                             F.col("time").cast("timestamp_ntz").alias("time"))
+        # At most 50 rows: the unpartitioned window is bounded by the table's size.
+        newest_first = Window.orderBy(*[F.desc(c) for c in ARRIVAL_ORDER])
+        return self._recent_table().read().select(
+            F.row_number().over(newest_first).cast("int").alias("rank"), "user_id", "category", "action", "time")
 
 
 def top_categories(counts: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:

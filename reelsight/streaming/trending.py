@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelsight.functions import decode_payload, ranked
 from reelsight.functions.payload import sent_clock
-from reelsight.session import folder_exists
+from reelsight.streaming.newest import NewestRows
 
 RANKING = "day date, rank int, video_id bigint, viewers bigint"
 
@@ -41,28 +41,18 @@ class TrendingVideos:
         return (daily_viewers(messages).writeStream.outputMode("update").foreachBatch(self._write)
                 .option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger or {"processingTime": "10 seconds"}).start())
 
-    def _slot(self, batch_id: int) -> str:
-        # Two tables take turns, so a batch that fails or is replayed still finds the one before it.
-        return f"{self.root}/ranking/{batch_id % 2}"
+    def _table(self) -> NewestRows:
+        return NewestRows(self.spark, f"{self.root}/ranking", RANKING)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("day", "video_id", "viewers")
-        if batch_id:
-            before = self.spark.read.schema(f"{RANKING}, batch_id bigint").parquet(self._slot(batch_id - 1))
-            changed = changed.unionByName(before.select("day", "video_id", "viewers"))
-        counts = changed.groupBy("day", "video_id").agg(F.max("viewers").alias("viewers"))
+        before = self._table().before(batch_id).select("day", "video_id", "viewers")
+        counts = before.unionByName(batch).groupBy("day", "video_id").agg(F.max("viewers").alias("viewers"))
         leaders = ranked(counts, ["day"], [F.desc("viewers"), F.asc("video_id")], self.limit)
-        leaders.select("day", "rank", "video_id", "viewers", F.lit(batch_id).cast("bigint").alias("batch_id")) \
-            .coalesce(1).write.mode("overwrite").parquet(self._slot(batch_id))
+        self._table().replace(leaders.select("day", "rank", "video_id", "viewers"), batch_id)
 
     def ranking(self) -> DataFrame:
         """The ranking after the last finished micro-batch."""
-        slots = [self._slot(i) for i in range(2) if folder_exists(self.spark, f"{self._slot(i)}/_SUCCESS")]
-        if not slots:
-            return self.spark.createDataFrame([], RANKING)
-        rows = self.spark.read.schema(f"{RANKING}, batch_id bigint").parquet(*slots)
-        newest = rows.agg(F.max("batch_id").alias("batch_id"))
-        return rows.join(F.broadcast(newest), "batch_id", "left_semi").drop("batch_id")
+        return self._table().read()
 
 
 # Reference SQL (DuckDB, over views named like the tables).

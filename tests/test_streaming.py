@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -115,12 +116,11 @@ def test_stream_equals_batch_across_files_restarts_and_replays(spark, topic):
     messages, root = topic
     first = messages.filter(F.col("arrival_id") < 300)
     folder = _topic_folder(spark, first, 3, root)
-    live = counters.LiveCounters(spark, f"{root}/state", compact_every=2)
+    live = counters.LiveCounters(spark, f"{root}/state")
     source = lambda: ingest.read_topic_stream(spark, folder, max_files_per_trigger=1)
     live.run_until_caught_up(source())
     assert _close(live.live_user_stats(), _batch_stats(first))
     assert live.total().first()[0] == ingest.accepted_messages(first).count()
-    assert os.path.isdir(f"{root}/state/compacted/user_stats/upto=2")
 
     # Restart with more data: only the new file is consumed.
     rest = messages.filter(F.col("arrival_id") >= 300)
@@ -181,14 +181,17 @@ def test_rebased_per_user_counters_do_not_count_baseline_events_twice(spark, top
 def test_unfinished_folders_leave_the_counters_unchanged(spark, topic):
     messages, root = topic
     folder = _topic_folder(spark, messages, 3, root)
-    live = counters.LiveCounters(spark, f"{root}/state", compact_every=2)
+    live = counters.LiveCounters(spark, f"{root}/state")
     live.run_until_caught_up(ingest.read_topic_stream(spark, folder, max_files_per_trigger=1))
     read = lambda: [sorted(map(str, frame.collect())) for frame in (
         live.live_user_stats(), live.live_user_categories(), live.live_categories(), live.total(), live.recent())]
     before = read()
-    # A crash during a write leaves a snapshot and the first batch of a new generation without their end marks.
+    # A crash during the next batch leaves its folder without an end mark and its offsets without a commit.
+    last = max(int(f) for f in os.listdir(f"{root}/state/checkpoints/recent/commits") if f.isdigit())
+    unfinished = f"{root}/state/recent/{(last + 1) % 2}"
+    os.remove(f"{unfinished}/_SUCCESS")
+    os.makedirs(f"{unfinished}/_temporary")
     for name in counters.COUNTERS:
-        os.makedirs(f"{root}/state/tables/{name}/gen=100/batch_id=101/_temporary")
-        if name in counters.VERSIONED:
-            os.makedirs(f"{root}/state/compacted/{name}/upto=100/_temporary")
+        offsets = f"{root}/state/checkpoints/{name}/offsets"
+        shutil.copy(f"{offsets}/{last}", f"{offsets}/{last + 1}")
     assert read() == before
