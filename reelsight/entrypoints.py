@@ -289,12 +289,9 @@ def _serving(spark: SparkSession, name: str):
 
 
 def _external_fact_table(spark: SparkSession, folder: str):
-    """The given fact table registered read-only in the catalog (no copy)."""
-    import uuid
+    """The given fact table, read where it lies."""
     from reelsight.sources.relational import RelationalTable
-    name = f"behavior_log_{uuid.uuid4().hex[:10]}"
-    spark.catalog.createTable(name, path=tables.table_path(folder, "behavior_log"), source="parquet")
-    return RelationalTable(spark, name)
+    return RelationalTable(spark, f"parquet.`{tables.table_path(folder, 'behavior_log')}`")
 
 
 def ods_partition_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,7 +339,6 @@ def table_restore(spark: SparkSession, folder: str) -> DataFrame:
     load_raw_layer(wh, tables.watch_log(spark, folder))
     export(build_clean_layer(wh), f"{wh.root}/export")
     db = _serving(spark, "table_restore_target")
-    db.behavior.replace(tables.behavior_log(spark, folder))
     return restore_table(db.behavior, read_export(spark, f"{wh.root}/export"))
 
 
@@ -355,28 +351,29 @@ def table_publish(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_table_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole fact table read in parallel id ranges."""
-    from pyspark.sql import functions as F
-    fact = _external_fact_table(spark, folder)
-    lo, hi = fact.read().agg(F.min("id"), F.max("id")).first()
-    return fact.read_id_ranges("id", lo or 0, hi or 0, RANGE_READERS)
+    """The whole fact table, read in parallel."""
+    return _external_fact_table(spark, folder).read_id_ranges("id", partitions=RANGE_READERS)
 
 
 def behavior_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Posted bodies appended to a copy of the fact table; the appended rows."""
+    """Posted bodies appended to the facts; the appended rows.
+
+    The given facts stay where they are: new rows go to a table beside them, with ids after theirs.
+    """
     from reelsight.plans.ingest import append_posts
     from reelsight.schemas import BEHAVIOR_FIELDS
-    db = _serving(spark, "behavior_append")
-    db.behavior.replace(tables.behavior_log(spark, folder))
-    return append_posts(tables.event_messages(spark, folder), db.behavior).select(*BEHAVIOR_FIELDS)
+    known = _external_fact_table(spark, folder).max_value("id") or 0
+    new = _serving(spark, "behavior_append").behavior
+    return append_posts(tables.event_messages(spark, folder), new, above=known).select(*BEHAVIOR_FIELDS)
 
 
 def behavior_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Posted bodies appended and published; the fact table after the run."""
+    """Posted bodies appended beside the given facts and published; all facts after the run."""
     from reelsight.plans.ingest import ingest_posts
+    known = _external_fact_table(spark, folder).max_value("id") or 0
     db = _serving(spark, "behavior_ingest")
-    db.behavior.replace(tables.behavior_log(spark, folder))
-    return ingest_posts(tables.event_messages(spark, folder), db.behavior, f"{db.root}/topic")
+    new = ingest_posts(tables.event_messages(spark, folder), db.behavior, f"{db.root}/topic", above=known)
+    return tables.behavior_log(spark, folder).unionByName(new)
 
 
 def event_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,15 +7,14 @@ dropping and recreating it, so its definition (keys, indexes, defaulted
 columns such as ``created_at``) survives; JDBC uses ``truncate = true`` with
 ``mode = overwrite``, a catalog table ``INSERT OVERWRITE TABLE t (cols)``.
 
-Reading the whole fact table runs in parallel id ranges.  The first and the
-last range are open-ended, so ids outside the guessed bounds are still read,
-gaps in the ids only make ranges uneven, and each id lies in exactly one
-range.
+Reading the whole fact table from a database runs in parallel id ranges.  The
+first and the last range are open-ended, so ids outside the guessed bounds are
+still read, gaps in the ids only make ranges uneven, and each id lies in
+exactly one range.
 """
 
 from __future__ import annotations
 
-import functools
 import uuid
 from dataclasses import dataclass, field
 
@@ -96,24 +95,22 @@ class RelationalTable:
         # A catalog table answers from one narrow column scan.
         return self.read().agg(F.max(column)).first()[0]
 
-    def read_id_ranges(self, column: str, lower: int, upper: int, partitions: int) -> DataFrame:
-        """The whole table read as ``partitions`` parallel ranges of ``column``."""
-        if self.jdbc_url:
-            props = {**self.jdbc_properties, "preferTimestampNTZ": "true"}
-            return self.spark.read.jdbc(self.jdbc_url, self.name, column=column,
-                                        lowerBound=lower, upperBound=upper,
-                                        numPartitions=partitions, properties=props)
-        base = self.spark.table(self.name)
-        c = F.col(column)
-        partitions = max(1, partitions)
-        stride = max(1, (upper - lower) // partitions)
-        cuts = [lower + i * stride for i in range(1, partitions)]
-        if not cuts:
-            return base
-        ranges = [(c < cuts[0]) | c.isNull()]
-        ranges += [(c >= lo) & (c < hi) for lo, hi in zip(cuts, cuts[1:])]
-        ranges.append(c >= cuts[-1])
-        return functools.reduce(DataFrame.unionByName, [base.filter(r) for r in ranges])
+    def read_id_ranges(self, column: str, lower: int | None = None, upper: int | None = None,
+                       partitions: int = 1) -> DataFrame:
+        """The whole table, read in parallel.
+
+        A database answers ``partitions`` ranges of ``column`` at once, cut evenly between
+        ``lower`` and ``upper`` (default: the column's own bounds, which it is asked for).
+        The files behind a catalog table are split as they are, in one scan.
+        """
+        if not self.jdbc_url:
+            return self.read()
+        if lower is None or upper is None:
+            query = f"(SELECT min({column}) AS least, max({column}) AS most FROM {self.name}) AS bounds"
+            lower, upper = self.spark.read.jdbc(self.jdbc_url, query, properties=self.jdbc_properties).first()
+        return self.spark.read.jdbc(self.jdbc_url, self.name, column=column, lowerBound=lower or 0,
+                                    upperBound=upper or 0, numPartitions=partitions,
+                                    properties={**self.jdbc_properties, "preferTimestampNTZ": "true"})
 
 
 def fact_table(spark: SparkSession, database: str, location: str) -> RelationalTable:

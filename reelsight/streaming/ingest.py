@@ -84,9 +84,9 @@ def posted_behaviors(messages: DataFrame, now=None) -> DataFrame:
     is replaced by the ingestion time: ``now`` when given (one clock for the
     whole batch), else each message's ``broker_time``.
     """
-    body = messages.select("arrival_id", "broker_time", decode_payload("payload").alias("b"))
+    body = messages.select(*ARRIVAL_ORDER, decode_payload("payload").alias("b"))
     return body.filter(F.col("b.user_id").isNotNull() & F.col("b.video_id").isNotNull()).select(
-        "arrival_id",
+        *ARRIVAL_ORDER,
         F.col("b.user_id").alias("user_id"), F.col("b.video_id").alias("video_id"),
         F.col("b.video_category").alias("video_category"),
         F.col("b.like_type").alias("like_type"), F.col("b.relay_type").alias("relay_type"),

@@ -1,12 +1,13 @@
 import datetime as dt
 import os
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from reelsight import schemas, tables
+from reelsight import entrypoints, schemas, tables
 from reelsight.session import new_workspace
 from reelsight.streaming import counters, ingest
 
@@ -80,6 +81,19 @@ def test_empty_snapshot_is_zero_and_empty_arrays(spark):
                               row[0]["recent_actions"]) == (0, [], [])
 
 
+def test_snapshot_holds_the_total_the_top_five_and_the_newest_fifty(spark, odd):
+    snapshot = entrypoints.realtime_snapshot(spark, odd).collect()
+    rows = ingest.accepted_messages(tables.event_messages(spark, odd)).collect()
+    counts = Counter(r["video_category"] for r in rows)
+    top = sorted(((n, name) for name, n in counts.items()), reverse=True)[:5]
+    assert len(snapshot) == 1 and snapshot[0]["total_behaviors"] == len(rows) > 50
+    assert [(c["value"], c["name"]) for c in snapshot[0]["category_top5"]] == top
+    # Repeated messages share a place in the order, so the actions are compared as a set of rows.
+    newest = sorted(rows, key=lambda r: tuple((r[c] is not None, r[c]) for c in ingest.ARRIVAL_ORDER), reverse=True)[:50]
+    want = [(r["user_id"], r["video_category"], "like" if r["like_type"] == 1 else "view") for r in newest]
+    assert sorted((a["user_id"], a["category"], a["action"]) for a in snapshot[0]["recent_actions"]) == sorted(want)
+
+
 def _topic_folder(spark, messages, parts, root):
     """Write ``messages`` as ``parts`` files, one per arrival slice."""
     folder = f"{root}/topic"
