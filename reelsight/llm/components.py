@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from reelsight.session import checkpoint_root
 
+# Fewer edges than this are not worth a task: each task leaves files for every shuffle of a round.
+EDGES_A_TASK = 100_000
+
 
 def _nearest(edges: DataFrame) -> DataFrame:
     """Every edge (node, other) with ``least``, the smallest of the node and all its others."""
@@ -39,9 +42,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     first, second = (F.col(f"`{name}`") for name in links.columns[:2])
     edges = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other")) \
         .where(first.isNotNull() & second.isNotNull() & (first != second)).distinct().checkpoint()
-    state = None
+    state = (edges.count(), None)
     while True:
-        edges = small_star(large_star(edges)).checkpoint()
+        edges = small_star(large_star(edges.coalesce(1 + state[0] // EDGES_A_TASK))).checkpoint()
         now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
         if now == state:
             return edges.select("node", F.col("other").alias("component"))
