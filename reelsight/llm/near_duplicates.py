@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsight.functions import ranked
-from reelsight.llm.components import connected_components
+from reelsight.llm.components import connected_components, in_few_tasks
 from reelsight.llm.sieve import sieved
 from reelsight.llm.textbytes import WORD_BYTES, RangeHasher, mixed, portions, runs
 from reelsight.session import checkpoint_root
@@ -31,6 +31,7 @@ from reelsight.session import checkpoint_root
 WORDS = 5
 # 42 bands of 5 minima miss a pair of similarity 0.75 once in 88,000 times.
 BANDS, MINIMA = 42, 5
+PLACE_BITS = 6
 # Estimates from 210 minima stray from a similarity of 0.75 by 0.03: this leaves five times as much
 # and misses fewer than one such pair in a million.
 LEAST_ESTIMATE = 0.60
@@ -73,16 +74,18 @@ def minima(shingles: np.ndarray) -> np.ndarray:
 def signatures(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, set_id, bands, low``; all but the first two are null for documents without words.
 
-    ``bands`` holds a hash of each band's minima, ``low`` the lowest byte of every
-    minimum: enough to estimate similarity, as different minima rarely share it.
+    ``bands`` holds a hash of each band's minima, with the band's number in its lowest
+    ``PLACE_BITS`` bits, and ``low`` the lowest byte of every minimum: enough to estimate
+    similarity, as different minima rarely share it.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, ends in portions(batches, limit=2_000_000):
             sets = shingle_sets(data, ends)
             smallest = [minima(own) if len(own) else None for own in sets]
-            bands = [None if own is None else mixed(own.reshape(BANDS, MINIMA).astype(np.uint64) @ PLACES + TERMS[:BANDS]).view(np.int64)
-                     for own in smallest]
+            bands = [None if own is None else
+                     (mixed(own.reshape(BANDS, MINIMA).astype(np.uint64) @ PLACES + TERMS[:BANDS]).view(np.int64) >> PLACE_BITS << PLACE_BITS)
+                     + np.arange(BANDS) for own in smallest]
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(map(len, sets), pa.int64()),
                 pa.array([hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None for own in sets], pa.binary()),
@@ -174,24 +177,24 @@ def in_blocks(members: DataFrame, *columns: str) -> DataFrame:
 def with_likely_partner(members: DataFrame, signs: DataFrame, similar: int) -> DataFrame:
     """The rows of ``members`` that may be similar enough to one of another component in their bucket.
 
-    ``signs`` has ``doc_id, signature, bands``.  Only these rows need their full sets, and a
+    ``signs`` has ``doc_id, low``.  Only these rows need their full sets, and a
     pair only in the first band that it shares.
     """
 
     def compare(group: pa.Table) -> pa.Table:
         ids, components, own, sizes = (group[name].to_numpy() for name in ("doc_id", "component", "own", "n_shingles"))
-        rows = np.stack([np.frombuffer(one.as_buffer(), np.uint8) for one in group["signature"]])
-        bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-        band, likely = group["band"][0].as_py(), np.zeros(len(ids), bool)
+        rows = np.stack([np.frombuffer(one.as_buffer(), np.uint8) for one in group["low_bytes"]])
+        place, likely = group["band"][0].as_py() % (1 << PLACE_BITS), np.zeros(len(ids), bool)
         for i in np.flatnonzero(own == group["low"][0].as_py()):
             others = np.flatnonzero((components != components[i]) & (100 * np.minimum(sizes, sizes[i]) >= similar * np.maximum(sizes, sizes[i])))
-            near = others[(rows[others] == rows[i]).sum(axis=1) >= LEAST_ESTIMATE * BANDS * MINIMA]
-            near = near[bands[i][(bands[near] == bands[i]).argmax(axis=1)] == band]
+            equal = rows[others] == rows[i]
+            close = equal.sum(axis=1) >= LEAST_ESTIMATE * BANDS * MINIMA
+            near = others[close][equal[close].reshape(-1, BANDS, MINIMA).all(axis=2).argmax(axis=1) == place]
             likely[near] = True
             likely[i] |= len(near) > 0
         return pa.table({"band": group["band"].filter(pa.array(likely)), "doc_id": ids[likely]})
 
-    found = in_blocks(members.join(signs, "doc_id"), "signature", "bands").groupBy("band", "low", "high") \
+    found = in_blocks(members.join(signs.toDF("doc_id", "low_bytes"), "doc_id"), "low_bytes").groupBy("band", "low", "high") \
         .applyInArrow(compare, "band bigint, doc_id bigint").distinct()
     return members.join(found, ["band", "doc_id"], "left_semi")
 
@@ -254,13 +257,15 @@ def near_duplicates(docs: DataFrame, similar: int = 75) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = shared.select("doc_id").distinct()
     sets = full_sets(docs, wanted).repartition(parts, "doc_id").checkpoint()
-    signs = single.drop("set_id").join(wanted, "doc_id", "left_semi").repartition(parts, "doc_id").checkpoint()
+    signs = single.drop("set_id", "bands").join(wanted, "doc_id", "left_semi").repartition(parts, "doc_id").checkpoint()
 
     links = found = None
     for turn in range(ROUNDS):
         new = confirmed_links(central_pairs(with_components(shared, found), signs, similar, turn), sets, similar).checkpoint()
-        if new.isEmpty():
+        count = new.count()
+        if not count:
             break
+        new = in_few_tasks(new, count)
         links = new if links is None else links.unionByName(new)
         found = connected_components(links)
 
@@ -270,9 +275,11 @@ def near_duplicates(docs: DataFrame, similar: int = 75) -> DataFrame:
         .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.max("n").alias("inner"),
                              (F.sum("n") - F.max("n")).alias("outer")).where("outer > 0")
     rest = sized.join(open_buckets, "band").withColumn("outside", F.col("component") != F.col("largest")).drop("n").checkpoint()
-    rest = with_likely_partner(rest, signs.select("doc_id", F.col("low").alias("signature"), "bands"), similar).checkpoint()
+    rest = with_likely_partner(rest, signs.select("doc_id", "low"), similar).checkpoint()
     further = links_across(rest, sets, similar).checkpoint()
-    if not further.isEmpty():
+    count = further.count()
+    if count:
+        further = in_few_tasks(further, count)
         found = connected_components(further if links is None else links.unionByName(further))
 
     components = groups.select("set_id", "doc_id") if found is None else \

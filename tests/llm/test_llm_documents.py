@@ -7,8 +7,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from reelsight.llm import components
 from reelsight.llm.components import connected_components
 from reelsight.llm.context_tree import block_grams, gram_scores, score_texts
 from reelsight.llm.decontamination import contaminated_documents
@@ -232,3 +234,17 @@ def test_text_scores_without_training_texts(documents):
     rows = {row.doc_id: row for row in score_texts(documents(["abc def", None]), F.lit(False)).collect()}
     assert (rows[0].train_tokens, rows[0].n_known, rows[0].bits_per_byte, rows[1].n_tokens) == (0, 0, 8.0, 1)
     assert score_texts(documents(["abc"]).limit(0), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("edges_a_task", [1, 100_000])
+def test_components_of_random_graphs_at_both_sizes(spark, monkeypatch, edges_a_task):
+    monkeypatch.setattr(components, "EDGES_A_TASK", edges_a_task)
+    draw = random.Random(edges_a_task)
+    links = [(draw.randrange(150), draw.randrange(150)) for _ in range(100)] + [(0, i) for i in range(200, 230)]
+    want = {node: node for link in links if link[0] != link[1] for node in link}
+    for _ in want:
+        for a, b in links:
+            if a != b:
+                want[a] = want[b] = min(want[a], want[b])
+    found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
+    assert dict(map(tuple, found)) | {node: node for node in want if want[node] == node} == want
