@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsight import tables
-from reelsight.operators import audience, cleaning, metrics, ranking, recommend, sequences, sketches
+from reelsight.operators import audience, cleaning, metrics, ranking, recommend, sequences, sessions, sketches
 
 
 def _raw_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,6 +210,16 @@ def viewer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return audience.viewer_retention(tables.behavior_log(spark, folder))
 
 
+def viewing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each viewer's sittings: how long they lasted and how much was watched."""
+    return sessions.viewing_sessions(tables.behavior_log(spark, folder))
+
+
+def peak_viewers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's greatest number of viewers watching at the same moment."""
+    return sessions.peak_viewers(tables.behavior_log(spark, folder))
+
+
 def up_next(spark: SparkSession, folder: str) -> DataFrame:
     """For every video, the ten videos that most viewers watched straight after it."""
     return sequences.up_next(tables.behavior_log(spark, folder))
@@ -303,6 +313,12 @@ def ods_partition_load(spark: SparkSession, folder: str) -> DataFrame:
     return wh.raw()
 
 
+def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each landed day holds that is rejected, repeated, late or landed before."""
+    from reelsight.plans.landing import audit_landings
+    return audit_landings(_warehouse(spark, "landing_audit"), tables.watch_log(spark, folder))
+
+
 def daily_extract(spark: SparkSession, folder: str) -> DataFrame:
     """One day of the fact table landed as comma-delimited text, read back."""
     from reelsight.session import new_workspace

@@ -54,7 +54,7 @@ UNPARTITIONED_OK = {
     "dense_id_index": "one row per bucket", "behavior_stats": "one row per category",
     "category_distribution": "one row per category", "distribution_share": "one row per category",
     "engagement_report": "one row per category", "audience_report": "one row per calendar day",
-    "recommender_evaluation": "top 50",
+    "recommender_evaluation": "top 50", "peak_viewers": "one row per calendar day",
 }
 
 
