@@ -13,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsight.llm.sieve import sieved
+from reelsight.session import checkpoint_root
+
 # Selected word positions of each mask: five of up to eleven neighbouring words.  Wherever one word in four
 # is replaced in a stretch of 12 to 20 words that keeps 12, at least one mask still fits between them.
 MASKS = ((0, 1, 2, 4, 6), (0, 1, 2, 5, 7), (0, 1, 3, 9, 10), (0, 4, 5, 8, 10),
          (0, 5, 7, 9, 10))
 WORD_BREAK = r"[^\p{L}\p{N}]+"
 BROADCAST_ROWS = 1_000_000
+SEED_BITS = 1 << 28
 PASSAGE = 256
 
 
@@ -35,6 +39,11 @@ def passages(benchmark: DataFrame) -> DataFrame:
     return cut.groupBy(F.slice("words", F.col("from"), PASSAGE).alias("words")).agg(F.min("item_id").alias("item_id"))
 
 
+def tokens(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``words`` of the documents."""
+    return docs.select("doc_id", words(F.col("text")).alias("words"))
+
+
 def seeded(table: DataFrame, masks: tuple[tuple[int, ...], ...]) -> DataFrame:
     """One row per start position ``at`` and mask, with ``seed``, the hash of the selected ``words``."""
     span = max(map(max, masks)) + 1
@@ -82,20 +91,26 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, min_matched: i
     matching items.  Null, empty and shorter texts match nothing; benchmark items
     with equal words count as one, under their smallest id.
     """
-    seeds = seeded(passages(benchmark), masks).select("seed", "item_id", F.col("words").alias("passage"),
-                                                      F.col("at").alias("passage_at"))
-    tokens = docs.select("doc_id", words(F.col("text")).alias("words"))
+    stretches = passages(benchmark).where(F.size("words") >= min_matched).withColumn("passage", F.xxhash64("words"))
+    # A seed names its passage only; the passage's words join the few hits later.
+    seeds = seeded(stretches, masks).select("seed", "passage", F.col("at").alias("passage_at"), F.size("words").alias("passage_size"))
+    shift = (F.col("at") - F.col("passage_at")).alias("shift")
     # The benchmark's seeds are broadcast only when counted to be few; else both sides are joined by seed.
     if seeds.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        hits = seeded(tokens, masks).join(F.broadcast(seeds), "seed")
+        hits = seeded(tokens(docs), masks).join(F.broadcast(seeds), "seed").select("doc_id", "words", "passage", "passage_size", shift)
+        stretches = F.broadcast(stretches)
     else:
-        hits = seeded(tokens, masks).select("doc_id", "at", "seed").join(seeds, "seed").join(tokens, "doc_id")
+        checkpoint_root(docs.sparkSession)
+        likely = sieved(seeded(tokens(docs), masks).select("doc_id", "at", "seed"), seeds, column="seed", bits=SEED_BITS)
+        places = likely.join(seeds, "seed").select("doc_id", "passage", "passage_size", shift).distinct().checkpoint()
+        hits = places.join(tokens(sieved(docs, places)), "doc_id")
     # Many seeds hit one passage at one place: keep a single row with the words to compare.
-    shift = F.col("at") - F.col("passage_at")
-    first = F.greatest(-shift, F.lit(0))
-    length = F.least(F.size("passage") - first, F.size("words") - first - shift)
-    aligned = hits.select("doc_id", "item_id", F.slice("words", first + shift + 1, length).alias("document"),
-                          F.slice("passage", first + 1, length).alias("passage")).distinct()
+    first = F.greatest(-F.col("shift"), F.lit(0))
+    length = F.least(F.col("passage_size") - first, F.size("words") - first - F.col("shift"))
+    aligned = hits.select("doc_id", "passage", first.alias("first"),
+                          F.slice("words", first + F.col("shift") + 1, length).alias("document")).distinct() \
+        .join(stretches.withColumnRenamed("words", "whole"), "passage") \
+        .select("doc_id", "item_id", "document", F.slice("whole", F.col("first") + 1, F.size("document")).alias("passage"))
     matches = aligned.select("doc_id", "item_id", overlap(F.col("document"), F.col("passage"), min_matched).alias("found")) \
         .groupBy("doc_id", "item_id").agg(F.max("found").alias("found")).where("found is not null") \
         .select("doc_id", "item_id", "found.*")

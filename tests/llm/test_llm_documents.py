@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelsight.llm import components
+from reelsight.llm import components, decontamination
 from reelsight.llm.components import connected_components
 from reelsight.llm.context_tree import block_grams, gram_scores, score_texts
 from reelsight.llm.decontamination import contaminated_documents
@@ -97,6 +97,21 @@ def test_short_passages_are_found_wherever_words_are_replaced(spark, documents):
     assert found == dict(enumerate([*matched, 24]))
 
 
+def test_large_benchmarks_are_searched_without_sending_passages_to_every_task(spark, documents, monkeypatch):
+    items = sentences(16, 60, words=240)
+    texts = [f"{before} {item} {before}" for before, item in zip(sentences(17, 8, words=9), items)] + sentences(18, 5) + ODD
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    size = spark.conf.get("spark.sql.maxBroadcastTableSize")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "64m")
+    try:
+        for rows in (decontamination.BROADCAST_ROWS, 100):
+            monkeypatch.setattr(decontamination, "BROADCAST_ROWS", rows)
+            found = {row.doc_id: (row.item_id, row.matched_words) for row in contaminated_documents(documents(texts), benchmark).collect()}
+            assert found == {i: (i, 240) for i in range(8)}
+    finally:
+        spark.conf.set("spark.sql.maxBroadcastTableSize", size)
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(documents):
     texts = ODD + sentences(4, 300, words=20) + ["same text"] * 150 + ["long " * 2000]
     rows = shard_by_bytes(documents(texts), shards=4, ranges=16).collect()
