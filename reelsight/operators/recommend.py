@@ -19,6 +19,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,6 +39,9 @@ ALS_MAX_ITER = 10
 ALS_REG = 0.1
 DEFAULT_SEED = 42
 TOP_N = 50
+# Videos tried for every user before the whole catalogue is, and how many of them at a time.
+LONGEST = 16_384
+PORTION = 1_024
 
 
 # Both shape the results, so neither follows the session or the cluster.
@@ -131,20 +136,78 @@ def model_factors(trained: TrainedModel) -> DataFrame:
     return users.unionByName(videos)
 
 
-def als_top_n(trained: TrainedModel, n: int = TOP_N) -> DataFrame:
+def _best_of_longest(trained: TrainedModel, n: int, longest: int) -> DataFrame:
+    """(user_idx, settled, video_ids, scores): every user's ``n`` best among the videos of longest factors.
+
+    A score never exceeds the product of both factors' lengths.  Videos are tried in portions, longest
+    first, until no later one can reach the user's n-th best score; ``settled`` tells whether that was so.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
+    head = trained.model.itemFactors.withColumn("length", length).orderBy(F.desc("length"), "id").limit(longest + 1)
+    # At most ``longest`` + 1 rows, whatever the catalogue: they go to every task.
+    rows = sorted(head.join(trained.video_index, F.col("id") == F.col("idx")).select("length", "raw_id", "features").collect(),
+                  key=lambda row: (-row["length"], row["raw_id"]))
+    tried, rank, portion = min(longest, len(rows)), trained.model.rank, max(n, PORTION)
+    keep = min(n, tried)
+    ids = np.array([row["raw_id"] for row in rows[:tried]], np.int64)
+    factors = np.array([row["features"] for row in rows[:tried]], float).reshape(-1, rank)
+    reach = np.array([row["length"] for row in rows] + [-np.inf])
+
+    def compare(batches):
+        for batch in (whole.slice(first, 1000) for whole in batches for first in range(0, whole.num_rows, 1000)):
+            users = batch.column("features").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, rank)
+            lengths = np.linalg.norm(users, axis=1)
+            scores, places = np.full((len(users), keep), -np.inf), np.zeros((len(users), keep), int)
+            unsettled = np.arange(len(users))
+            for first in range(0, tried, portion):
+                last = min(first + portion, tried)
+                found = np.hstack([scores[unsettled], users[unsettled] @ factors[first:last].T])
+                at = np.hstack([places[unsettled], np.tile(np.arange(first, last), (len(unsettled), 1))])
+                best = np.argpartition(-found, keep - 1, axis=1)[:, :keep]
+                scores[unsettled] = np.take_along_axis(found, best, axis=1)
+                places[unsettled] = np.take_along_axis(at, best, axis=1)
+                if last < len(rows):
+                    unsettled = unsettled[lengths[unsettled] * reach[last] > scores[unsettled].min(axis=1)]
+                else:
+                    unsettled = unsettled[:0]
+                if not len(unsettled):
+                    break
+            order = np.lexsort((places, -scores), axis=1)
+            settled = np.ones(len(users), bool)
+            settled[unsettled] = False
+            ends = np.arange(len(users) + 1, dtype=np.int32) * keep
+            lists = [pa.ListArray.from_arrays(ends, np.take_along_axis(values, order, axis=1).ravel())
+                     for values in (ids[places], scores.astype(np.float32))]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(settled), *lists],
+                                             ["user_idx", "settled", "video_ids", "scores"])
+
+    return trained.model.userFactors.select("id", "features").mapInArrow(
+        compare, "user_idx int, settled boolean, video_ids array<bigint>, scores array<float>")
+
+
+def als_top_n(trained: TrainedModel, n: int = TOP_N, longest: int = LONGEST) -> DataFrame:
     """(user_id, rank, video_id, score): each trained user's ``n`` best videos.
 
     Watched videos are not excluded.  Indexes that do not map back to an id
-    are dropped rather than reported as ids.
+    are dropped rather than reported as ids.  Few users need more than the
+    ``longest`` videos of longest factors; those are compared with every video.
     """
-    recs = trained.model.recommendForAllUsers(n)
-    flat = recs.select("user_idx", F.posexplode("recommendations").alias("_pos", "_rec")).select(
-        "user_idx", (F.col("_pos") + 1).cast("int").alias("rank"),
-        F.col("_rec.video_idx").alias("video_idx"), F.col("_rec.rating").alias("score"))
     users = trained.user_index.withColumnRenamed("raw_id", "user_id").withColumnRenamed("idx", "user_idx")
     videos = trained.video_index.withColumnRenamed("raw_id", "video_id").withColumnRenamed("idx", "video_idx")
-    return (flat.join(users, "user_idx").join(videos, "video_idx")
-            .select("user_id", "rank", "video_id", F.col("score").cast("float").alias("score")))
+    found = _best_of_longest(trained, n, longest)
+    unsettled = found.where(~F.col("settled")).select("user_idx").checkpoint()
+    all_settled = unsettled.isEmpty()
+    listed = found if all_settled else found.join(unsettled, "user_idx", "left_anti")
+    top = (listed.join(users, "user_idx").select("user_id", F.posexplode(F.arrays_zip("video_ids", "scores")).alias("_pos", "_rec"))
+           .select("user_id", (F.col("_pos") + 1).cast("int").alias("rank"), F.col("_rec.video_ids").alias("video_id"),
+                   F.col("_rec.scores").alias("score")))
+    if all_settled:
+        return top
+    rest = trained.model.recommendForUserSubset(unsettled, n).select("user_idx", F.posexplode("recommendations").alias("_pos", "_rec")).select(
+        "user_idx", (F.col("_pos") + 1).cast("int").alias("rank"),
+        F.col("_rec.video_idx").alias("video_idx"), F.col("_rec.rating").alias("score"))
+    return top.unionByName(rest.join(users, "user_idx").join(videos, "video_idx")
+                           .select("user_id", "rank", "video_id", F.col("score").cast("float").alias("score")))
 
 
 def training_error(trained: TrainedModel) -> DataFrame:

@@ -208,3 +208,27 @@ def test_indexes_do_not_follow_the_session(spark, sf0001):
         assert index() == usual
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_top_lists_compare_few_users_with_the_whole_catalogue(spark, monkeypatch):
+    rows = [(u, v, 1.0 + (u * v) % 5 + 40.0 * (v < 8)) for u in range(40) for v in range(300) if (u + v) % 3 == 0]
+    trained = recommend.train_als(spark.createDataFrame(rows, "user_id bigint, video_id bigint, rating double"), rank=3, max_iter=3)
+    factors = {kind: {r["id"]: r["factor"] for r in recommend.model_factors(trained).filter(F.col("kind") == kind).collect()}
+               for kind in ("user", "video")}
+    every = {u: sorted((sum(a * b for a, b in zip(mine, other)) for other in factors["video"].values()), reverse=True)
+             for u, mine in factors["user"].items()}
+
+    def check(longest):
+        lists = {}
+        for r in recommend.als_top_n(trained, 5, longest).orderBy("user_id", "rank").collect():
+            score = sum(a * b for a, b in zip(factors["user"][r["user_id"]], factors["video"][r["video_id"]]))
+            assert r["score"] == pytest.approx(score, rel=1e-4)
+            lists.setdefault(r["user_id"], []).append(r["score"])
+        assert lists == {u: pytest.approx(scores[:5], rel=1e-4) for u, scores in every.items()}
+
+    check(longest=6)     # too few for most lists: those users are compared with every video
+    asked = []
+    monkeypatch.setattr(type(trained.model), "recommendForAllUsers", lambda *_: asked.append("all"))
+    monkeypatch.setattr(type(trained.model), "recommendForUserSubset", lambda *_: asked.append("some"))
+    check(longest=300)
+    assert not asked
