@@ -7,7 +7,7 @@ import random
 import shutil
 
 
-from reelsight import schemas
+from reelsight import entrypoints, schemas
 from reelsight.session import new_workspace
 from reelsight.streaming.archive import TopicArchive, archive_rows
 from reelsight.streaming.ingest import read_topic_stream, record_topic
@@ -80,3 +80,13 @@ def test_rankings_equal_a_batch_count(spark):
         viewers.setdefault(row.day, []).append((-row.viewers, row.video_id))
     want = {(day, rank, video, -n) for day, own in viewers.items() for rank, (n, video) in enumerate(sorted(own)[:3], 1)}
     assert set(map(tuple, trending.ranking().collect())) == want and len(viewers) > 2
+
+
+def test_recorded_topics_are_read_in_few_micro_batches(spark, tmp_path):
+    folder, root = str(tmp_path), new_workspace(spark, "few_batches")
+    spark.range(0, 200_000, 1, 1).selectExpr("id as arrival_id", "0 as topic_partition", "id as topic_offset",
+                                             "timestamp_ntz'2024-04-10 12:00:00' as broker_time", "'{}' as payload") \
+        .write.parquet(f"{folder}/event_messages.parquet")
+    (entrypoints._bounded_topic(spark, folder, root).writeStream.format("noop").option("checkpointLocation", f"{root}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    assert [name for name in os.listdir(f"{root}/checkpoint/commits") if name.isdigit()] == ["0"]
