@@ -172,12 +172,17 @@ def _best_of_longest(trained: TrainedModel, n: int, longest: int) -> DataFrame:
                     unsettled = unsettled[:0]
                 if not len(unsettled):
                     break
+            # Summed in single precision and in order, as MLlib does for the users compared with every video.
+            narrow, chosen = users.astype(np.float32), factors.astype(np.float32)[places]
+            scores = np.zeros(places.shape, np.float32)
+            for at in range(rank):
+                scores += narrow[:, [at]] * chosen[:, :, at]
             order = np.lexsort((places, -scores), axis=1)
             settled = np.ones(len(users), bool)
             settled[unsettled] = False
             ends = np.arange(len(users) + 1, dtype=np.int32) * keep
             lists = [pa.ListArray.from_arrays(ends, np.take_along_axis(values, order, axis=1).ravel())
-                     for values in (ids[places], scores.astype(np.float32))]
+                     for values in (ids[places], scores)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(settled), *lists],
                                              ["user_idx", "settled", "video_ids", "scores"])
 
