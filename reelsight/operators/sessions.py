@@ -13,24 +13,31 @@ from pyspark.sql import functions as F
 GAP_MINUTES = 30
 # About 300 years: longer views are cut to it, as times must stay within their type.
 LONGEST_SECONDS = 10_000_000_000
+# Behaviours that one task puts in order: what it holds in memory stays the same for any table.
+ROWS_A_TASK = 250_000
 
 
-def _with_union(rows: DataFrame, keys: list[str], begins: str, name: str) -> DataFrame:
+def _tasks(behavior: DataFrame) -> int:
+    """How many tasks the behaviours are dealt to: more for larger tables, at least one a core."""
+    return max(behavior.sparkSession.sparkContext.defaultParallelism, 1 + behavior.count() // ROWS_A_TASK)
+
+
+def _with_union(rows: DataFrame, keys: list[str], begins: str, name: str, tasks: int) -> DataFrame:
     """Rows with ``name``: where the united span begins to which ``begins`` up to ``ends`` belongs."""
     history = Window.partitionBy(*keys).orderBy(begins)
     reached = F.max("ends").over(history.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.coalesce(F.col(begins) > reached, F.lit(True)), F.col(begins))
-    return rows.withColumn("opens", opens).withColumn(name, F.max("opens").over(history)).drop("opens")
+    return rows.repartition(tasks, *keys).withColumn("opens", opens).withColumn(name, F.max("opens").over(history)).drop("opens")
 
 
-def _day_parts(rows: DataFrame) -> DataFrame:
+def _day_parts(rows: DataFrame, tasks: int) -> DataFrame:
     """Rows (``user_id, begins, ends``) with their ``day`` and ``part``, the united span within it."""
-    return _with_union(rows.withColumn("day", F.col("begins").cast("date")), ["user_id", "day"], "begins", "part")
+    return _with_union(rows.withColumn("day", F.col("begins").cast("date")), ["user_id", "day"], "begins", "part", tasks)
 
 
-def _spans(parts: DataFrame) -> DataFrame:
+def _spans(parts: DataFrame, tasks: int) -> DataFrame:
     """``user_id, day, part, ends, span``: the parts of all days united to whole spans."""
-    return _with_union(parts.groupBy("user_id", "day", "part").agg(F.max("ends").alias("ends")), ["user_id"], "part", "span")
+    return _with_union(parts.groupBy("user_id", "day", "part").agg(F.max("ends").alias("ends")), ["user_id"], "part", "span", tasks)
 
 
 def viewing_sessions(behavior: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -42,12 +49,13 @@ def viewing_sessions(behavior: DataFrame, gap_minutes: int = GAP_MINUTES) -> Dat
     """
     once = behavior.where("behavior_time is not null").groupBy("user_id", "video_id", F.col("behavior_time").alias("begins")) \
         .agg(F.greatest(F.max("viewing_time"), F.lit(0.0)).alias("seconds"))
-    parts = _day_parts(once.withColumn("ends", F.col("begins") + F.make_dt_interval(mins=F.lit(gap_minutes))))
+    tasks = _tasks(behavior)
+    parts = _day_parts(once.withColumn("ends", F.col("begins") + F.make_dt_interval(mins=F.lit(gap_minutes))), tasks)
     totals = [F.max("last").alias("last"), F.sum("n").alias("n"), F.sum("seconds").alias("seconds")]
     # Videos are counted by grouping, as a sitting may hold any number of them.
     videos = parts.groupBy("user_id", "day", "part", "video_id").agg(
         F.max("begins").alias("last"), F.count("*").alias("n"), F.sum("seconds").alias("seconds")) \
-        .join(_spans(parts).select("user_id", "day", "part", "span"), ["user_id", "day", "part"]) \
+        .join(_spans(parts, tasks).select("user_id", "day", "part", "span"), ["user_id", "day", "part"]) \
         .groupBy("user_id", "span", "video_id").agg(*totals)
     return videos.groupBy("user_id", "span").agg(*totals, F.count("video_id").alias("videos")).select(
         "user_id", F.col("span").alias("session_start"), F.col("last").alias("session_end"), F.col("n").alias("behaviors"),
@@ -63,19 +71,20 @@ def peak_viewers(behavior: DataFrame) -> DataFrame:
     seconds = F.least(F.floor("viewing_time"), F.lit(LONGEST_SECONDS))
     views = behavior.where("behavior_time is not null and viewing_time >= 1 and viewing_time < double('infinity')") \
         .select("user_id", F.col("behavior_time").alias("begins"), (F.col("behavior_time") + F.make_dt_interval(secs=seconds)).alias("ends"))
-    spans = _spans(_day_parts(views)).groupBy("user_id", "span").agg(F.max("ends").alias("ends"))
+    tasks = _tasks(behavior)
+    spans = _spans(_day_parts(views, tasks), tasks).groupBy("user_id", "span").agg(F.max("ends").alias("ends"))
     steps = F.array(F.struct(F.col("span").alias("at"), F.lit(1).alias("step")), F.struct(F.col("ends").alias("at"), F.lit(-1).alias("step")))
     midnights = views.select(F.col("begins").cast("date").cast("timestamp_ntz").alias("at")).distinct()
     moments = spans.select(F.inline(steps)).withColumn("asked", F.lit(0)) \
         .unionByName(midnights.withColumns({"step": F.lit(0), "asked": F.lit(1)})) \
-        .groupBy(F.col("at").cast("date").alias("day"), "at").agg(F.sum("step").alias("step"), F.max("asked").alias("asked"))
-    # One row a calendar day: how many were watching when it began.
-    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = moments.groupBy("day").agg(F.sum("step").alias("change"), F.max("asked").alias("asked")) \
-        .withColumn("before", F.coalesce(F.sum("change").over(earlier), F.lit(0))).where("asked = 1").select("day", "before")
-    watching = F.col("before") + F.sum("step").over(Window.partitionBy("day").orderBy("at"))
-    return moments.join(days, "day").select("day", "at", watching.alias("n")) \
-        .groupBy("day").agg(F.min(F.struct((-F.col("n")).alias("n"), "at")).alias("peak")) \
+        .groupBy(F.col("at").cast("date").alias("day"), F.hour("at").alias("hour"), "at").agg(F.sum("step").alias("step"), F.max("asked").alias("asked"))
+    # One row an hour: how many were watching when it began.
+    earlier = Window.orderBy("day", "hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = moments.groupBy("day", "hour").agg(F.sum("step").alias("change")) \
+        .select("day", "hour", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    watching = F.col("before") + F.sum("step").over(Window.partitionBy("day", "hour").orderBy("at"))
+    return moments.join(hours, ["day", "hour"]).select("day", "at", "asked", watching.alias("n")) \
+        .groupBy("day").agg(F.min(F.struct((-F.col("n")).alias("n"), "at")).alias("peak"), F.max("asked").alias("asked")).where("asked = 1") \
         .select("day", (-F.col("peak.n")).alias("peak_viewers"), F.col("peak.at").alias("peak_at"))
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from reelsight.operators import sessions
 from reelsight.plans.landing import audit_landings
 from reelsight.session import new_workspace
@@ -36,6 +38,14 @@ def test_peak_counts_long_views_once_and_ends_exclusively(spark):
     assert sessions.peak_viewers(frame.limit(0)).count() == 0
 
 
+def test_no_task_puts_much_more_than_its_share_in_order(spark, monkeypatch):
+    monkeypatch.setattr(sessions, "ROWS_A_TASK", 50)
+    frame = views(spark, [(user, 5, user * 7 + i, 60.0) for user in range(300) for i in range(0, 100, 10)])
+    rows = frame.selectExpr("user_id", "behavior_time as begins", "behavior_time as ends")
+    for found in (sessions._day_parts(rows, sessions._tasks(frame)), sessions._spans(sessions._day_parts(rows, sessions._tasks(frame)), sessions._tasks(frame))):
+        assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 200
+
+
 def test_auditing_a_day_again_replaces_its_quarantine(spark):
     wh = Warehouse.open(spark, new_workspace(spark, "audit-test"))
     good, bad = (1, 2, "a", 0, 0, "2024-04-14 10:00:00", 5.0), (None, None, "video_category", None, None, "time", None)
