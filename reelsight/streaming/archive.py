@@ -61,8 +61,10 @@ class TopicArchive:
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+        # Every task that reads the batch reports on all parts of the stream's state, so the second pass takes few.
+        unusable = batch.where("not usable").coalesce(self.spark.sparkContext.defaultParallelism)
         for name, columns, rows in (("clean", [*schemas.CLEAN_LAYER.names, "batch_id"], batch.where("usable")),
-                                    ("quarantine", ["payload", "topic_partition", "topic_offset", "batch_id"], batch.where("not usable"))):
+                                    ("quarantine", ["payload", "topic_partition", "topic_offset", "batch_id"], unusable)):
             days = [column for column in columns if column in ("dt", "batch_id")]
             (rows.select(columns).hint("rebalance", *days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(*days).parquet(f"{self.root}/{name}"))

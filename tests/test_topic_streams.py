@@ -90,3 +90,20 @@ def test_recorded_topics_are_read_in_few_micro_batches(spark, tmp_path):
     (entrypoints._bounded_topic(spark, folder, root).writeStream.format("noop").option("checkpointLocation", f"{root}/checkpoint")
      .trigger(availableNow=True).start().awaitTermination())
     assert [name for name in os.listdir(f"{root}/checkpoint/commits") if name.isdigit()] == ["0"]
+
+
+def test_only_one_pass_of_a_batch_reports_on_all_parts_of_the_state(spark):
+    parts = 12 * spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        archive = TopicArchive(spark, new_workspace(spark, "archive-traffic"))
+        record_topic(messages(spark).coalesce(1), f"{archive.root}/topic")
+        query = archive.start(read_topic_stream(spark, f"{archive.root}/topic"), {"availableNow": True})
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds}
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    assert sorted(tasks)[-1] == parts and tasks.count(parts) == 1
