@@ -107,6 +107,8 @@ def train_als(ratings: DataFrame, rank: int = ALS_RANK, max_iter: int = ALS_MAX_
     from reelsight.session import checkpoint_root
 
     checkpoint_root(ratings.sparkSession)
+    # Both indexes and the join below read the ratings: stored, they are worked out once.
+    ratings = ratings.checkpoint()
     users = dense_id_index(ratings, "user_id", buckets)
     videos = dense_id_index(ratings, "video_id", buckets)
     indexed = (ratings

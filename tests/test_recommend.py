@@ -115,6 +115,20 @@ def trained(spark, data_root):
     return recommend.train_als(ratings)
 
 
+def test_training_works_out_the_ratings_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(600).selectExpr("id % 30 as user_id", "id div 30 as video_id", "1.0 + id % 4 as rating") \
+        .select("user_id", "video_id", F.col("rating").cast("double"))
+    recommend.train_als(rows.mapInArrow(counted, rows.schema), max_iter=1)
+    assert seen.value == 600
+
+
 def test_als_beats_the_mean_and_factors_have_rank_ten(trained):
     err = recommend.training_error(trained).first()
     assert err["n"] == trained.ratings.count()
