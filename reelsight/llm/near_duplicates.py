@@ -80,7 +80,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, ends in portions(batches, limit=2_000_000):
+        for batch, data, ends in portions(batches, limit=500_000):
             sets = shingle_sets(data, ends)
             smallest = [minima(own) if len(own) else None for own in sets]
             bands = [None if own is None else
@@ -101,7 +101,7 @@ def full_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``doc_id, shingles`` of the wanted documents: their whole sets as sorted 64-bit hashes."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, ends in portions(batches, limit=2_000_000):
+        for batch, data, ends in portions(batches, limit=500_000):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(
                 [own.tobytes() for own in shingle_sets(data, ends)], pa.binary())], ["doc_id", "shingles"])
 

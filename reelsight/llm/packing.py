@@ -228,6 +228,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, capacity:
         place(block)
         if rows:
             yield _batch(rows)
+        # The worker and its encoder outlive the task; Arrow's free memory need not.
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).mapInArrow(pack, PIECES)
 

@@ -15,6 +15,7 @@ def portions(batches: Iterator[pa.RecordBatch], column: int = 1,
 
     Each comes with the bytes of its texts in a row, every text followed by a
     line feed, and where each text's bytes end.  Null texts count as empty.
+    Workers outlive their tasks, so Arrow's free memory goes back at the end.
     """
     for batch in batches:
         if not batch.num_rows:
@@ -28,6 +29,7 @@ def portions(batches: Iterator[pa.RecordBatch], column: int = 1,
             end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
             yield batch.slice(row, end - row), data[offsets[row]:offsets[end]], offsets[row + 1:end + 1] - offsets[row]
             row = end
+    pa.default_memory_pool().release_unused()
 
 
 # ASCII white space becomes 0, capitals their lower-case letters.
@@ -43,6 +45,14 @@ def runs(inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 _POWER = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
+KEPT_POWERS = 1 << 20
+
+
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rising powers of an odd number and of its inverse."""
+    factors = np.array([[_POWER], [pow(_POWER, -1, 1 << 64)]], np.uint64).repeat(size, axis=1)
+    factors[:, 0] = 1
+    return tuple(np.multiply.accumulate(factors, axis=1))
 
 
 class RangeHasher:
@@ -53,20 +63,20 @@ class RangeHasher:
     on the bytes alone.
     """
 
-    _powers = _inverses = np.empty(0, np.uint64)
+    # The powers for up to ``KEPT_POWERS`` places stay in the worker; those for a longer text go with its hasher.
+    _kept: tuple[np.ndarray, np.ndarray] | None = None
 
     def __init__(self, data: np.ndarray):
-        cls = RangeHasher
-        if len(cls._powers) < len(data) + 1:
-            ones = np.ones(max(len(data) + 1, 1 << 20), np.uint64)
-            cls._powers = np.multiply.accumulate(np.where(np.arange(len(ones)), ones * np.uint64(_POWER), ones))
-            inverse = np.uint64(pow(_POWER, -1, 1 << 64))
-            cls._inverses = np.multiply.accumulate(np.where(np.arange(len(ones)), ones * inverse, ones))
+        if len(data) < KEPT_POWERS:
+            RangeHasher._kept = RangeHasher._kept or _powers(KEPT_POWERS)
+            powers, self.inverses = RangeHasher._kept
+        else:
+            powers, self.inverses = _powers(len(data) + 1)
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTES[data] * cls._powers[:len(data)], out=self.sums[1:])
+        np.cumsum(_BYTES[data] * powers[:len(data)], out=self.sums[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mixed((self.sums[ends] - self.sums[starts]) * self._inverses[starts])
+        return mixed((self.sums[ends] - self.sums[starts]) * self.inverses[starts])
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ import itertools
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -19,6 +20,7 @@ from reelsight.llm.near_duplicates import BANDS, LEAST_ESTIMATE, MINIMA, near_du
 from reelsight.llm.neighbours import nearest_neighbours
 from reelsight.llm.pseudonyms import pseudonymized
 from reelsight.llm.sharding import shard_by_bytes
+from reelsight.llm.textbytes import RangeHasher
 from reelsight.llm.toxicity import document_terms, mine_lexicon, score_toxicity, train_toxicity
 
 ODD = [None, "", " \n", "!!", "one"]
@@ -263,3 +265,15 @@ def test_components_of_random_graphs_at_both_sizes(spark, monkeypatch, edges_a_t
                 want[a] = want[b] = min(want[a], want[b])
     found = connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
     assert dict(map(tuple, found)) | {node: node for node in want if want[node] == node} == want
+
+
+def test_hashing_a_long_text_leaves_no_memory_behind():
+    text = np.tile(np.frombuffer(b"one two ", np.uint8), 1 << 19)
+    tracemalloc.start()
+    try:
+        hashes = RangeHasher(text)(np.array([0, 4, len(text) - 8]), np.array([3, 7, len(text) - 5]))
+        left = tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+    assert hashes[0] == hashes[2] != hashes[1]
+    assert left < len(text)
