@@ -9,7 +9,8 @@ Every context that occurs in the training texts has its node, so the tree grows
 with them.  It is cut at ``TOP`` bytes of context: longer contexts are weighed in
 groups that share their last bytes, spread over the cluster, and only the nodes
 above the cut, whose number the alphabet bounds, are gathered.  Texts are scored in
-blocks, each joined with the scores of its distinct grams.
+blocks.  A block sends each group its distinct grams, packed, and gets back one number
+for each in the same order, so that no gram travels as a row of its own.
 """
 
 from __future__ import annotations
@@ -18,18 +19,22 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from reelsight.llm.near_duplicates import WORD_BYTES
-from reelsight.llm.textbytes import RangeHasher, portions, runs
+from reelsight.llm.textbytes import RangeHasher, mixed, portions, runs
 from reelsight.session import checkpoint_root
 
 DEPTH = 6
 # Nodes with at most so many bytes of context are weighed together.
 TOP = 2
+LONG = range(TOP + 1, DEPTH + 1)
 GROUP_GRAMS = 500_000
+# The grams of so many bytes of text are weighed together, on average.
+GROUP_BYTES = 8_000_000
 BLOCK_BYTES = 16_000_000
 FREQUENT_SHARE = 2.0 ** -20
 END = 0xFF
@@ -55,6 +60,22 @@ def byte_grams(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return grams
 
 
+def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``block, texts``: the rows of a task in compressed blocks of up to ``BLOCK_BYTES`` of text."""
+    first = TaskContext.get().partitionId() << 32
+    for number, (rows, _, _) in enumerate(portions(batches, 1, BLOCK_BYTES)):
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_batch(rows)
+        yield pa.RecordBatch.from_arrays([pa.array([first + number]), pa.array([sink.getvalue().to_pybytes()])], ["block", "texts"])
+
+
+def unpack_texts(block: pa.RecordBatch | pa.Table) -> pa.Table:
+    """The rows of one block, with its number."""
+    texts = pa.ipc.open_stream(block["texts"][0].as_buffer()).read_all()
+    return texts.append_column("block", pa.repeat(block["block"][0], texts.num_rows))
+
+
 def block_grams(texts: pa.Table) -> pa.Table:
     """``block, gram, n``: the distinct grams of a block's texts and how often its training texts hold each."""
     found, sizes = [np.empty(0, np.uint64)], [np.empty(0)]
@@ -75,6 +96,50 @@ def _text_portions(texts: pa.Table, limit: int) -> Iterator[tuple[pa.RecordBatch
     return portions(iter(texts.to_batches()), texts.schema.get_field_index("text"), limit)
 
 
+def group_of(grams: np.ndarray, groups: int) -> np.ndarray:
+    """The group that weighs each gram; grams that share their last bytes of context share it."""
+    shared = (grams >> np.uint64(8)) & np.uint64((1 << (8 * (TOP + 1))) - 1)
+    return (mixed(shared) % np.uint64(groups)).astype(np.int64)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Like bytes of all numbers stand side by side, which compresses well."""
+    planes = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T)
+    return pa.compress(pa.py_buffer(planes), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
+def pack_grams(found: pa.Table, groups: int) -> pa.Table:
+    """``block, group, size, grams, counts``: a block's distinct grams in rising order, one row for each group."""
+    grams, counts = found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    group = group_of(grams, groups)
+    order = np.lexsort((grams, group))
+    names, first = np.unique(group[order], return_index=True)
+    parts = np.split(order, first[1:]) if len(names) else []
+    return pa.table({
+        "block": pa.array([found["block"][0].as_py()] * len(parts), pa.int64()), "group": pa.array(names, pa.int64()),
+        "size": pa.array([len(part) for part in parts], pa.int32()),
+        "grams": pa.array([_packed(np.diff(grams[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+        "counts": pa.array([_packed(counts[part]) for part in parts], pa.binary())})
+
+
+PACKED = "block bigint, group bigint, size int, grams binary, counts binary"
+
+
+def _group_levels(group: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """The grams of each row, and those of the training texts with their counts."""
+    sizes = group["size"].to_pylist()
+    grams = [np.cumsum(_unpacked(packed, size), dtype=np.uint64) for packed, size in zip(group["grams"].to_pylist(), sizes)]
+    counts = np.concatenate([_unpacked(packed, size) for packed, size in zip(group["counts"].to_pylist(), sizes)])
+    seen = counts > 0
+    learned, at = np.unique(np.concatenate(grams)[seen], return_inverse=True)
+    return grams, learned, np.bincount(at, counts[seen], len(learned))
+
+
 def _counted(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["gram", "n"])
 
@@ -177,72 +242,84 @@ class BitTree:
         return chance
 
 
-def weigh_long_contexts(table: pa.Table) -> pa.Table:
-    """Weigh all nodes below the cut for grams that share their last bytes of context.
+def weigh_long_contexts(group: pa.Table) -> pa.Table:
+    """What the nodes above the cut need to know of a group's grams: ``counted, node, value``.
 
-    Gives ``gram, chances``, one chance for each bit, and ``node, worth``: what each
-    node just above the cut gets from its children here.
+    Where ``counted`` holds, the value is how often the training texts have a gram of
+    ``TOP`` bytes of context; elsewhere, what a node just above the cut gets from its children here.
     """
-    grams, counts = table["gram"].to_numpy().view(np.uint64), table["n"].to_numpy()
-    order = np.argsort(grams)
-    grams, counts = grams[order], counts[order]
-    depths = range(TOP + 1, DEPTH + 1)
-    levels = _levels(grams[counts > 0], counts[counts > 0], depths)
-    chances, nodes, worths = np.empty((len(grams), 8), np.float32), [], []
+    _, learned, counts = _group_levels(group)
+    levels = _levels(learned, counts, LONG)
+    (short, sums), = _levels(learned, counts, range(TOP, TOP + 1))
+    nodes, worths = [short], [sums]
     for bit in range(8):
-        tree = BitTree(levels, depths, bit)
-        chances[:, bit] = tree.chance(grams, np.nan)
+        tree = BitTree(levels, LONG, bit)
         found, at = np.unique(tree.parents(tree.keys[0], TOP + 1), return_inverse=True)
         nodes.append(found | np.uint64(1 << (8 * TOP + bit)))
         worths.append(np.bincount(at, tree.total, len(found)))
-    node, worth = np.concatenate(nodes).view(np.int64), np.concatenate(worths)
-    offsets = pa.py_buffer(np.arange(len(grams) + 1, dtype=np.int32) * 32)
-    packed = pa.Array.from_buffers(pa.binary(), len(grams), [None, offsets, pa.py_buffer(chances)])
-    return pa.table({
-        "gram": pa.chunked_array([pa.array(grams.view(np.int64)), pa.nulls(len(node), pa.int64())]),
-        "chances": pa.chunked_array([packed, pa.nulls(len(node), pa.binary())]),
-        "node": pa.chunked_array([pa.nulls(len(grams), pa.int64()), pa.array(node, pa.int64())]),
-        "worth": pa.chunked_array([pa.nulls(len(grams), pa.float64()), pa.array(worth, pa.float64())]),
-    }).combine_chunks()
+    node = np.concatenate(nodes).view(np.int64)
+    return pa.table({"counted": np.arange(len(node)) < len(short), "node": node,
+                     "value": np.concatenate(worths).astype(float)})
 
 
-def gram_scores(counts: DataFrame) -> DataFrame:
-    """``gram, code``: the log10 probability of each gram's last byte after the bytes before it.
+def block_codes(packed: DataFrame, groups: int) -> DataFrame:
+    """``block, group, codes``: the log10 probability of each gram's last byte after the bytes before it.
 
-    ``counts`` has distinct grams and ``n``, how often each stands in the training
-    texts; grams with none are scored but not learned from.
+    ``packed`` has the rows of ``pack_grams``; the codes follow the order of their grams.
+    Grams that no training text holds are scored but not learned from.
     """
-    spark = counts.sparkSession
+    spark = packed.sparkSession
     checkpoint_root(spark)
-    counts = counts.persist(StorageLevel.DISK_ONLY)
-    groups = counts.count() // GROUP_GRAMS + 1
-    shared = F.shiftright("gram", 8).bitwiseAND(F.lit((1 << (8 * (TOP + 1))) - 1))
-    weighed = counts.groupBy(F.pmod(F.xxhash64(shared), F.lit(groups)).alias("group")) \
-        .applyInArrow(weigh_long_contexts, "gram bigint, chances binary, node bigint, worth double") \
-        .persist(StorageLevel.DISK_ONLY)
-    worths = weighed.where("node is not null").groupBy("node").agg(F.sum("worth").alias("worth")).orderBy("node").toArrow()
-    short = counts.where("n > 0").groupBy(F.col("gram").bitwiseAND(F.lit((1 << (8 * (TOP + 1))) - 1)).alias("gram")) \
-        .agg(F.sum("n").alias("n")).toArrow()
-    counts.unpersist()
-    nodes, worth = worths["node"].to_numpy().view(np.uint64), worths["worth"].to_numpy()
-    levels = _levels(short["gram"].to_numpy().view(np.uint64), short["n"].to_numpy(), range(TOP + 1))
+    # Both passes over the groups read them where they were sent.
+    packed = packed.repartition(groups, "group").persist(StorageLevel.DISK_ONLY)
+    known = packed.groupBy("group").applyInArrow(weigh_long_contexts, "counted boolean, node bigint, value double") \
+        .groupBy("counted", "node").agg(F.sum("value").alias("value")).orderBy("node").toArrow()
+    counted, node, value = (known[name].to_numpy() for name in ("counted", "node", "value"))
+    counted, node = counted.astype(bool), node.view(np.uint64)
+    nodes, worth = node[~counted], value[~counted]
+    levels = _levels(node[counted], value[counted], range(TOP + 1))
     top = spark.sparkContext.broadcast([
         BitTree(levels, range(TOP + 1), bit,
                 lambda keys, bit=bit: worth[np.searchsorted(nodes, keys | np.uint64(1 << (8 * TOP + bit)))])
         for bit in range(8)])
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grams = batch.column(0).to_numpy().view(np.uint64)
-            below = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.float32).reshape(-1, 8)
-            code = sum(np.log10(tree.chance_above(grams, below[:, tree.bit])) for tree in top.value)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(code)], ["gram", "code"])
+    def score(group: pa.Table) -> pa.Table:
+        grams, learned, counts = _group_levels(group)
+        levels, asked = _levels(learned, counts, LONG), np.unique(np.concatenate(grams))
+        code = sum(np.log10(tree.chance_above(asked, BitTree(levels, LONG, tree.bit).chance(asked, np.nan)))
+                   for tree in top.value).astype(np.float32)
+        codes = [code[np.searchsorted(asked, own)].tobytes() for own in grams]
+        return pa.table({"block": group["block"], "group": group["group"], "codes": pa.array(codes, pa.binary())})
 
-    codes = weighed.where("gram is not null").select("gram", "chances").mapInArrow(score, "gram bigint, code double").checkpoint()
-    weighed.unpersist()
+    codes = packed.groupBy("group").applyInArrow(score, "block bigint, group bigint, codes binary").checkpoint()
+    packed.unpersist()
     return codes
 
 
+def codes_of(grams: np.ndarray, codes: pa.Table, groups: int) -> np.ndarray:
+    """The codes of a block's distinct grams, given in rising order."""
+    found = np.empty(len(grams))
+    found[np.argsort(group_of(grams, groups), kind="stable")] = np.frombuffer(
+        b"".join(codes.sort_by("group")["codes"].to_pylist()), np.float32)
+    return found
+
+
+def gram_scores(counts: DataFrame) -> DataFrame:
+    """``gram, code``: the code of every single gram.
+
+    ``counts`` has distinct grams and ``n``, how often each stands in the training texts.
+    """
+    groups = counts.count() // GROUP_GRAMS + 1
+    blocks = counts.select(F.pmod(F.xxhash64("gram"), F.lit(groups)).alias("block"), "gram", "n")
+
+    def score(block: pa.Table, codes: pa.Table) -> pa.Table:
+        grams = np.sort(block["gram"].to_numpy().view(np.uint64))
+        return pa.table({"gram": grams.view(np.int64), "code": codes_of(grams, codes, groups)})
+
+    codes = block_codes(blocks.groupBy("block").applyInArrow(lambda block: pack_grams(block, groups), PACKED), groups)
+    return blocks.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(score, "gram bigint, code double")
+
+
 class GramCodes:
     """Looks up the scores of grams, most of them in one step by their hash."""
 
@@ -295,10 +372,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                         F.coalesce(training, F.lit(False)).alias("training"))
     learned = texts.where("training")
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_bytes // BLOCK_BYTES + 1)))
-    grams = blocks.groupBy("block").applyInArrow(block_grams, "block bigint, gram bigint, n bigint") \
-        .persist(StorageLevel.DISK_ONLY)
-    codes = grams.select("block", "gram").join(gram_scores(grams.groupBy("gram").agg(F.sum("n").alias("n"))), "gram")
+    groups = n_bytes // GROUP_BYTES + 1
+    checkpoint_root(spark)
+    # Stored, a block holds the same texts when its grams are listed and when they are scored.
+    blocks = texts.mapInArrow(pack_texts, "block bigint, texts binary").checkpoint()
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield from pack_grams(block_grams(unpack_texts(batch.slice(row, 1))), groups).to_batches()
+
+    codes = block_codes(blocks.mapInArrow(list_grams, PACKED), groups)
 
     words = word_counts(learned).checkpoint()
     size = words.agg(F.count("*").alias("distinct"), F.coalesce(F.sum("n"), F.lit(0)).alias("words")).first()
@@ -311,11 +395,13 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     frequent = spark.sparkContext.broadcast((table["gram"].to_numpy().view(np.uint64)[order],
                                              table["n"].to_numpy()[order]))
 
-    def score(block: pa.Table, block_codes: pa.Table) -> pa.Table:
+    def score(block: pa.Table, codes: pa.Table) -> pa.Table:
         keys, counts = frequent.value
-        code_of = GramCodes(block_codes["gram"].to_numpy().view(np.uint64), block_codes["code"].to_numpy())
+        texts = unpack_texts(block)
+        grams = block_grams(texts)["gram"].to_numpy().view(np.uint64)
+        code_of = GramCodes(grams, codes_of(grams, codes, groups))
         parts = []
-        for batch, data, ends in _text_portions(block, PORTION):
+        for batch, data, ends in _text_portions(texts, PORTION):
             starts = np.concatenate([[0], ends[:-1]])
             code = np.add.reduceat(code_of(byte_grams(data, ends)), starts)
             rows, hashes = text_words(data, ends)
@@ -334,7 +420,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     scored = blocks.groupBy("block").cogroup(codes.groupBy("block")).applyInArrow(
         score, "doc_id bigint, n_bytes bigint, n_tokens bigint, common bigint, logs double, score double, rare array<bigint>"
     ).checkpoint()
-    grams.unpersist()
     rare = scored.select("doc_id", F.explode("rare").alias("gram")).join(words.where(~is_frequent), "gram", "left") \
         .groupBy("doc_id").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_logs"), F.count("n").alias("rare_known"))
     spread = float(np.log10(total + 0.1 * (distinct + 1)))

@@ -8,12 +8,13 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelsight.llm import components, decontamination
 from reelsight.llm.components import connected_components
-from reelsight.llm.context_tree import block_grams, gram_scores, score_texts
+from reelsight.llm.context_tree import block_grams, codes_of, gram_scores, group_of, pack_grams, score_texts
 from reelsight.llm.decontamination import contaminated_documents
 from reelsight.llm.language import identify_languages, train_languages
 from reelsight.llm.near_duplicates import BANDS, LEAST_ESTIMATE, MINIMA, near_duplicates
@@ -184,6 +185,18 @@ def test_byte_probabilities_add_up_to_one(spark, documents):
     assert all(abs(sums[context] - 1) < 1e-4 for context in contexts)
 
 
+def test_grams_travel_packed_and_get_their_own_codes():
+    texts = pa.table({"block": [3] * 200, "text": sentences(17, 200), "training": [True] * 200})
+    found = block_grams(texts)
+    packed = pack_grams(found, 5)
+    assert sum(packed["size"].to_pylist()) == len(found) and set(packed["block"].to_pylist()) == {3}
+    assert sum(len(row["grams"]) + len(row["counts"]) for row in packed.to_pylist()) < 8 * len(found)
+    grams = found["gram"].to_numpy().view(np.uint64)
+    groups = group_of(grams, 5)
+    codes = pa.table({"group": range(5), "codes": [(grams[groups == i] % 1000).astype(np.float32).tobytes() for i in range(5)]})
+    assert (codes_of(grams, codes.take([4, 2, 0, 1, 3]), 5) == grams % 1000).all()
+
+
 def test_rare_contexts_are_learned_in_large_corpora(documents):
     rare = "bcdfghjqvwxyz"
     docs = documents([*sentences(12, 40, words=3000), rare, rare, rare])
